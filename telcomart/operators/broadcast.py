@@ -1,0 +1,23 @@
+"""Broadcast joins behind a size check.
+
+A side is broadcast only after its row count is measured and found within a
+bound; otherwise the join is left to the planner (sort-merge, or an AQE
+broadcast when runtime statistics prove the side small).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup-style tables above this many rows are not force-broadcast.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else
+    ``df`` unchanged. Only meant for reference tables: the count is one
+    cheap scan of a small table."""
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -7,7 +7,7 @@ which yields null for impossible values such as 31 February or hour 24.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Day, month and four-digit year separated by single spaces: "1 2 2024",
@@ -27,9 +27,13 @@ def _col(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def _int_group(text: Column, pattern: str, idx: int) -> Column:
-    g = F.regexp_extract(text, pattern, idx)
-    return F.when(g == "", F.lit(None)).otherwise(g).cast("int")
+def _digit_runs(text: Column) -> Column:
+    """The runs of digits in ``text``, in order (one regex pass)."""
+    return F.regexp_extract_all(text, F.lit("[0-9]+"), 0)
+
+
+def _part(runs: Column, i: int) -> Column:
+    return F.get(runs, i).cast("int")
 
 
 def _make_ts(y, m, d, hh, mi, ss) -> Column:
@@ -41,33 +45,42 @@ def parse_day_month_year(col: Column | str) -> Column:
     spaces, no surrounding blanks); anything else, or a date that does not
     exist, is null."""
     c = _col(col)
-    ok = c.rlike(_DAY_MONTH_YEAR)
-    ts = _make_ts(
-        _int_group(c, _DAY_MONTH_YEAR, 3),
-        _int_group(c, _DAY_MONTH_YEAR, 2),
-        _int_group(c, _DAY_MONTH_YEAR, 1),
-        F.lit(0),
-        F.lit(0),
-        F.lit(0),
-    )
-    return F.when(ok, ts.cast("date"))
+    runs = F.split(c, " ")
+    ts = _make_ts(_part(runs, 2), _part(runs, 1), _part(runs, 0), F.lit(0), F.lit(0), F.lit(0))
+    return F.when(c.rlike(_DAY_MONTH_YEAR), ts.cast("date"))
+
+
+def _event_time_from_runs(text: Column, runs: Column) -> Column:
+    year_first = F.length(F.get(runs, 0)) == 4
+    year = F.when(year_first, _part(runs, 0)).otherwise(_part(runs, 2))
+    month = _part(runs, 1)
+    day = F.when(year_first, _part(runs, 2)).otherwise(_part(runs, 0))
+    hour = F.coalesce(_part(runs, 3), F.lit(0))
+    minute = F.coalesce(_part(runs, 4), F.lit(0))
+    second = F.coalesce(_part(runs, 5), F.lit(0))
+    # make_timestamp rolls second 60 into the next minute; it is invalid here.
+    return F.when(text.rlike(_EVENT_TIME) & (second < 60), _make_ts(year, month, day, hour, minute, second))
 
 
 def parse_event_time(col: Column | str) -> Column:
     """Day-first event timestamp (``timestamp_ntz``) from text; outer spaces
     are ignored, missing time parts are zero and unreadable text is null.
-    Month-first reading is never used."""
+    Month-first reading is never used.
+
+    The layout is validated by one regex; the numbers are then taken from the
+    digit runs in order (year first only in the ``yyyy-MM-dd`` layout). The
+    trimmed text and its digit runs are bound once through a one-element
+    ``transform``, so the regex work happens once per row even where the
+    optimizer inlines this expression into a pushed-down filter."""
     c = F.trim(_col(col))
-    ok = c.rlike(_EVENT_TIME)
-    day_first_year = _int_group(c, _EVENT_TIME, 4)
-    year = F.coalesce(day_first_year, _int_group(c, _EVENT_TIME, 5))
-    month = F.coalesce(_int_group(c, _EVENT_TIME, 3), _int_group(c, _EVENT_TIME, 6))
-    day = F.coalesce(_int_group(c, _EVENT_TIME, 1), _int_group(c, _EVENT_TIME, 7))
-    hour = F.coalesce(_int_group(c, _EVENT_TIME, 8), F.lit(0))
-    minute = F.coalesce(_int_group(c, _EVENT_TIME, 9), F.lit(0))
-    second = F.coalesce(_int_group(c, _EVENT_TIME, 10), F.lit(0))
-    # make_timestamp rolls second 60 into the next minute; it is invalid here.
-    return F.when(ok & (second < 60), _make_ts(year, month, day, hour, minute, second))
+    bound = F.array(F.struct(c.alias("text"), _digit_runs(c).alias("runs")))
+    parsed = F.transform(bound, lambda x: _event_time_from_runs(x["text"], x["runs"]))
+    return F.element_at(parsed, 1)
+
+
+def with_event_time(df: DataFrame, source: str, name: str = "event_time") -> DataFrame:
+    """``df`` plus ``name`` = :func:`parse_event_time` of ``source``."""
+    return df.withColumn(name, parse_event_time(source))
 
 
 def week_start(col: Column | str) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcomart.config import DEFAULT_FEEDS, DEFAULT_EXPORTS
-from telcomart.functions.dates import parse_day_month_year, parse_event_time, week_end, week_start
+from telcomart.functions.dates import parse_day_month_year, week_end, week_start, with_event_time
 from telcomart.functions.numbers import coerce_revenue, revenue_readable
 from telcomart.functions.phone import normalize_msisdn
 from telcomart.operators import reporting, subscribers as subs, usage
@@ -62,7 +62,7 @@ def _usage_column_values(w: Workload, canonical: str) -> DataFrame:
 def parse_usage_timestamp_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every distinct usage time text, parsed day first."""
     values = _usage_column_values(Workload(spark, source_dir), "usage_event_date_time")
-    return values.select("raw_value", parse_event_time("raw_value").alias("event_time"))
+    return with_event_time(values, "raw_value")
 
 
 def coerce_usage_revenue_values(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -81,7 +81,8 @@ def usage_week_bound_values(spark: SparkSession, source_dir: str) -> DataFrame:
     week."""
     w = Workload(spark, source_dir)
     dates = (
-        w.usage_union.select(parse_event_time("date_time_raw").cast("date").alias("event_date"))
+        with_event_time(w.usage_union.select("date_time_raw"), "date_time_raw")
+        .select(F.col("event_time").cast("date").alias("event_date"))
         .where(F.col("event_date").isNotNull())
         .distinct()
     )
@@ -211,3 +212,155 @@ def masters_without_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     return w.dimension.join(active, "cell_phone_number", "left_anti").select(
         "cell_phone_number", "source_system_name", "region", "sim_activation_date"
     )
+
+
+# -- headers -------------------------------------------------------------------
+
+def clean_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """SQL-safe names for every column of every raw table (schema only)."""
+    from telcomart.functions.headers import clean_header_names
+
+    w = Workload(spark, source_dir)
+    tables = [spec.table for spec in w.tables.feeds] + [spec.table for spec in w.tables.exports]
+    tables.append(w.tables.lookup_table)
+    rows = []
+    for t in tables:
+        names = w.tables.table(t).columns
+        for i, (raw, clean) in enumerate(zip(names, clean_header_names(names, t)), start=1):
+            rows.append((t, i, raw, clean))
+    return spark.createDataFrame(
+        rows, "table_name string, position int, raw_name string, clean_name string"
+    )
+
+
+def resolve_usage_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which column of each usage export supplies each required field."""
+    from telcomart.config import USAGE_COLUMN_KEYWORDS
+    from telcomart.functions.headers import clean_header_names
+
+    w = Workload(spark, source_dir)
+    rows = []
+    for spec, df in w.tables.export_frames():
+        chosen = usage.resolve_usage_columns(df.columns, spec.table)
+        cleaned = dict(zip(df.columns, clean_header_names(df.columns, spec.table)))
+        for canonical, _ in USAGE_COLUMN_KEYWORDS:
+            rows.append((spec.table, canonical, cleaned[chosen[canonical]]))
+    return spark.createDataFrame(rows, "table_name string, canonical_name string, source_column string")
+
+
+# -- checks and quality --------------------------------------------------------
+
+def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Null or repeated keys of the dimension and the type lookup."""
+    from telcomart.operators import quality
+
+    w = Workload(spark, source_dir)
+    return quality.duplicate_or_null_keys(w.dimension, "cell_phone_number", "dimension").unionByName(
+        quality.duplicate_or_null_keys(w.lookup, "type_id", "usage_event_types")
+    )
+
+
+def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fact rows whose number is missing from the dimension."""
+    from telcomart.operators import quality
+
+    w = Workload(spark, source_dir)
+    return quality.missing_foreign_keys(w.fact(), w.dimension)
+
+
+def column_limit_violations(audit: DataFrame, dimension: DataFrame, wide_fact: DataFrame) -> DataFrame:
+    """Text-length and revenue-precision violations of the three stored
+    tables; ``wide_fact`` carries revenue before it is narrowed."""
+    from telcomart.config import COLUMN_LIMITS, REVENUE_PRECISION, REVENUE_SCALE
+    from telcomart.operators import quality
+
+    return (
+        quality.text_limit_violations(audit, "audit", F.col("unique_id"), COLUMN_LIMITS["audit"])
+        .unionByName(
+            quality.text_limit_violations(
+                dimension, "dimension", F.col("cell_phone_number"), COLUMN_LIMITS["dimension"]
+            )
+        )
+        .unionByName(quality.text_limit_violations(wide_fact, "fact", F.col("fact_id"), COLUMN_LIMITS["fact"]))
+        .unionByName(
+            quality.precision_violations(
+                wide_fact, "fact", F.col("fact_id"), "total_revenue", REVENUE_PRECISION, REVENUE_SCALE
+            )
+        )
+    )
+
+
+def check_column_limits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored values longer than their declared lengths, or revenue beyond
+    its precision, in the audit, dimension and fact tables."""
+    w = Workload(spark, source_dir)
+    wide_fact = usage.number_fact(w.enriched_fact().drop("first_name", "last_name"))
+    return column_limit_violations(w.audit, w.dimension, wide_fact)
+
+
+def feed_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per feed: blank and non-standard numbers, unreadable dates, repeats."""
+    from telcomart.operators import quality
+
+    w = Workload(spark, source_dir)
+    return quality.feed_quality_counts(w.standard, [s.name for s in w.tables.feeds])
+
+
+def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows received and masters chosen per source, with a total row."""
+    from telcomart.operators import quality
+
+    w = Workload(spark, source_dir)
+    flagged = subs.flag_masters(w.standard, w.masters)
+    return quality.stage_row_counts(flagged, [s.name for s in w.tables.feeds])
+
+
+def usage_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per export and in total: counts of each kind of dirt in the usage."""
+    from telcomart.operators import quality
+
+    w = Workload(spark, source_dir)
+    events = usage.clean_usage_events(w.usage_union, w.lookup, with_readable=True)
+    return quality.usage_quality_counts(events, [s.name for s in w.tables.exports])
+
+
+def usage_key_skew(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten numbers with most usage events and their share."""
+    from telcomart.operators import quality
+
+    return quality.usage_key_skew(Workload(spark, source_dir).events)
+
+
+def usage_week_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events, revenue and numbers per export and week."""
+    from telcomart.operators import quality
+
+    return quality.usage_week_coverage(Workload(spark, source_dir).events)
+
+
+def repeated_usage_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Event ids delivered more than once and whether the copies agree."""
+    from telcomart.operators import quality
+
+    return quality.repeated_usage_events(Workload(spark, source_dir).events)
+
+
+def weekly_usage_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Events, revenue and numbers per week and type label."""
+    from telcomart.operators import quality
+
+    return quality.weekly_usage_by_type(Workload(spark, source_dir).events)
+
+
+def approx_weekly_active_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct active numbers per week."""
+    from telcomart.operators import quality
+
+    return quality.approx_weekly_active_subscribers(Workload(spark, source_dir).events)
+
+
+def approx_weekly_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated median, p90 and p99 of subscriber weekly revenue per week."""
+    from telcomart.operators import quality
+
+    return quality.approx_weekly_revenue_quantiles(Workload(spark, source_dir).weekly)

@@ -23,7 +23,7 @@ from telcomart.config import (
     USAGE_EVENT_ID_COLUMN,
     ExportSpec,
 )
-from telcomart.functions.dates import parse_event_time, week_end, week_start
+from telcomart.functions.dates import week_end, week_start, with_event_time
 from telcomart.functions.headers import clean_header_names, resolve_column
 from telcomart.functions.labels import is_call, is_sms
 from telcomart.functions.numbers import EVENT_DECIMAL, coerce_revenue, parse_type_id, revenue_readable
@@ -150,13 +150,13 @@ def clean_usage_events(
     The lookup is a small reference table; it is broadcast after its size is
     checked, so events are never shuffled for the label join.
     """
-    parsed = union.select(
+    parsed = with_event_time(union, "date_time_raw").select(
         "export",
         "usage_event_id",
         normalize_msisdn("msisdn_raw").alias("cell_phone_number"),
         parse_type_id("type_id_raw").alias("usage_event_type_id"),
         coerce_revenue("revenue_raw").alias("usage_event_revenue"),
-        parse_event_time("date_time_raw").alias("event_time"),
+        "event_time",
         *([revenue_readable("revenue_raw").alias("revenue_readable")] if with_readable else []),
     )
     types = bounded_broadcast(event_types(lookup))

@@ -3,7 +3,7 @@
 import pytest
 
 from telcomart import jobs
-from telcomart.operators import reporting_sql, subscribers_sql, usage_sql
+from telcomart.operators import quality_sql, reporting_sql, subscribers_sql, usage_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -33,6 +33,16 @@ CASES = {
     "revenue_by_date_region": (jobs.revenue_by_date_region, reporting_sql.REVENUE_BY_DATE_REGION_SQL),
     "subscriber_campaign_summary": (jobs.subscriber_campaign_summary, reporting_sql.SUBSCRIBER_CAMPAIGN_SUMMARY_SQL),
     "threshold_sweep": (jobs.threshold_sweep, reporting_sql.THRESHOLD_SWEEP_SQL),
+    "check_primary_key": (jobs.check_primary_key, quality_sql.CHECK_PRIMARY_KEY_SQL),
+    "check_foreign_key": (jobs.check_foreign_key, quality_sql.CHECK_FOREIGN_KEY_SQL),
+    "check_column_limits": (jobs.check_column_limits, quality_sql.CHECK_COLUMN_LIMITS_SQL),
+    "feed_quality_counts": (jobs.feed_quality_counts, quality_sql.FEED_QUALITY_COUNTS_SQL),
+    "stage_row_counts": (jobs.stage_row_counts, quality_sql.STAGE_ROW_COUNTS_SQL),
+    "usage_quality_counts": (jobs.usage_quality_counts, quality_sql.USAGE_QUALITY_COUNTS_SQL),
+    "usage_key_skew": (jobs.usage_key_skew, quality_sql.USAGE_KEY_SKEW_SQL),
+    "usage_week_coverage": (jobs.usage_week_coverage, quality_sql.USAGE_WEEK_COVERAGE_SQL),
+    "repeated_usage_events": (jobs.repeated_usage_events, quality_sql.REPEATED_USAGE_EVENTS_SQL),
+    "weekly_usage_by_type": (jobs.weekly_usage_by_type, quality_sql.WEEKLY_USAGE_BY_TYPE_SQL),
 }
 
 

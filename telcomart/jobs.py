@@ -364,3 +364,113 @@ def approx_weekly_revenue_quantiles(spark: SparkSession, source_dir: str) -> Dat
     from telcomart.operators import quality
 
     return quality.approx_weekly_revenue_quantiles(Workload(spark, source_dir).weekly)
+
+
+# -- publishing jobs -----------------------------------------------------------
+
+def _warehouse(spark: SparkSession, job: str, source_dir: str):
+    from telcomart.plans.warehouse import Warehouse
+    from telcomart.session import run_folder
+
+    return Warehouse(spark, run_folder(spark, job, source_dir))
+
+
+def stage_subscriber_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land each feed unchanged in its own bronze table (replacing the last
+    load) and return the landed rows in the common raw layout."""
+    from telcomart.plans import refresh
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "stage_subscriber_feeds", source_dir)
+    refresh.stage_feeds(w.tables, wh)
+    return refresh.staged_view(refresh.bronze_frames(w.tables, wh))
+
+
+def master_audit_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and store the audit table (all rows, one master per number)."""
+    from telcomart.plans import refresh
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "master_audit_table", source_dir)
+    return refresh.store_audit(w.feed_frames, wh, refresh.RunReport())
+
+
+def subscriber_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check and store the subscriber dimension; returns the stored rows."""
+    from telcomart.plans import refresh
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "subscriber_dimension", source_dir)
+    dim = refresh.checked_dimension(w.dimension, refresh.RunReport())
+    return wh.overwrite(refresh.DIMENSION, dim)
+
+
+def qualifying_subscriber_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Check and store the weekly fact; returns the stored rows."""
+    from telcomart.plans import refresh
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "qualifying_subscriber_fact", source_dir)
+    dim = refresh.checked_dimension(w.dimension, refresh.RunReport())
+    fact = refresh.checked_fact(refresh.wide_fact(w.tables, dim, w.threshold), dim)
+    return wh.overwrite(refresh.FACT, fact)
+
+
+def weekly_subscriber_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the weekly report (header row, report order; skipped when
+    empty) and return the exported rows."""
+    from telcomart.plans import refresh
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "weekly_subscriber_report", source_dir)
+    rows = reporting.weekly_report_from_enriched(w.enriched_fact())
+    path = wh.path(refresh.REPORT)
+    if rows.isEmpty():
+        refresh.RunReport().note("report is empty: export skipped, earlier export kept")
+        return refresh.read_report_export(spark, path) if wh.exists(refresh.REPORT) else refresh.empty_report(spark)
+    refresh.export_report(rows, path)
+    return refresh.read_report_export(spark, path)
+
+
+def weekly_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the report with one sub-folder per reporting week, replacing
+    the previous export, and return what was written (plus ``week``)."""
+    from telcomart.plans import refresh
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "weekly_report_export", source_dir)
+    rows = reporting.weekly_report_from_enriched(w.enriched_fact())
+    path = wh.path("report_by_week")
+    if rows.isEmpty():
+        refresh.RunReport().note("report is empty: export skipped, earlier export kept")
+        if wh.exists("report_by_week"):
+            return refresh.read_report_export(spark, path, partitioned=True)
+        return refresh.empty_report(spark, partitioned=True)
+    refresh.export_report(rows, path, partition_by_week=True)
+    return refresh.read_report_export(spark, path, partitioned=True)
+
+
+def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild bronze, audit, dimension, fact and report; returns each
+    stored table's row count."""
+    from telcomart.plans import refresh
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "full_refresh_run", source_dir)
+    result = refresh.full_refresh(w.tables, wh, w.threshold)
+    return spark.createDataFrame(
+        sorted(result.row_counts.items()), "table_name string, row_count bigint"
+    )
+
+
+def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the six warehouse tables when absent and list their columns."""
+    from telcomart.plans import refresh
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "warehouse", source_dir)
+    schemas = refresh.warehouse_schemas(w.tables)
+    wh.create_tables(schemas)
+    return spark.createDataFrame(
+        wh.describe(list(schemas)), "table_name string, position int, column_name string, data_type string"
+    )

@@ -92,10 +92,13 @@ def _source_or_null(df: DataFrame, column: str | None) -> Column:
     return F.col(column).cast("string")
 
 
-def raw_feed_rows(df: DataFrame, spec: FeedSpec, source_order: int) -> DataFrame:
+def raw_feed_rows(
+    df: DataFrame, spec: FeedSpec, source_order: int, extra: Sequence[str] = ()
+) -> DataFrame:
     """One feed's rows with its columns mapped to the raw canonical names,
-    values untouched."""
+    values untouched; ``extra`` columns are carried through."""
     return df.select(
+        *extra,
         F.lit(spec.name).alias("source_system_name"),
         F.lit(source_order).alias("source_order"),
         F.col(spec.order_col).cast("bigint").alias("line_no"),

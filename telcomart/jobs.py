@@ -474,3 +474,22 @@ def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(
         wh.describe(list(schemas)), "table_name string, position int, column_name string, data_type string"
     )
+
+
+# -- incremental merges --------------------------------------------------------
+
+def late_usage_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the fact from the main usage export, then merge the late export
+    into it, rewriting only the weeks it touches; returns the merged fact
+    (without ``fact_id``)."""
+    from telcomart.plans import merge, refresh
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "late_usage_fact_merge", source_dir)
+    dim = refresh.checked_dimension(w.dimension, refresh.RunReport())
+    frames = w.tables.export_frames()
+    main = [(s, df) for s, df in frames if s.name == "main"]
+    late = [(s, df) for s, df in frames if s.name != "main"]
+    merge.load_usage(w.tables, wh, dim, main, w.threshold)
+    merge.merge_late_usage(w.tables, wh, dim, late, w.threshold)
+    return merge.read_fact(wh).drop("fact_id")

@@ -18,6 +18,7 @@ from telcomart.functions.dates import parse_day_month_year, week_end, week_start
 from telcomart.functions.numbers import coerce_revenue, revenue_readable
 from telcomart.functions.phone import normalize_msisdn
 from telcomart.operators import reporting, subscribers as subs, usage
+from telcomart.session import checkpoint_dir
 from telcomart.workload import Workload
 
 
@@ -493,3 +494,36 @@ def late_usage_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     merge.load_usage(w.tables, wh, dim, main, w.threshold)
     merge.merge_late_usage(w.tables, wh, dim, late, w.threshold)
     return merge.read_fact(wh).drop("fact_id")
+
+
+# -- streams -------------------------------------------------------------------
+
+def usage_event_stream_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land both exports, as streams, into the cleaned silver event table."""
+    from telcomart.streaming import usage_stream
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "usage_event_stream_landing", source_dir)
+    return usage_stream.land_events(spark, usage_stream.default_streams(source_dir), w.lookup, wh)
+
+
+def usage_weekly_totals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly usage totals kept current from the export streams."""
+    from telcomart.streaming import usage_stream
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "usage_weekly_totals_stream", source_dir)
+    return usage_stream.maintain_weekly_totals(spark, usage_stream.default_streams(source_dir), w.lookup, wh)
+
+
+def qualifying_fact_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Qualifying subscriber-weeks kept current from the export streams."""
+    from telcomart.streaming import usage_stream
+
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "qualifying_fact_stream", source_dir)
+    checkpoint_dir(spark)
+    dim = w.dimension.checkpoint(eager=True)
+    return usage_stream.maintain_qualifying_fact(
+        spark, usage_stream.default_streams(source_dir), w.lookup, dim, wh, w.threshold
+    )

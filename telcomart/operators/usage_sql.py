@@ -130,6 +130,12 @@ WITH {FACT_CTE}
 SELECT * FROM fact
 """
 
+FACT_WITHOUT_IDS_SQL = f"""
+WITH {FACT_CTE}
+SELECT cell_phone_number_fk, reporting_date, total_revenue, total_call_count, total_sms_count, region
+FROM fact
+"""
+
 UNMATCHED_QUALIFYING_NUMBERS_SQL = f"""
 WITH {FACT_CTE}
 SELECT cell_phone_number, week_end_date, total_revenue, event_count

@@ -3,10 +3,6 @@ equals the fact built from both exports at once, ignoring ``fact_id``."""
 
 from __future__ import annotations
 
-from telcomart.operators.usage_sql import FACT_CTE
+from telcomart.operators.usage_sql import FACT_WITHOUT_IDS_SQL
 
-MERGED_FACT_SQL = f"""
-WITH {FACT_CTE}
-SELECT cell_phone_number_fk, reporting_date, total_revenue, total_call_count, total_sms_count, region
-FROM fact
-"""
+MERGED_FACT_SQL = FACT_WITHOUT_IDS_SQL

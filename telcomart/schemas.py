@@ -57,3 +57,38 @@ def bronze_schema(feed_columns: T.StructType) -> T.StructType:
 
 def bronze_table(spec: FeedSpec) -> str:
     return f"bronze_{spec.name}"
+
+
+# Declared text layouts of the usage exports, as delivered.
+USAGE_RECORDS_SCHEMA = T.StructType(
+    [
+        T.StructField(name, T.StringType())
+        for name in (
+            "USAGE_EVENT_ID",
+            "MSISDN",
+            "USAGE_EVENT_TYPE_ID",
+            "USAGE_EVENT_DATE_TIME",
+            "USAGE_EVENT_REVENUE",
+            "USAGE_EVENT_DURATION",
+            "CELL_SITE",
+        )
+    ]
+)
+
+USAGE_RECORDS_LATE_SCHEMA = T.StructType(
+    [
+        T.StructField(name, T.StringType())
+        for name in (
+            "usage_event_id",
+            "usage_event_date_time",
+            "subscriber_msisdn",
+            "usage_event_revenue",
+            "usage_event_type_id",
+        )
+    ]
+)
+
+EXPORT_SCHEMAS = {
+    "usage_records": USAGE_RECORDS_SCHEMA,
+    "usage_records_late": USAGE_RECORDS_LATE_SCHEMA,
+}

@@ -278,3 +278,28 @@ def warehouse_schemas(tables: RawTables) -> dict[str, T.StructType]:
     schemas[DIMENSION] = DIMENSION_SCHEMA
     schemas[FACT] = FACT_SCHEMA
     return schemas
+
+
+# -- landing from text files -----------------------------------------------------
+
+def land_feed_files(spark: SparkSession, feeds, paths: dict, wh: Warehouse, report: RunReport | None = None) -> DataFrame:
+    """Read each feed's delimited files (``paths``: feed name -> path or
+    glob), store them as bronze tables (``uniqueid`` = ``line_no`` = file
+    position, then the file's columns) and return the landed rows in the
+    staged layout."""
+    from telcomart.sources import delimited
+
+    report = report or RunReport()
+    parts = []
+    for i, spec in enumerate(feeds):
+        rows = delimited.read_feed_files(spark, paths[spec.name])
+        cleaned = clean_headers(rows, spec.table)
+        bronze = cleaned.select(F.col("line_no").alias("uniqueid"), *cleaned.columns)
+        stored = wh.overwrite(bronze_table(spec), bronze)
+        report.row_counts[bronze_table(spec)] = stored.count()
+        report.note(f"bronze {spec.name} from files: {report.row_counts[bronze_table(spec)]} rows")
+        parts.append(delimited.landed_feed(spec, stored.drop("uniqueid"), i))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*subs.STAGED_COLUMNS)

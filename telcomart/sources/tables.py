@@ -12,6 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from telcomart.config import DEFAULT_EXPORTS, DEFAULT_FEEDS, LOOKUP_TABLE, ExportSpec, FeedSpec
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the cluster's default parallelism when its scan
+    plans into fewer partitions (for example one large row group).
+
+    Cleaning does regex work on every row; a round-robin repartition lets
+    all cores share it. Large inputs already scan in many splits and are
+    returned unchanged, so no shuffle is added at scale."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 class RawTables:
     """The raw feeds, usage exports and lookup under ``base_dir``."""
 
@@ -36,10 +49,10 @@ class RawTables:
         return self.spark.read.parquet(self.path(table))
 
     def feed(self, spec: FeedSpec) -> DataFrame:
-        return self.table(spec.table)
+        return spread(self.table(spec.table))
 
     def export(self, spec: ExportSpec) -> DataFrame:
-        return self.table(spec.table)
+        return spread(self.table(spec.table))
 
     def lookup(self) -> DataFrame:
         return self.table(self.lookup_table)

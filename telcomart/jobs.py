@@ -527,3 +527,13 @@ def qualifying_fact_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return usage_stream.maintain_qualifying_fact(
         spark, usage_stream.default_streams(source_dir), w.lookup, dim, wh, w.threshold
     )
+
+
+def revenue_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The marketing pivot: one row per region, one column of qualifying
+    revenue per reporting week (empty where a region had none)."""
+    w = Workload(spark, source_dir)
+    cells = reporting.revenue_by_date_region(w.fact_rows())
+    # The pivot's columns: the fact's reporting weeks, a short list.
+    weeks = [r[0] for r in cells.select("reporting_date").distinct().orderBy("reporting_date").collect()]
+    return reporting.revenue_pivot(cells, weeks)

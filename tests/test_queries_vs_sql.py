@@ -52,3 +52,16 @@ def test_query_matches_reference_sql(spark, name, folder):
     query, sql = CASES[name]
     source = data_dir(folder)
     assert_same_rows(query(spark, source), sql, source)
+
+
+def test_revenue_pivot_shows_the_cells(spark):
+    source = data_dir("sf0.001")
+    cells = {(r.region, str(r.reporting_date)): r.total_revenue for r in jobs.revenue_by_date_region(spark, source).collect()}
+    pivot = jobs.revenue_pivot(spark, source)
+    weeks = [c for c in pivot.columns if c != "region"]
+    seen = {}
+    for row in pivot.collect():
+        for week in weeks:
+            if row[week] is not None:
+                seen[(row.region, week)] = row[week]
+    assert seen == cells

@@ -208,8 +208,15 @@ def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 def masters_without_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Masters with no dated usage event in either export."""
     w = Workload(spark, source_dir)
-    # distinct first: the partial aggregate collapses hot numbers before the join
-    active = w.events.where(F.col("event_time").isNotNull()).select("cell_phone_number").distinct()
+    # One row per number with a dated event; the partial aggregate collapses
+    # hot numbers before the join, and the filter on the aggregate is not
+    # pushed into the scan.
+    active = (
+        w.events.groupBy("cell_phone_number")
+        .agg(F.count("event_time").alias("_dated"))
+        .where(F.col("_dated") > 0)
+        .select("cell_phone_number")
+    )
     return w.dimension.join(active, "cell_phone_number", "left_anti").select(
         "cell_phone_number", "source_system_name", "region", "sim_activation_date"
     )

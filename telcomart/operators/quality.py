@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from telcomart.functions.phone import is_standard_msisdn
+from telcomart.operators.usage import dated_groups
 
 
 def duplicate_or_null_keys(df: DataFrame, key: str, table_name: str) -> DataFrame:
@@ -220,8 +221,8 @@ def repeated_usage_events(events: DataFrame) -> DataFrame:
 
 def weekly_usage_by_type(events: DataFrame) -> DataFrame:
     """Events, revenue and distinct numbers per week and type label."""
-    dated = events.where(F.col("event_time").isNotNull())
-    return dated.groupBy("week_end_date", "usage_type").agg(
+    return dated_groups(
+        events.groupBy("week_end_date", "usage_type"),
         F.count(F.lit(1)).alias("events"),
         F.sum("usage_event_revenue").cast("decimal(28,6)").alias("revenue"),
         F.count_distinct("cell_phone_number").alias("subscribers"),
@@ -232,8 +233,8 @@ def approx_weekly_active_subscribers(events: DataFrame, rsd: float = 0.01) -> Da
     """HyperLogLog++ estimate of distinct numbers per week (relative standard
     deviation ``rsd``) with the exact event count; one pass, fixed memory per
     week."""
-    dated = events.where(F.col("event_time").isNotNull())
-    return dated.groupBy("week_end_date").agg(
+    return dated_groups(
+        events.groupBy("week_end_date"),
         F.approx_count_distinct("cell_phone_number", rsd).cast("double").alias("active_numbers"),
         F.count(F.lit(1)).alias("events"),
     )

@@ -173,11 +173,23 @@ def clean_usage_events(
     )
 
 
+def dated_groups(grouped, *aggs) -> DataFrame:
+    """Aggregate ``grouped`` (whose keys include ``week_end_date``) and drop
+    the group of events with no readable time.
+
+    The undated events form their own group (week null), removed after the
+    aggregation by its dated-event count. Filtering events by their week
+    before grouping would be pushed down into the scan, where it re-parses
+    every time stamp before the rows are spread over the cluster."""
+    out = grouped.agg(*aggs, F.count("week_end_date").alias("_dated"))
+    return out.where(F.col("_dated") > 0).drop("_dated")
+
+
 def weekly_usage_totals(events: DataFrame) -> DataFrame:
     """Revenue, events, calls and SMS per number per week, exact and
     unrounded; events with no readable time are left out."""
-    dated = events.where(F.col("week_end_date").isNotNull())
-    totals = dated.groupBy("cell_phone_number", "week_end_date").agg(
+    totals = dated_groups(
+        events.groupBy("cell_phone_number", "week_end_date"),
         F.sum("usage_event_revenue").alias("total_revenue"),
         F.count(F.lit(1)).alias("event_count"),
         F.count_if(F.col("is_call")).alias("call_count"),

@@ -319,8 +319,7 @@ def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     from telcomart.operators import quality
 
     w = Workload(spark, source_dir)
-    flagged = subs.flag_masters(w.standard, w.masters)
-    return quality.stage_row_counts(flagged, [s.name for s in w.tables.feeds])
+    return quality.stage_row_counts(w.standard, w.masters, [s.name for s in w.tables.feeds])
 
 
 def usage_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:

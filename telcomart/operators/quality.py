@@ -114,24 +114,29 @@ def feed_quality_counts(standard: DataFrame, source_names: Sequence[str]) -> Dat
     )
 
 
-def stage_row_counts(audit_like: DataFrame, source_names: Sequence[str]) -> DataFrame:
+def stage_row_counts(standard: DataFrame, masters: DataFrame, source_names: Sequence[str]) -> DataFrame:
     """Rows received and masters chosen per source, plus a ``total`` row
-    (input rows = audit rows, masters = distinct numbers)."""
-    per_source = audit_like.groupBy("source_system_name").agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(F.col("is_master_record")).alias("master_rows"),
-    )
-    sources = audit_like.sparkSession.createDataFrame(
+    (input rows = audit rows, masters = distinct numbers).
+
+    Masters carry their source, so both counts are plain aggregates: no
+    join back to the rows."""
+    inputs = standard.groupBy("source_system_name").agg(F.count(F.lit(1)).alias("input_rows"))
+    chosen = masters.groupBy("source_system_name").agg(F.count(F.lit(1)).alias("master_rows"))
+    sources = standard.sparkSession.createDataFrame(
         [(s,) for s in source_names], "source_system_name string"
     )
-    rows = sources.join(per_source, "source_system_name", "left").select(
-        "source_system_name",
-        F.coalesce("input_rows", F.lit(0)).cast("bigint").alias("input_rows"),
-        F.coalesce("master_rows", F.lit(0)).cast("bigint").alias("master_rows"),
+    rows = (
+        sources.join(inputs, "source_system_name", "left")
+        .join(chosen, "source_system_name", "left")
+        .select(
+            "source_system_name",
+            F.coalesce("input_rows", F.lit(0)).cast("bigint").alias("input_rows"),
+            F.coalesce("master_rows", F.lit(0)).cast("bigint").alias("master_rows"),
+        )
     )
-    total = audit_like.agg(
-        F.count(F.lit(1)).cast("bigint").alias("input_rows"),
-        F.count_if(F.col("is_master_record")).cast("bigint").alias("master_rows"),
+    total = rows.agg(
+        F.sum("input_rows").cast("bigint").alias("input_rows"),
+        F.sum("master_rows").cast("bigint").alias("master_rows"),
     ).select(F.lit("total").alias("source_system_name"), "input_rows", "master_rows")
     return rows.unionByName(total)
 
@@ -141,14 +146,11 @@ def usage_quality_counts(events: DataFrame, export_names: Sequence[str]) -> Data
     times, coerced revenue, unknown types, reversals and rows whose event id
     occurs more than once across all exports.
 
-    Repeated ids: a count per id (partial aggregate) joined back on the id;
-    ids are near-unique so the join is not skewed.
-    """
-    id_counts = events.groupBy("usage_event_id").agg(F.count(F.lit(1)).alias("_copies"))
-    repeated = id_counts.where(F.col("_copies") > 1).select("usage_event_id", F.lit(True).alias("_repeated"))
-    flagged = events.join(repeated, "usage_event_id", "left")
+    Two aggregations and no join back to the events: one per export for the
+    row-level counts, one per event id (copies per export, partially
+    aggregated) whose repeated ids are then summed per export."""
     n = F.col("cell_phone_number")
-    per_export = flagged.groupBy("export").agg(
+    per_export = events.groupBy("export").agg(
         F.count(F.lit(1)).alias("row_count"),
         F.count_if(n == "").alias("blank_numbers"),
         F.count_if((n != "") & ~is_standard_msisdn(n)).alias("nonstandard_numbers"),
@@ -156,14 +158,32 @@ def usage_quality_counts(events: DataFrame, export_names: Sequence[str]) -> Data
         F.count_if(~F.col("revenue_readable")).alias("coerced_revenue"),
         F.count_if(F.col("usage_type").isNull()).alias("unknown_type"),
         F.count_if(F.col("usage_event_revenue") < 0).alias("negative_revenue"),
-        F.count_if(F.coalesce(F.col("_repeated"), F.lit(False))).alias("repeated_id_rows"),
     )
-    counts = [c for c in per_export.columns if c != "export"]
+    copies = events.groupBy("usage_event_id").agg(
+        *[F.count_if(F.col("export") == e).alias(f"_n{i}") for i, e in enumerate(export_names)]
+    )
+    total_copies = sum((F.col(f"_n{i}") for i in range(len(export_names))), F.lit(0))
+    repeated = copies.where(total_copies > 1).agg(
+        *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(export_names))]
+    )
+    repeated_rows = repeated.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(e).alias("export"), F.col(f"_n{i}").alias("repeated_id_rows"))
+                    for i, e in enumerate(export_names)
+                ]
+            )
+        ).alias("r")
+    ).select("r.*")
+    counts = [c for c in per_export.columns if c != "export"] + ["repeated_id_rows"]
     exports = events.sparkSession.createDataFrame([(e,) for e in export_names], "export string")
-    rows = exports.join(per_export, "export", "left").select(
-        "export", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts]
+    rows = (
+        exports.join(per_export, "export", "left")
+        .join(repeated_rows, "export", "left")
+        .select("export", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
     )
-    # The total row sums the (tiny) per-export rows.
+    # The total row sums the per-export rows (one per export).
     total = rows.agg(*[F.sum(c).cast("bigint").alias(c) for c in counts]).select(
         F.lit("total").alias("export"), *counts
     )

@@ -111,3 +111,39 @@ def test_detect_delimiter():
     assert detect_delimiter("USAGE_EVENT_ID;MSISDN") == ";"
     assert detect_delimiter("usage_event_id,subscriber_msisdn") == ","
     assert detect_delimiter("single") == ","
+
+
+def test_clean_headers_and_resolution_over_the_tables(spark):
+    import pyarrow.parquet as pq
+
+    from telcomart import jobs
+    from tests.conftest import RAW_TABLES, data_dir
+
+    source = data_dir("sf0.001")
+    got = {(r.table_name, r.position): (r.raw_name, r.clean_name) for r in jobs.clean_headers(spark, source).collect()}
+    expected = {}
+    for t in RAW_TABLES:
+        names = pq.read_schema(f"{source}/{t}.parquet").names
+        for i, n in enumerate(names, start=1):
+            expected[(t, i)] = (n, clean_header(n))
+    assert got == expected
+    resolved = {(r.table_name, r.canonical_name): r.source_column for r in jobs.resolve_usage_columns(spark, source).collect()}
+    assert resolved == {
+        ("usage_records", "cell_phone_number"): "MSISDN",
+        ("usage_records", "usage_event_type_id"): "USAGE_EVENT_TYPE_ID",
+        ("usage_records", "usage_event_revenue"): "USAGE_EVENT_REVENUE",
+        ("usage_records", "usage_event_date_time"): "USAGE_EVENT_DATE_TIME",
+        ("usage_records_late", "cell_phone_number"): "subscriber_msisdn",
+        ("usage_records_late", "usage_event_type_id"): "usage_event_type_id",
+        ("usage_records_late", "usage_event_revenue"): "usage_event_revenue",
+        ("usage_records_late", "usage_event_date_time"): "usage_event_date_time",
+    }
+
+
+def test_missing_usage_column_fails(spark):
+    from telcomart.operators.usage import export_rows
+
+    # Made-up export lacking a revenue column.
+    df = spark.createDataFrame([("E1", "0701", "1", "01/03/2026 10:00")], "USAGE_EVENT_ID string, MSISDN string, USAGE_EVENT_TYPE_ID string, USAGE_EVENT_DATE_TIME string")
+    with pytest.raises(ValueError, match="USAGE_EVENT_REVENUE"):
+        export_rows(df, "main", "usage_records")

@@ -136,3 +136,19 @@ def read_usage_files(spark: SparkSession, exports: Mapping[str, str]) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# -- event-type lookup ---------------------------------------------------------
+
+def read_lookup_file(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
+    """A two-column type lookup file with a header, columns named by
+    position as ``type_id`` (bigint) and ``type_description``. Any other
+    width is an error."""
+    raw = spark.read.option("header", True).option("sep", sep).options(**QUOTING).csv(path)
+    if len(raw.columns) != 2:
+        raise ValueError(f"lookup {path} has {len(raw.columns)} columns, expected 2: {raw.columns}")
+    first, second = raw.columns
+    return raw.select(
+        F.trim(F.col(f"`{first}`")).try_cast("bigint").alias("type_id"),
+        F.col(f"`{second}`").alias("type_description"),
+    )

@@ -13,7 +13,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcomart.config import DEFAULT_FEEDS, DEFAULT_EXPORTS
 from telcomart.functions.dates import parse_day_month_year, week_end, week_start, with_event_time
 from telcomart.functions.numbers import coerce_revenue, revenue_readable
 from telcomart.functions.phone import normalize_msisdn
@@ -430,7 +429,7 @@ def weekly_subscriber_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "weekly_subscriber_report", source_dir)
-    rows = reporting.weekly_report_from_enriched(w.enriched_fact())
+    rows = refresh.materialize(reporting.weekly_report_from_enriched(w.enriched_fact()))
     path = wh.path(refresh.REPORT)
     if rows.isEmpty():
         refresh.RunReport().note("report is empty: export skipped, earlier export kept")
@@ -446,7 +445,7 @@ def weekly_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
 
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "weekly_report_export", source_dir)
-    rows = reporting.weekly_report_from_enriched(w.enriched_fact())
+    rows = refresh.materialize(reporting.weekly_report_from_enriched(w.enriched_fact()))
     path = wh.path("report_by_week")
     if rows.isEmpty():
         refresh.RunReport().note("report is empty: export skipped, earlier export kept")

@@ -141,53 +141,70 @@ def stage_row_counts(standard: DataFrame, masters: DataFrame, source_names: Sequ
     return rows.unionByName(total)
 
 
+def _usage_conditions() -> dict[str, Column]:
+    n = F.col("cell_phone_number")
+    return {
+        "row_count": F.lit(True),
+        "blank_numbers": n == "",
+        "nonstandard_numbers": (n != "") & ~is_standard_msisdn(n),
+        "null_time": F.col("event_time").isNull(),
+        "coerced_revenue": ~F.col("revenue_readable"),
+        "unknown_type": F.col("usage_type").isNull(),
+        "negative_revenue": F.col("usage_event_revenue") < 0,
+    }
+
+
 def usage_quality_counts(events: DataFrame, export_names: Sequence[str]) -> DataFrame:
     """Per export and in total: blank and non-standard numbers, unreadable
     times, coerced revenue, unknown types, reversals and rows whose event id
     occurs more than once across all exports.
 
-    Two aggregations and no join back to the events: one per export for the
-    row-level counts, one per event id (copies per export, partially
-    aggregated) whose repeated ids are then summed per export."""
-    n = F.col("cell_phone_number")
-    per_export = events.groupBy("export").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if(n == "").alias("blank_numbers"),
-        F.count_if((n != "") & ~is_standard_msisdn(n)).alias("nonstandard_numbers"),
-        F.count_if(F.col("event_time").isNull()).alias("null_time"),
-        F.count_if(~F.col("revenue_readable")).alias("coerced_revenue"),
-        F.count_if(F.col("usage_type").isNull()).alias("unknown_type"),
-        F.count_if(F.col("usage_event_revenue") < 0).alias("negative_revenue"),
-    )
-    copies = events.groupBy("usage_event_id").agg(
-        *[F.count_if(F.col("export") == e).alias(f"_n{i}") for i, e in enumerate(export_names)]
+    One pass over the events: a single aggregation keyed by event id (ids
+    are near-unique and partially aggregated, so the shuffle carries narrow
+    counter rows) with every counter split by export; a second, tiny
+    aggregation sums the counters, counting repeated-id rows only where an
+    id has more than one copy."""
+    conditions = _usage_conditions()
+    per_id = events.groupBy("usage_event_id").agg(
+        *[
+            F.count_if((F.col("export") == e) & cond).alias(f"{check}__{i}")
+            for check, cond in conditions.items()
+            for i, e in enumerate(export_names)
+        ]
     )
-    total_copies = sum((F.col(f"_n{i}") for i in range(len(export_names))), F.lit(0))
-    repeated = copies.where(total_copies > 1).agg(
-        *[F.sum(f"_n{i}").alias(f"_n{i}") for i in range(len(export_names))]
+    copies = sum((F.col(f"row_count__{i}") for i in range(len(export_names))), F.lit(0))
+    sums = per_id.agg(
+        *[F.sum(f"{check}__{i}").alias(f"{check}__{i}") for check in conditions for i in range(len(export_names))],
+        *[
+            F.sum(F.when(copies > 1, F.col(f"row_count__{i}")).otherwise(0)).alias(f"repeated_id_rows__{i}")
+            for i in range(len(export_names))
+        ],
     )
-    repeated_rows = repeated.select(
+    counts = [*conditions, "repeated_id_rows"]
+    # Reshape the single row of sums into one row per export.
+    per_export = sums.select(
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(e).alias("export"), F.col(f"_n{i}").alias("repeated_id_rows"))
+                    F.struct(
+                        F.lit(e).alias("export"),
+                        *[F.coalesce(F.col(f"{c}__{i}"), F.lit(0)).cast("bigint").alias(c) for c in counts],
+                    )
                     for i, e in enumerate(export_names)
                 ]
             )
         ).alias("r")
     ).select("r.*")
-    counts = [c for c in per_export.columns if c != "export"] + ["repeated_id_rows"]
-    exports = events.sparkSession.createDataFrame([(e,) for e in export_names], "export string")
-    rows = (
-        exports.join(per_export, "export", "left")
-        .join(repeated_rows, "export", "left")
-        .select("export", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
-    )
-    # The total row sums the per-export rows (one per export).
-    total = rows.agg(*[F.sum(c).cast("bigint").alias(c) for c in counts]).select(
-        F.lit("total").alias("export"), *counts
+    total = sums.select(
+        F.lit("total").alias("export"),
+        *[
+            sum((F.coalesce(F.col(f"{c}__{i}"), F.lit(0)) for i in range(len(export_names))), F.lit(0))
+            .cast("bigint")
+            .alias(c)
+            for c in counts
+        ],
     )
-    return rows.unionByName(total)
+    return per_export.unionByName(total)
 
 
 def usage_key_skew(events: DataFrame, top: int = 10) -> DataFrame:

@@ -163,7 +163,7 @@ def store_report(
 ) -> bool:
     """Export the weekly report; returns False (and writes nothing) when it
     is empty, keeping any earlier export."""
-    rows = reporting.weekly_report(fact, dimension)
+    rows = materialize(reporting.weekly_report(fact, dimension))
     if rows.isEmpty():
         report.note("report is empty: export skipped, earlier export kept")
         return False
@@ -173,6 +173,13 @@ def store_report(
 
 # -- report export -------------------------------------------------------------
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` so the emptiness check, the range sampling of the
+    export and the write all read one computed copy."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 REPORT_FILE_SCHEMA = T.StructType([T.StructField(h, T.StringType()) for h in reporting.REPORT_HEADERS])
 
 # CSV settings shared by export and read-back: nulls are written as NULL and

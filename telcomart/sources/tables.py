@@ -19,8 +19,13 @@ def spread(df: DataFrame) -> DataFrame:
     Cleaning does regex work on every row; a round-robin repartition lets
     all cores share it. Large inputs already scan in many splits and are
     returned unchanged, so no shuffle is added at scale."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as is.
+        return df
+    if current < target:
         return df.repartition(target)
     return df
 

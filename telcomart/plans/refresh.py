@@ -20,6 +20,8 @@ clean run leaves.
 from __future__ import annotations
 
 import logging
+import time
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,13 @@ class RunReport:
         log.info(message)
         self.notes.append(message)
 
+    @contextmanager
+    def step(self, name: str):
+        """Time one step of a run and note how long it took."""
+        start = time.perf_counter()
+        yield
+        self.note(f"{name}: {time.perf_counter() - start:.1f}s")
+
 
 def cleaned_spec(spec: FeedSpec) -> FeedSpec:
     """The spec with column names as they are after header cleaning."""
@@ -259,20 +268,26 @@ def full_refresh(tables: RawTables, wh: Warehouse, threshold=DEFAULT_THRESHOLD)
     """Rebuild bronze, audit, dimension, fact and report from the raw
     tables; see the module doc for the order and the guarantees."""
     report = RunReport()
-    stage_feeds(tables, wh, report)
-    audit = store_audit(bronze_frames(tables, wh), wh, report)
-    dim = checked_dimension(subs.masters_from_audit(audit), report)
-    fact = checked_fact(wide_fact(tables, dim, threshold), dim)
+    with report.step("bronze"):
+        stage_feeds(tables, wh, report)
+    with report.step("audit"):
+        audit = store_audit(bronze_frames(tables, wh), wh, report)
+    with report.step("dimension checks"):
+        dim = checked_dimension(subs.masters_from_audit(audit), report)
+    with report.step("fact checks"):
+        fact = checked_fact(wide_fact(tables, dim, threshold), dim)
     # Every check has passed: publish gold.
-    stored_dim = wh.overwrite(DIMENSION, dim)
-    stored_fact = wh.overwrite(FACT, fact)
-    report.row_counts[DIMENSION] = stored_dim.count()
-    report.row_counts[FACT] = stored_fact.count()
-    path = wh.path(REPORT)
-    if store_report(stored_fact, stored_dim, path, report):
-        report.row_counts[REPORT] = read_report_export(tables.spark, path).count()
-    else:
-        report.row_counts[REPORT] = 0
+    with report.step("gold"):
+        stored_dim = wh.overwrite(DIMENSION, dim)
+        stored_fact = wh.overwrite(FACT, fact)
+        report.row_counts[DIMENSION] = stored_dim.count()
+        report.row_counts[FACT] = stored_fact.count()
+    with report.step("report"):
+        path = wh.path(REPORT)
+        if store_report(stored_fact, stored_dim, path, report):
+            report.row_counts[REPORT] = read_report_export(tables.spark, path).count()
+        else:
+            report.row_counts[REPORT] = 0
     return report
 
 

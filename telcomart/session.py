@@ -4,6 +4,7 @@ the shared folders a job writes to."""
 from __future__ import annotations
 
 import hashlib
+import logging
 import os
 import tempfile
 
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 WAREHOUSE_CONF = "spark.telcomart.warehouse.dir"
 
+log = logging.getLogger("telcomart")
+
 
 def build_session(app_name: str = "telcomart", master: str | None = None) -> SparkSession:
     """A session with the settings this workload relies on.
@@ -26,6 +29,12 @@ def build_session(app_name: str = "telcomart", master: str | None = None) -> Spa
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Streaming totals keep one state row per subscriber-week: RocksDB
+        # keeps that state off the JVM heap.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
     )
     if master:
         builder = builder.master(master)
@@ -68,7 +77,15 @@ def warehouse_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/telcomart"
+        base = spark.conf.get("spark.sql.warehouse.dir")
+        if not _is_local(spark) and base.startswith("file:"):
+            log.warning(
+                "spark.sql.warehouse.dir is %s, a path on each machine's own disk unless it is a "
+                "shared mount; set %s to shared storage",
+                base,
+                WAREHOUSE_CONF,
+            )
+        root = base.rstrip("/") + "/telcomart"
     return root.rstrip("/")
 
 

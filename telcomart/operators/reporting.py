@@ -92,7 +92,8 @@ def weekly_report_from_enriched(enriched: DataFrame) -> DataFrame:
 
 def report_positions(report: DataFrame) -> DataFrame:
     """Each report row's 1-based position in export order."""
-    ranked = number_rows(report, report_order(), "report_rank")
+    keys = report.select("reporting_date", "total_revenue", "cell_phone_number")
+    ranked = number_rows(keys, report_order(), "report_rank")
     return ranked.select(
         "cell_phone_number", "reporting_date", F.col("report_rank").cast("int").alias("report_rank")
     )

@@ -225,8 +225,12 @@ def masters_from_audit(audit: DataFrame) -> DataFrame:
 def survivorship_rank(standard: DataFrame) -> DataFrame:
     """Each row's 1-based position within its number in survivorship order,
     and the number's row count; rank 1 is the master."""
+    # Only the key and order columns are numbered (and checkpointed).
+    keys = standard.select(
+        "source_system_name", "line_no", "cell_phone_number", "source_priority", "sim_activation_date", "source_order"
+    )
     ranked = rank_within_groups(
-        standard, ["cell_phone_number"], survivorship_order(), "rank_in_number", "group_size"
+        keys, ["cell_phone_number"], survivorship_order(), "rank_in_number", "group_size"
     )
     return ranked.select(
         "source_system_name", "line_no", "cell_phone_number", "rank_in_number", "group_size"

@@ -33,7 +33,7 @@ def _digit_runs(text: Column) -> Column:
 
 
 def _part(runs: Column, i: int) -> Column:
-    return F.get(runs, i).cast("int")
+    return F.get(runs, i).try_cast("int")
 
 
 def _make_ts(y, m, d, hh, mi, ss) -> Column:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from telcomart.config import DEFAULT_THRESHOLD
 from telcomart.functions.dates import yyyymmdd
 from telcomart.operators.sequence import number_rows
+from telcomart.operators.usage import round_revenue
 
 REPORT_COLUMNS = (
     "reporting_date",
@@ -174,5 +175,5 @@ def threshold_sweep(weekly_with_masters: DataFrame, thresholds: Sequence) -> Dat
     kept = exploded.where(F.col("total_revenue") >= F.col("threshold"))
     return kept.groupBy("threshold", "reporting_date").agg(
         F.count(F.lit(1)).alias("subscribers"),
-        F.sum(F.round("total_revenue", 2).cast("decimal(10,2)")).cast("decimal(20,2)").alias("total_revenue"),
+        F.sum(round_revenue(F.col("total_revenue"))).cast("decimal(20,2)").alias("total_revenue"),
     )

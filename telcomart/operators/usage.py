@@ -126,7 +126,7 @@ def usage_event_union(frames: Sequence[tuple[ExportSpec, DataFrame]]) -> DataFra
 def event_types(lookup: DataFrame) -> DataFrame:
     """The type lookup keyed for the numeric join, with call/SMS flags."""
     return lookup.select(
-        F.col("type_id").cast(EVENT_DECIMAL).alias("lookup_type_id"),
+        F.col("type_id").try_cast(EVENT_DECIMAL).alias("lookup_type_id"),
         F.col("type_description").alias("usage_type"),
     )
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from telcomart.config import DEFAULT_THRESHOLD
 from telcomart.operators import subscribers as subs
@@ -79,12 +78,16 @@ class Workload:
         return usage.stored_fact(usage.number_fact(rows))
 
     def fact_rows(self, threshold=None) -> DataFrame:
-        """Fact rows without ``fact_id`` (for aggregations that ignore it),
-        revenue as stored."""
+        """Fact rows without ``fact_id`` (for aggregations that ignore it).
+
+        Revenue is rounded to two decimals like the stored fact but kept in
+        the wide type, so summaries never fail on a subscriber-week too
+        large for the stored column (the stored fact's check reports those).
+        """
         return self.enriched_fact(threshold).select(
             "cell_phone_number_fk",
             "reporting_date",
-            F.col("total_revenue").cast(usage.REVENUE_TYPE).alias("total_revenue"),
+            "total_revenue",
             "total_call_count",
             "total_sms_count",
             "region",

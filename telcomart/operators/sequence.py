@@ -83,20 +83,52 @@ def rank_within_groups(
     optionally ``size_name`` = the group's row count.
 
     Group start positions come from a partial aggregate, so a hot group is
-    pre-aggregated on the map side; the join back is a plain equi-join that
-    AQE can split when one group is skewed. ``groups_bounded`` marks a small,
-    known number of groups (for example one per source feed), whose start
-    table is then broadcast.
+    pre-aggregated on the map side. ``groups_bounded`` marks a small, known
+    number of groups (for example one per source feed), whose start table is
+    then broadcast. Otherwise the start table is joined back with hot groups
+    salted (see :func:`_join_starts`), so no group lands in one task.
     """
-    numbered = number_rows(df, [*group_cols, *order_by], "_grp_pos", num_partitions)
+    n = _partitions(df, num_partitions)
+    numbered = number_rows(df, [*group_cols, *order_by], "_grp_pos", n)
     starts = numbered.groupBy(*group_cols).agg(
         F.min("_grp_pos").alias("_grp_start"), F.count(F.lit(1)).alias("_grp_size")
     )
     if groups_bounded:
-        starts = F.broadcast(starts)
-    out = numbered.join(starts, list(group_cols)).withColumn(
-        rank_name, (F.col("_grp_pos") - F.col("_grp_start") + 1).cast("int")
-    )
+        out = numbered.join(F.broadcast(starts), list(group_cols))
+    else:
+        out = _join_starts(numbered, starts, list(group_cols), n)
+    out = out.withColumn(rank_name, (F.col("_grp_pos") - F.col("_grp_start") + 1).cast("int"))
     if size_name:
         out = out.withColumn(size_name, F.col("_grp_size").cast("int"))
     return out.drop("_grp_pos", "_grp_start", "_grp_size")
+
+
+def _join_starts(numbered: DataFrame, starts: DataFrame, group_cols: list[str], partitions: int) -> DataFrame:
+    """Join each row to its group's start with hot groups split.
+
+    A group is hot when it holds more than twice the average rows per
+    partition, so there are at most ``partitions / 2`` hot groups and their
+    table is safe to broadcast. A hot group's rows are spread over
+    ``ceil(size / average)`` salt values (by position) and its single start
+    row is repeated once per salt value -- at most ``partitions`` extra rows
+    in all -- so the join splits the group across that many tasks.
+    """
+    total = starts.agg(F.sum("_grp_size")).first()[0] or 0
+    average = max(total // partitions, 1)
+    hot = F.broadcast(
+        starts.where(F.col("_grp_size") > 2 * average).select(
+            *group_cols, F.ceil(F.col("_grp_size") / F.lit(average)).cast("int").alias("_salts")
+        )
+    )
+    left = numbered.join(hot, group_cols, "left").withColumn(
+        "_salt", F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(F.pmod(F.col("_grp_pos"), F.col("_salts")))
+    )
+    right = starts.join(hot, group_cols, "left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_salts").isNull(), F.array(F.lit(0))).otherwise(
+                F.sequence(F.lit(0), F.col("_salts") - 1)
+            )
+        ),
+    )
+    return left.join(right.drop("_salts"), [*group_cols, "_salt"]).drop("_salts", "_salt")

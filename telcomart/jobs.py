@@ -542,3 +542,9 @@ def revenue_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     # The pivot's columns: the fact's reporting weeks, a short list.
     weeks = [r[0] for r in cells.select("reporting_date").distinct().orderBy("reporting_date").collect()]
     return reporting.revenue_pivot(cells, weeks)
+
+
+def weekly_qualification_flow(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per week: subscribers qualifying, newly qualifying, returning from
+    the week before, and lapsing since the week before."""
+    return reporting.weekly_qualification_flow(Workload(spark, source_dir).fact_rows())

@@ -177,3 +177,31 @@ def threshold_sweep(weekly_with_masters: DataFrame, thresholds: Sequence) -> Dat
         F.count(F.lit(1)).alias("subscribers"),
         F.sum(round_revenue(F.col("total_revenue"))).cast("decimal(20,2)").alias("total_revenue"),
     )
+
+
+def weekly_qualification_flow(fact: DataFrame) -> DataFrame:
+    """Week-over-week movement of qualifying subscribers: per reporting
+    week, how many qualified, how many of those also qualified the week
+    before (returning) or not (new), and how many who qualified the week
+    before did not qualify this week (lapsed).
+
+    The fact is joined with itself shifted by one week on (number, week),
+    a key unique on both sides, so no group concentrates in one task.
+    Lapses are counted only for weeks the fact covers."""
+    current = fact.select(
+        F.col("cell_phone_number_fk").alias("number"), F.col("reporting_date").alias("week"), F.lit(True).alias("now")
+    )
+    previous = fact.select(
+        F.col("cell_phone_number_fk").alias("number"),
+        F.date_add("reporting_date", 7).alias("week"),
+        F.lit(True).alias("before"),
+    )
+    last_week = fact.select(F.max("reporting_date")).scalar()
+    moves = current.join(previous, ["number", "week"], "full_outer").where(F.col("week") <= last_week)
+    now, before = F.coalesce(F.col("now"), F.lit(False)), F.coalesce(F.col("before"), F.lit(False))
+    return moves.groupBy(F.col("week").alias("reporting_date")).agg(
+        F.count_if(now).alias("qualified"),
+        F.count_if(now & ~before).alias("new_qualifiers"),
+        F.count_if(now & before).alias("returning"),
+        F.count_if(~now & before).alias("lapsed"),
+    )

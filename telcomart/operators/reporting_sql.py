@@ -66,3 +66,20 @@ JOIN dimension d ON w.cell_phone_number = d.cell_phone_number
 JOIN thresholds t ON w.total_revenue >= t.threshold
 GROUP BY t.threshold, w.week_end_date
 """
+
+WEEKLY_QUALIFICATION_FLOW_SQL = f"""
+WITH {FACT_CTE},
+cur AS (SELECT cell_phone_number_fk AS number, reporting_date AS week FROM fact),
+prev AS (SELECT cell_phone_number_fk AS number, reporting_date + 7 AS week FROM fact),
+moves AS (
+    SELECT coalesce(cur.week, prev.week) AS week, cur.number IS NOT NULL AS now, prev.number IS NOT NULL AS before
+    FROM cur FULL OUTER JOIN prev ON cur.number = prev.number AND cur.week = prev.week
+)
+SELECT week AS reporting_date,
+       CAST(count_if(now) AS BIGINT) AS qualified,
+       CAST(count_if(now AND NOT before) AS BIGINT) AS new_qualifiers,
+       CAST(count_if(now AND before) AS BIGINT) AS returning,
+       CAST(count_if(NOT now AND before) AS BIGINT) AS lapsed
+FROM moves WHERE week <= (SELECT max(reporting_date) FROM fact)
+GROUP BY week
+"""

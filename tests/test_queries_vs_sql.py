@@ -33,6 +33,7 @@ CASES = {
     "revenue_by_date_region": (jobs.revenue_by_date_region, reporting_sql.REVENUE_BY_DATE_REGION_SQL),
     "subscriber_campaign_summary": (jobs.subscriber_campaign_summary, reporting_sql.SUBSCRIBER_CAMPAIGN_SUMMARY_SQL),
     "threshold_sweep": (jobs.threshold_sweep, reporting_sql.THRESHOLD_SWEEP_SQL),
+    "weekly_qualification_flow": (jobs.weekly_qualification_flow, reporting_sql.WEEKLY_QUALIFICATION_FLOW_SQL),
     "check_primary_key": (jobs.check_primary_key, quality_sql.CHECK_PRIMARY_KEY_SQL),
     "check_foreign_key": (jobs.check_foreign_key, quality_sql.CHECK_FOREIGN_KEY_SQL),
     "check_column_limits": (jobs.check_column_limits, quality_sql.CHECK_COLUMN_LIMITS_SQL),

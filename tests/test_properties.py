@@ -52,3 +52,69 @@ def test_audit_rows_equal_input_rows_with_one_master_each(spark):
     for r in weeks:
         assert r.week_end_date - r.week_start_date == dt.timedelta(days=6)
         assert r.week_start_date.weekday() == 0
+
+
+def _python_event_time(text):
+    """The event-time rule in plain Python, for comparison."""
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" ")
+    time_part = r"(?: (\d{1,2}):(\d{2})(?::(\d{2}))?)?"
+    m = re.fullmatch(r"(\d{1,2})([/ -])(\d{1,2})\2(\d{4})" + time_part, t, flags=re.ASCII)
+    if m:
+        d, mo, y, hh, mi, ss = int(m[1]), int(m[3]), int(m[4]), m[5], m[6], m[7]
+    else:
+        m = re.fullmatch(r"(\d{4})-(\d{2})-(\d{2})" + time_part, t, flags=re.ASCII)
+        if not m:
+            return None
+        y, mo, d, hh, mi, ss = int(m[1]), int(m[2]), int(m[3]), m[4], m[5], m[6]
+    try:
+        return dt.datetime(y, mo, d, int(hh or 0), int(mi or 0), int(ss or 0))
+    except ValueError:
+        return None
+
+
+def _python_day_month_year(text):
+    import re
+
+    if text is None:
+        return None
+    m = re.fullmatch(r"(\d{1,2}) (\d{1,2}) (\d{4})", text, flags=re.ASCII)
+    if not m:
+        return None
+    try:
+        return dt.date(int(m[3]), int(m[2]), int(m[1]))
+    except ValueError:
+        return None
+
+
+num = st.integers(min_value=0, max_value=99).map(str)
+pad = st.integers(min_value=0, max_value=99).map(lambda v: f"{v:02d}")
+year = st.sampled_from(["0001", "1999", "2024", "2026", "2062", "9999"])
+sep = st.sampled_from(["/", " ", "-", ".", "//"])
+clock = st.one_of(st.just(""), st.builds(lambda h, m: f" {h}:{m}", num, pad), st.builds(lambda h, m, s: f" {h}:{m}:{s}", num, pad, pad))
+day_first = st.builds(lambda d, s1, m, s2, y, c: f"{d}{s1}{m}{s2}{y}{c}", num, sep, num, sep, year, clock)
+year_first = st.builds(lambda y, m, d, c: f"{y}-{m}-{d}{c}", year, st.one_of(pad, num), st.one_of(pad, num), clock)
+texts = st.one_of(day_first, year_first, st.text(max_size=12), st.builds(lambda t: f"  {t} ", day_first))
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(texts, min_size=300, max_size=300))
+def test_event_time_parse_matches_python_rule(spark, values):
+    from telcomart.functions import parse_event_time
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(parse_event_time("v")).collect()]
+    assert got == [_python_event_time(v) for v in values]
+
+
+@settings(max_examples=1, deadline=None)
+@given(st.lists(st.one_of(st.builds(lambda d, m, y: f"{d} {m} {y}", num, num, year), st.text(max_size=10)), min_size=300, max_size=300))
+def test_day_month_year_matches_python_rule(spark, values):
+    from telcomart.functions import parse_day_month_year
+
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(parse_day_month_year("v")).collect()]
+    assert got == [_python_day_month_year(v) for v in values]

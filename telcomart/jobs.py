@@ -13,11 +13,22 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telcomart.config import (
+    COLUMN_LIMITS,
+    DEFAULT_SWEEP_THRESHOLDS,
+    REVENUE_PRECISION,
+    REVENUE_SCALE,
+    USAGE_COLUMN_KEYWORDS,
+)
 from telcomart.functions.dates import parse_day_month_year, week_end, week_start, with_event_time
+from telcomart.functions.headers import clean_header_names
 from telcomart.functions.numbers import coerce_revenue, revenue_readable
 from telcomart.functions.phone import normalize_msisdn
-from telcomart.operators import reporting, subscribers as subs, usage
-from telcomart.session import checkpoint_dir
+from telcomart.operators import quality, reporting, subscribers as subs, usage
+from telcomart.plans import merge, refresh
+from telcomart.plans.warehouse import Warehouse
+from telcomart.session import checkpoint_dir, run_folder
+from telcomart.streaming import usage_stream
 from telcomart.workload import Workload
 
 
@@ -194,8 +205,6 @@ def subscriber_campaign_summary(spark: SparkSession, source_dir: str) -> DataFra
 def threshold_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Qualifying subscriber-weeks and revenue per week at several
     thresholds."""
-    from telcomart.config import DEFAULT_SWEEP_THRESHOLDS
-
     w = Workload(spark, source_dir)
     dim = w.dimension.select("cell_phone_number")
     with_masters = w.weekly.join(dim, "cell_phone_number", "inner").select(
@@ -225,8 +234,6 @@ def masters_without_usage(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def clean_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """SQL-safe names for every column of every raw table (schema only)."""
-    from telcomart.functions.headers import clean_header_names
-
     w = Workload(spark, source_dir)
     tables = [spec.table for spec in w.tables.feeds] + [spec.table for spec in w.tables.exports]
     tables.append(w.tables.lookup_table)
@@ -242,9 +249,6 @@ def clean_headers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def resolve_usage_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which column of each usage export supplies each required field."""
-    from telcomart.config import USAGE_COLUMN_KEYWORDS
-    from telcomart.functions.headers import clean_header_names
-
     w = Workload(spark, source_dir)
     rows = []
     for spec, df in w.tables.export_frames():
@@ -259,8 +263,6 @@ def resolve_usage_columns(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null or repeated keys of the dimension and the type lookup."""
-    from telcomart.operators import quality
-
     w = Workload(spark, source_dir)
     return quality.duplicate_or_null_keys(w.dimension, "cell_phone_number", "dimension").unionByName(
         quality.duplicate_or_null_keys(w.lookup, "type_id", "usage_event_types")
@@ -269,8 +271,6 @@ def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact rows whose number is missing from the dimension."""
-    from telcomart.operators import quality
-
     w = Workload(spark, source_dir)
     return quality.missing_foreign_keys(w.fact(), w.dimension)
 
@@ -278,9 +278,6 @@ def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def column_limit_violations(audit: DataFrame, dimension: DataFrame, wide_fact: DataFrame) -> DataFrame:
     """Text-length and revenue-precision violations of the three stored
     tables; ``wide_fact`` carries revenue before it is narrowed."""
-    from telcomart.config import COLUMN_LIMITS, REVENUE_PRECISION, REVENUE_SCALE
-    from telcomart.operators import quality
-
     return (
         quality.text_limit_violations(audit, "audit", F.col("unique_id"), COLUMN_LIMITS["audit"])
         .unionByName(
@@ -307,24 +304,18 @@ def check_column_limits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per feed: blank and non-standard numbers, unreadable dates, repeats."""
-    from telcomart.operators import quality
-
     w = Workload(spark, source_dir)
     return quality.feed_quality_counts(w.standard, [s.name for s in w.tables.feeds])
 
 
 def stage_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows received and masters chosen per source, with a total row."""
-    from telcomart.operators import quality
-
     w = Workload(spark, source_dir)
     return quality.stage_row_counts(w.standard, w.masters, [s.name for s in w.tables.feeds])
 
 
 def usage_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per export and in total: counts of each kind of dirt in the usage."""
-    from telcomart.operators import quality
-
     w = Workload(spark, source_dir)
     events = usage.clean_usage_events(w.usage_union, w.lookup, with_readable=True)
     return quality.usage_quality_counts(events, [s.name for s in w.tables.exports])
@@ -332,51 +323,37 @@ def usage_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def usage_key_skew(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten numbers with most usage events and their share."""
-    from telcomart.operators import quality
-
     return quality.usage_key_skew(Workload(spark, source_dir).events)
 
 
 def usage_week_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events, revenue and numbers per export and week."""
-    from telcomart.operators import quality
-
     return quality.usage_week_coverage(Workload(spark, source_dir).events)
 
 
 def repeated_usage_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event ids delivered more than once and whether the copies agree."""
-    from telcomart.operators import quality
-
     return quality.repeated_usage_events(Workload(spark, source_dir).events)
 
 
 def weekly_usage_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events, revenue and numbers per week and type label."""
-    from telcomart.operators import quality
-
     return quality.weekly_usage_by_type(Workload(spark, source_dir).events)
 
 
 def approx_weekly_active_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct active numbers per week."""
-    from telcomart.operators import quality
-
     return quality.approx_weekly_active_subscribers(Workload(spark, source_dir).events)
 
 
 def approx_weekly_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated median, p90 and p99 of subscriber weekly revenue per week."""
-    from telcomart.operators import quality
-
     return quality.approx_weekly_revenue_quantiles(Workload(spark, source_dir).weekly)
 
 
 # -- publishing jobs -----------------------------------------------------------
 
 def _warehouse(spark: SparkSession, job: str, source_dir: str):
-    from telcomart.plans.warehouse import Warehouse
-    from telcomart.session import run_folder
 
     return Warehouse(spark, run_folder(spark, job, source_dir))
 
@@ -384,8 +361,6 @@ def _warehouse(spark: SparkSession, job: str, source_dir: str):
 def stage_subscriber_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land each feed unchanged in its own bronze table (replacing the last
     load) and return the landed rows in the common raw layout."""
-    from telcomart.plans import refresh
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "stage_subscriber_feeds", source_dir)
     refresh.stage_feeds(w.tables, wh)
@@ -394,8 +369,6 @@ def stage_subscriber_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def master_audit_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the audit table (all rows, one master per number)."""
-    from telcomart.plans import refresh
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "master_audit_table", source_dir)
     return refresh.store_audit(w.feed_frames, wh, refresh.RunReport())
@@ -403,8 +376,6 @@ def master_audit_table(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def subscriber_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check and store the subscriber dimension; returns the stored rows."""
-    from telcomart.plans import refresh
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "subscriber_dimension", source_dir)
     dim = refresh.checked_dimension(w.dimension, refresh.RunReport())
@@ -413,8 +384,6 @@ def subscriber_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def qualifying_subscriber_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check and store the weekly fact; returns the stored rows."""
-    from telcomart.plans import refresh
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "qualifying_subscriber_fact", source_dir)
     dim = refresh.checked_dimension(w.dimension, refresh.RunReport())
@@ -425,8 +394,6 @@ def qualifying_subscriber_fact(spark: SparkSession, source_dir: str) -> DataFram
 def weekly_subscriber_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the weekly report (header row, report order; skipped when
     empty) and return the exported rows."""
-    from telcomart.plans import refresh
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "weekly_subscriber_report", source_dir)
     rows = refresh.materialize(reporting.weekly_report_from_enriched(w.enriched_fact()))
@@ -441,8 +408,6 @@ def weekly_subscriber_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def weekly_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the report with one sub-folder per reporting week, replacing
     the previous export, and return what was written (plus ``week``)."""
-    from telcomart.plans import refresh
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "weekly_report_export", source_dir)
     rows = refresh.materialize(reporting.weekly_report_from_enriched(w.enriched_fact()))
@@ -459,8 +424,6 @@ def weekly_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild bronze, audit, dimension, fact and report; returns each
     stored table's row count."""
-    from telcomart.plans import refresh
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "full_refresh_run", source_dir)
     result = refresh.full_refresh(w.tables, wh, w.threshold)
@@ -471,8 +434,6 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the six warehouse tables when absent and list their columns."""
-    from telcomart.plans import refresh
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "warehouse", source_dir)
     schemas = refresh.warehouse_schemas(w.tables)
@@ -488,8 +449,6 @@ def late_usage_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the fact from the main usage export, then merge the late export
     into it, rewriting only the weeks it touches; returns the merged fact
     (without ``fact_id``)."""
-    from telcomart.plans import merge, refresh
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "late_usage_fact_merge", source_dir)
     dim = refresh.checked_dimension(w.dimension, refresh.RunReport())
@@ -505,8 +464,6 @@ def late_usage_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def usage_event_stream_landing(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land both exports, as streams, into the cleaned silver event table."""
-    from telcomart.streaming import usage_stream
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "usage_event_stream_landing", source_dir)
     return usage_stream.land_events(spark, usage_stream.default_streams(source_dir), w.lookup, wh)
@@ -514,8 +471,6 @@ def usage_event_stream_landing(spark: SparkSession, source_dir: str) -> DataFram
 
 def usage_weekly_totals_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly usage totals kept current from the export streams."""
-    from telcomart.streaming import usage_stream
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "usage_weekly_totals_stream", source_dir)
     return usage_stream.maintain_weekly_totals(spark, usage_stream.default_streams(source_dir), w.lookup, wh)
@@ -523,8 +478,6 @@ def usage_weekly_totals_stream(spark: SparkSession, source_dir: str) -> DataFram
 
 def qualifying_fact_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     """Qualifying subscriber-weeks kept current from the export streams."""
-    from telcomart.streaming import usage_stream
-
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, "qualifying_fact_stream", source_dir)
     checkpoint_dir(spark)

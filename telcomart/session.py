@@ -31,6 +31,9 @@ def build_session(app_name: str = "telcomart", master: str | None = None) -> Spa
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Checkpoints cut lineage for numbering and publishing; remove their
+        # files once the checkpointed data is no longer referenced.
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Streaming totals keep one state row per subscriber-week: RocksDB
         # keeps that state off the JVM heap.
         .config(

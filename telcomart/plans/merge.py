@@ -6,7 +6,7 @@ weekly-totals table is the state. A late delivery is aggregated on its own
 totals of the subscriber-weeks it touches, and only the touched weeks of the
 totals and of the fact are rewritten (dynamic partition overwrite). Fact rows
 that survive keep their ``fact_id``; new rows get ids above the current
-maximum.
+maximum; a week left with no qualifying rows becomes empty.
 
 New subscriber rows: the delivery is appended to the audit table and only the
 numbers it touches are re-ranked; other numbers keep their flags and their
@@ -52,6 +52,16 @@ def _write_weeks(wh: Warehouse, table: str, df: DataFrame, week_col: str) -> Non
     )
 
 
+def _empty_week(wh: Warehouse, table: str, like: DataFrame, week_col: str, week) -> None:
+    """Replace one week partition with no rows.
+
+    Dynamic partition overwrite only replaces weeks that still have rows; a
+    week that lost all its rows is overwritten with an empty file carrying
+    the schema, so readers see the week as empty."""
+    empty = like.drop(week_col).limit(0)
+    empty.write.mode("overwrite").parquet(f"{wh.path(table)}/{week_col}={week.isoformat()}")
+
+
 def _weekly_of(tables: RawTables, frames) -> DataFrame:
     events = usage.clean_usage_events(usage.usage_event_union(frames), tables.lookup())
     return usage.weekly_usage_totals(events)
@@ -129,11 +139,13 @@ def merge_late_usage(
         .join(recomputed.select(*fact_key), fact_key, "left_anti")
         .count(),
     }
-    emptied = set(weeks) - {r[0] for r in new_fact.select("reporting_date").distinct().collect()}
-    if emptied & {r[0] for r in old_fact.select("reporting_date").distinct().collect()}:
-        raise RuntimeError(f"late usage would remove every fact row of weeks {sorted(emptied)}; rebuild instead")
+    # Weeks that had fact rows and now have none (a handful at most).
+    had_rows = {r[0] for r in old_fact.select("reporting_date").distinct().collect()}
+    emptied = had_rows - {r[0] for r in new_fact.select("reporting_date").distinct().collect()}
     _write_weeks(wh, WEEKLY, new_weekly, "week_end_date")
     _write_weeks(wh, FACT, new_fact, "reporting_date")
+    for week in sorted(emptied):
+        _empty_week(wh, FACT, new_fact, "reporting_date", week)
     log.info("late usage merge: %s", counts)
     return counts
 

@@ -58,3 +58,26 @@ def test_merge_keeps_ids_and_untouched_weeks(spark, scratch_dir):
     files_after = _partition_files(wh.path("fact"))
     changed = {p for p in files_after if files_after[p] != files_before.get(p)}
     assert changed == {"reporting_date=2026-04-26"}
+
+
+def test_reversals_can_empty_a_week(spark, scratch_dir):
+    source = data_dir("sf0.001")
+    w = Workload(spark, source)
+    wh = Warehouse(spark, scratch_dir)
+    dim = refresh.checked_dimension(w.dimension, refresh.RunReport())
+    frames = RawTables(spark, source).export_frames()
+    main = [(s, df) for s, df in frames if s.name == "main"]
+    late_spec = [s for s, _ in frames if s.name != "main"][0]
+    merge.load_usage(w.tables, wh, dim, main)
+    week = merge.read_fact(wh).agg(F.min("reporting_date")).first()[0]
+    numbers = [r[0] for r in merge.read_fact(wh).where(F.col("reporting_date") == week).select("cell_phone_number_fk").collect()]
+    # Made-up late reversals for the test: every qualifier of that week
+    # loses far more than it earned.
+    day = week.strftime("%Y-%m-%d") + " 12:00:00"
+    rows = [(f"R{i}", day, n, "-100000", "1") for i, n in enumerate(numbers)]
+    late = spark.createDataFrame(rows, "usage_event_id string, usage_event_date_time string, subscriber_msisdn string, usage_event_revenue string, usage_event_type_id string")
+    merge.merge_late_usage(w.tables, wh, dim, [(late_spec, late)])
+    merged = merge.read_fact(wh)
+    assert merged.where(F.col("reporting_date") == week).count() == 0
+    others = merged.where(F.col("reporting_date") != week).count()
+    assert others > 0

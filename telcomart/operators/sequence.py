@@ -132,3 +132,40 @@ def _join_starts(numbered: DataFrame, starts: DataFrame, group_cols: list[str],
         ),
     )
     return left.join(right.drop("_salts"), [*group_cols, "_salt"]).drop("_salts", "_salt")
+
+
+def number_by_unique_key(
+    df: DataFrame,
+    key: str,
+    name: str,
+    group: str | None = None,
+    group_order: Sequence | None = None,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``name`` = 1..N in the order (``group`` in ``group_order``, then
+    ``key``), where ``key`` is a non-null integer unique within each group.
+
+    When every group's keys are exactly 1..n (minimum 1 and maximum equal to
+    the row count -- with unique keys nothing else fits), a row's position is
+    its key plus the row counts of the groups before it: one small aggregate,
+    no shuffle of the rows. Otherwise this falls back to :func:`number_rows`.
+    ``group_order`` lists the group values in order (a short list).
+    ``keys_from`` is a cheaper frame with the same (group, key) rows to take
+    the statistics from, so the check does not compute ``df`` itself."""
+    keys = [F.lit(0).alias("_g")] if group is None else [F.col(group).alias("_g")]
+    stats = (df if keys_from is None else keys_from).groupBy(*keys).agg(
+        F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")
+    ).collect()  # one row per group: a handful
+    order = [0] if group is None else list(group_order or sorted(r._g for r in stats))
+    by_group = {r._g: r for r in stats}
+    dense = all(r.lo == 1 and r.hi == r.n for r in stats) and set(by_group) <= set(order)
+    if not dense:
+        return number_rows(df, ([group] if group else []) + [key], name)
+    offsets, running = [], 0
+    for g in order:
+        offsets.append((g, running))
+        running += by_group[g].n if g in by_group else 0
+    if group is None:
+        return df.withColumn(name, F.col(key).cast("bigint"))
+    offset = F.create_map(*[F.lit(x) for g, o in offsets for x in (g, o)])
+    return df.withColumn(name, (F.element_at(offset, F.col(group)) + F.col(key)).cast("bigint"))

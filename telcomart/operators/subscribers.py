@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from telcomart.config import FeedSpec
 from telcomart.functions.dates import parse_day_month_year
 from telcomart.functions.phone import normalize_msisdn
-from telcomart.operators.sequence import number_rows, rank_within_groups
+from telcomart.operators.sequence import number_by_unique_key, rank_within_groups
 
 RAW_ATTRIBUTES = (
     ("raw_phone", "cell_phone_number"),
@@ -211,9 +211,14 @@ def flag_masters(standard: DataFrame, masters: DataFrame | None = None) -> DataF
 
 def master_audit(standard: DataFrame) -> DataFrame:
     """The audit table: all rows, master flags, and ``unique_id`` numbering
-    rows 1..N by source order then file order."""
+    rows 1..N by source order then file order (``line_no`` is unique within
+    a feed)."""
     flagged = flag_masters(standard)
-    numbered = number_rows(flagged, ["source_order", "line_no"], "unique_id")
+    # Flagging keeps every row, so the keys can be checked on the conformed
+    # rows (two columns of the scan) instead of the flagged result.
+    numbered = number_by_unique_key(
+        flagged, "line_no", "unique_id", group="source_order", keys_from=standard.select("source_order", "line_no")
+    )
     return numbered.select(*AUDIT_COLUMNS)
 
 

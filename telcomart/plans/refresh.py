@@ -31,7 +31,7 @@ from pyspark.sql import types as T
 from telcomart.config import COLUMN_LIMITS, DEFAULT_THRESHOLD, REVENUE_PRECISION, REVENUE_SCALE, FeedSpec
 from telcomart.functions.headers import clean_header, clean_headers
 from telcomart.operators import quality, reporting, subscribers as subs, usage
-from telcomart.operators.sequence import number_rows
+from telcomart.operators.sequence import number_by_unique_key
 from telcomart.plans.warehouse import Warehouse, require_empty
 from telcomart.schemas import AUDIT_SCHEMA, DIMENSION_SCHEMA, FACT_SCHEMA, bronze_schema, bronze_table
 from telcomart.session import checkpoint_dir
@@ -79,7 +79,7 @@ def bronze_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
     """A feed as landed: cleaned headers, ``uniqueid`` 1..n in file order."""
     cleaned = clean_headers(raw, spec.table)
     order_col = clean_header(spec.order_col)
-    numbered = number_rows(cleaned, [order_col], "uniqueid")
+    numbered = number_by_unique_key(cleaned, order_col, "uniqueid", keys_from=cleaned.select(order_col))
     return numbered.select(
         "uniqueid",
         *[F.col(c).cast("bigint" if c == order_col else "string").alias(c) for c in cleaned.columns],
@@ -89,8 +89,9 @@ def bronze_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
 def stage_feeds(tables: RawTables, wh: Warehouse, report: RunReport | None = None) -> RunReport:
     """Land every feed in its bronze table, replacing earlier contents."""
     report = report or RunReport()
-    for spec, raw in tables.feed_frames():
-        stored = wh.overwrite(bronze_table(spec), bronze_rows(spec, raw))
+    for spec in tables.feeds:
+        # Landing does no per-row parsing, so the scan is written as it splits.
+        stored = wh.overwrite(bronze_table(spec), bronze_rows(spec, tables.table(spec.table)))
         n = stored.count()
         report.row_counts[bronze_table(spec)] = n
         report.note(f"bronze {spec.name}: {n} rows")

@@ -125,3 +125,16 @@ def test_qualification_cases(spark):
             r = qualifying[number]
             assert (r.total_revenue, r.call_count, r.sms_count) == expected, number
             assert r.week_end_date == dt.date(2026, 3, 15)
+
+
+def test_number_by_unique_key_both_paths(spark):
+    from telcomart.operators.sequence import number_by_unique_key
+
+    for step in (1, 3):  # dense keys 1..n, then keys with gaps
+        rows = [(g, k * step) for g in (2, 0, 1) for k in range(1, 41 + g)]
+        df = spark.createDataFrame(rows, "g int, k bigint")
+        got = {(r.g, r.k): r.n for r in number_by_unique_key(df, "k", "n", group="g", group_order=[0, 1, 2]).collect()}
+        expected = {key: i for i, key in enumerate(sorted(got), start=1)}
+        assert got == expected
+        single = number_by_unique_key(df.where("g = 1"), "k", "n").collect()
+        assert sorted(r.n for r in single) == list(range(1, 42))

@@ -155,10 +155,12 @@ def wide_fact(tables: RawTables, dimension: DataFrame, threshold=DEFAULT_THRESHO
 
 
 def checked_fact(wide: DataFrame, dimension: DataFrame) -> DataFrame:
-    """The fact checkpointed and checked: every number is in the dimension
-    and revenue fits the stored precision. Returns the stored layout."""
-    checkpoint_dir(wide.sparkSession)
-    fact = wide.checkpoint(eager=True)
+    """The fact checked: every number is in the dimension and revenue fits
+    the stored precision. Returns the stored layout.
+
+    ``wide`` should be materialised (as :func:`wide_fact`'s numbering is, by
+    its checkpoint), since the checks and the write each read it."""
+    fact = wide
     require_empty("fact foreign key", quality.missing_foreign_keys(fact, dimension))
     require_empty(
         "fact revenue precision",

@@ -39,11 +39,14 @@ _KEY = ["cell_phone_number", "week_end_date"]
 
 @dataclass(frozen=True)
 class ExportStream:
-    """Where one export's files arrive: a folder and a file-name glob."""
+    """Where one export's files arrive: a folder and a file-name glob, and
+    how many new files one micro-batch takes at most. Larger batches mean
+    fewer rewrites of the weeks they touch."""
 
     spec: ExportSpec
     folder: str
     glob: str = "*.parquet"
+    files_per_batch: int = 100
 
 
 def default_streams(folder: str, exports: Sequence[ExportSpec] = DEFAULT_EXPORTS) -> list[ExportStream]:
@@ -53,12 +56,12 @@ def default_streams(folder: str, exports: Sequence[ExportSpec] = DEFAULT_EXPORTS
     return [ExportStream(spec, folder, f"{spec.table}.parquet") for spec in exports]
 
 
-def read_export_stream(spark: SparkSession, stream: ExportStream, max_files_per_trigger: int = 1) -> DataFrame:
+def read_export_stream(spark: SparkSession, stream: ExportStream) -> DataFrame:
     return (
         spark.readStream.format("parquet")
         .schema(EXPORT_SCHEMAS[stream.spec.table])
         .option("pathGlobFilter", stream.glob)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", stream.files_per_batch)
         .load(stream.folder)
     )
 

@@ -29,7 +29,10 @@ def _split_into_files(spark, source, landing, parts=3):
     for spec in DEFAULT_EXPORTS:
         df = tables.export(spec).withColumn("_chunk", F.abs(F.xxhash64(*tables.export(spec).columns)) % parts)
         chunks[spec.table] = [df.where(F.col("_chunk") == i).drop("_chunk") for i in range(parts)]
-    streams = [usage_stream.ExportStream(spec, os.path.join(landing, spec.table)) for spec in DEFAULT_EXPORTS]
+    # One file per micro-batch, so each run also spans several batches.
+    streams = [
+        usage_stream.ExportStream(spec, os.path.join(landing, spec.table), files_per_batch=1) for spec in DEFAULT_EXPORTS
+    ]
     return streams, chunks
 
 

@@ -131,11 +131,15 @@ def store_audit(frames, wh: Warehouse, report: RunReport) -> DataFrame:
 
 # -- gold ----------------------------------------------------------------------
 
-def checked_dimension(dimension: DataFrame, report: RunReport) -> DataFrame:
-    """The dimension checkpointed and checked: the key is unique and not
-    null; masters over text limits are reported."""
-    checkpoint_dir(dimension.sparkSession)
-    dim = dimension.checkpoint(eager=True)
+def checked_dimension(dimension: DataFrame, report: RunReport, materialize: bool = True) -> DataFrame:
+    """The dimension checked: the key is unique and not null; masters over
+    text limits are reported. It is checkpointed first unless it is already
+    cheap to read (``materialize=False``, e.g. a filter over a stored
+    table), since the checks, the fact join and the write all read it."""
+    dim = dimension
+    if materialize:
+        checkpoint_dir(dimension.sparkSession)
+        dim = dimension.checkpoint(eager=True)
     require_empty("dimension primary key", quality.duplicate_or_null_keys(dim, "cell_phone_number", DIMENSION))
     over = quality.text_limit_violations(
         dim, DIMENSION, F.col("cell_phone_number"), COLUMN_LIMITS[DIMENSION]
@@ -277,7 +281,7 @@ def full_refresh(tables: RawTables, wh: Warehouse, threshold=DEFAULT_THRESHOLD)
     with report.step("audit"):
         audit = store_audit(bronze_frames(tables, wh), wh, report)
     with report.step("dimension checks"):
-        dim = checked_dimension(subs.masters_from_audit(audit), report)
+        dim = checked_dimension(subs.masters_from_audit(audit), report, materialize=False)
     with report.step("fact checks"):
         fact = checked_fact(wide_fact(tables, dim, threshold), dim)
     # Every check has passed: publish gold.

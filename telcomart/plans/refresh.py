@@ -115,10 +115,12 @@ def staged_view(frames: list[tuple[FeedSpec, DataFrame]]) -> DataFrame:
 # -- silver --------------------------------------------------------------------
 
 def build_audit(frames: list[tuple[FeedSpec, DataFrame]]) -> DataFrame:
+    """The audit table from feed frames (raw tables or stored bronze)."""
     return subs.master_audit(subs.standardize_subscribers(frames))
 
 
 def store_audit(frames, wh: Warehouse, report: RunReport) -> DataFrame:
+    """Replace the stored audit table; note rows and masters per source."""
     stored = wh.overwrite(AUDIT, build_audit(frames))
     per_source = stored.groupBy("source_system_name").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if("is_master_record").alias("masters")

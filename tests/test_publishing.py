@@ -22,6 +22,7 @@ PUBLISHED = {
     "weekly_subscriber_report": (jobs.weekly_subscriber_report, reporting_sql.WEEKLY_SUBSCRIBER_REPORT_SQL),
     "weekly_report_export": (jobs.weekly_report_export, refresh_sql.WEEKLY_REPORT_EXPORT_SQL),
     "full_refresh_run": (jobs.full_refresh_run, refresh_sql.FULL_REFRESH_ROW_COUNTS_SQL),
+    "create_warehouse_tables": (jobs.create_warehouse_tables, refresh_sql.CREATE_WAREHOUSE_TABLES_SQL),
 }
 
 

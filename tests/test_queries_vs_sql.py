@@ -3,6 +3,7 @@
 import pytest
 
 from telcomart import jobs
+from telcomart.functions import headers_sql
 from telcomart.operators import quality_sql, reporting_sql, subscribers_sql, usage_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
@@ -34,6 +35,8 @@ CASES = {
     "subscriber_campaign_summary": (jobs.subscriber_campaign_summary, reporting_sql.SUBSCRIBER_CAMPAIGN_SUMMARY_SQL),
     "threshold_sweep": (jobs.threshold_sweep, reporting_sql.THRESHOLD_SWEEP_SQL),
     "weekly_qualification_flow": (jobs.weekly_qualification_flow, reporting_sql.WEEKLY_QUALIFICATION_FLOW_SQL),
+    "clean_headers": (jobs.clean_headers, headers_sql.CLEAN_HEADERS_SQL),
+    "resolve_usage_columns": (jobs.resolve_usage_columns, headers_sql.RESOLVE_USAGE_COLUMNS_SQL),
     "check_primary_key": (jobs.check_primary_key, quality_sql.CHECK_PRIMARY_KEY_SQL),
     "check_foreign_key": (jobs.check_foreign_key, quality_sql.CHECK_FOREIGN_KEY_SQL),
     "check_column_limits": (jobs.check_column_limits, quality_sql.CHECK_COLUMN_LIMITS_SQL),

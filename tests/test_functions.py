@@ -147,3 +147,11 @@ def test_missing_usage_column_fails(spark):
     df = spark.createDataFrame([("E1", "0701", "1", "01/03/2026 10:00")], "USAGE_EVENT_ID string, MSISDN string, USAGE_EVENT_TYPE_ID string, USAGE_EVENT_DATE_TIME string")
     with pytest.raises(ValueError, match="USAGE_EVENT_REVENUE"):
         export_rows(df, "main", "usage_records")
+
+
+def test_revenue_sign_and_exponent_forms(spark):
+    values = ["+5", "5e-3", "-0.0000004", "1E2", "+.5", "- 5", "5-", "0x10", "１２"]
+    assert _apply(spark, values, coerce_revenue) == [
+        Decimal("5"), Decimal("0.005"), Decimal("0"), Decimal("100"), Decimal("0.5"), 0, 0, 0, 0,
+    ]
+    assert _apply(spark, values, revenue_readable) == [True, True, True, True, True, False, False, False, False]

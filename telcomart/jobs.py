@@ -501,3 +501,9 @@ def weekly_qualification_flow(spark: SparkSession, source_dir: str) -> DataFrame
     """Per week: subscribers qualifying, newly qualifying, returning from
     the week before, and lapsing since the week before."""
     return reporting.weekly_qualification_flow(Workload(spark, source_dir).fact_rows())
+
+
+def weekly_campaign_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per activation-month cohort and week: masters, qualifiers and share."""
+    w = Workload(spark, source_dir)
+    return reporting.weekly_campaign_cohorts(w.fact_rows(), w.dimension)

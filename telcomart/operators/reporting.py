@@ -205,3 +205,32 @@ def weekly_qualification_flow(fact: DataFrame) -> DataFrame:
         F.count_if(now & before).alias("returning"),
         F.count_if(~now & before).alias("lapsed"),
     )
+
+
+def weekly_campaign_cohorts(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per SIM-activation month (the cohort, null when unknown) and
+    reporting week: the cohort's masters, how many qualified that week and
+    their share.
+
+    Both inputs have at most one row per number (per week for the fact), so
+    the join and the groupings carry no hot key; cohort sizes are a grouped
+    count of the dimension joined on the (short) list of months."""
+    cohort = F.date_trunc("month", F.col("sim_activation_date")).cast("date")
+    masters = dimension.select("cell_phone_number", cohort.alias("cohort_month"))
+    sizes = masters.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_masters"))
+    qualified = (
+        fact.select(F.col("cell_phone_number_fk").alias("cell_phone_number"), "reporting_date")
+        .join(masters, "cell_phone_number")
+        .groupBy("cohort_month", "reporting_date")
+        .agg(F.count(F.lit(1)).alias("qualified"))
+    )
+    joined = qualified.join(sizes, qualified["cohort_month"].eqNullSafe(sizes["cohort_month"])).drop(
+        sizes["cohort_month"]
+    )
+    return joined.select(
+        "cohort_month",
+        "reporting_date",
+        "cohort_masters",
+        "qualified",
+        (F.col("qualified") / F.col("cohort_masters")).cast("double").alias("share"),
+    )

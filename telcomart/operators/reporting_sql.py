@@ -83,3 +83,18 @@ SELECT week AS reporting_date,
 FROM moves WHERE week <= (SELECT max(reporting_date) FROM fact)
 GROUP BY week
 """
+
+WEEKLY_CAMPAIGN_COHORTS_SQL = f"""
+WITH {FACT_CTE},
+masters AS (SELECT cell_phone_number, CAST(date_trunc('month', sim_activation_date) AS DATE) AS cohort_month
+            FROM dimension),
+sizes AS (SELECT cohort_month, count(*) AS cohort_masters FROM masters GROUP BY cohort_month),
+qualified AS (
+    SELECT m.cohort_month, f.reporting_date, count(*) AS qualified
+    FROM fact f JOIN masters m ON f.cell_phone_number_fk = m.cell_phone_number
+    GROUP BY m.cohort_month, f.reporting_date
+)
+SELECT q.cohort_month, q.reporting_date, CAST(s.cohort_masters AS BIGINT) AS cohort_masters,
+       CAST(q.qualified AS BIGINT) AS qualified, CAST(q.qualified AS DOUBLE) / s.cohort_masters AS share
+FROM qualified q JOIN sizes s ON q.cohort_month IS NOT DISTINCT FROM s.cohort_month
+"""

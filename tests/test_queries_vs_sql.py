@@ -35,6 +35,7 @@ CASES = {
     "subscriber_campaign_summary": (jobs.subscriber_campaign_summary, reporting_sql.SUBSCRIBER_CAMPAIGN_SUMMARY_SQL),
     "threshold_sweep": (jobs.threshold_sweep, reporting_sql.THRESHOLD_SWEEP_SQL),
     "weekly_qualification_flow": (jobs.weekly_qualification_flow, reporting_sql.WEEKLY_QUALIFICATION_FLOW_SQL),
+    "weekly_campaign_cohorts": (jobs.weekly_campaign_cohorts, reporting_sql.WEEKLY_CAMPAIGN_COHORTS_SQL),
     "clean_headers": (jobs.clean_headers, headers_sql.CLEAN_HEADERS_SQL),
     "resolve_usage_columns": (jobs.resolve_usage_columns, headers_sql.RESOLVE_USAGE_COLUMNS_SQL),
     "check_primary_key": (jobs.check_primary_key, quality_sql.CHECK_PRIMARY_KEY_SQL),

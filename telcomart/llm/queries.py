@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcomart.llm import line_dedup, quality_rules
+from telcomart.llm import contamination, licences, line_dedup, quality_model, quality_rules
 from telcomart.session import checkpoint_dir
 
 
@@ -34,3 +34,24 @@ def shared_line_removal(spark: SparkSession, source_dir: str) -> DataFrame:
         line_dedup.dropped_lines().alias("n_dropped"),
         F.sha2(line_dedup.kept_text().cast("binary"), 256).alias("kept_sha256"),
     )
+
+
+def document_quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Learned quality score of every document."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    trees = quality_model.fit(docs, table(spark, source_dir, "labels"))
+    scored = docs.select("doc_id", quality_model.held_out().alias("held_out"), quality_model.score_column(trees).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def licence_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    found = table(spark, source_dir, "documents").select("doc_id", licences.licence_column().alias("found"))
+    return found.select("doc_id", "found.*")
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Overlap of every document with the benchmark items."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    found = contamination.overlaps(docs, table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", *(c.alias(n) for n, c in contamination.contamination_columns().items()))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcomart.llm import contamination, licences, line_dedup, quality_model, quality_rules
+from telcomart.llm import contamination, licences, line_dedup, near_duplicates, quality_model, quality_rules
 from telcomart.session import checkpoint_dir
 
 
@@ -55,3 +55,9 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
     found = contamination.overlaps(docs, table(spark, source_dir, "benchmark"))
     return found.select("doc_id", *(c.alias(n) for n, c in contamination.contamination_columns().items()))
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Group of every document, and whether it is the one to keep."""
+    groups = near_duplicates.duplicate_groups(table(spark, source_dir, "documents").select("doc_id", "text"))
+    return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("group_id"), F.lit(True)))

@@ -8,7 +8,7 @@ in the text with A-Z in lower case.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -41,16 +41,17 @@ def byte_groups(column: pa.Array, max_bytes: int = GROUP_BYTES) -> Iterator[list
         yield group
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: list[bytes], hash_word: Callable[[bytes], int] = hash) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of all texts in a row, and each text's word count.
 
-    The hashes are Python's own and hold within this process only.
+    Python's own hashes hold within one process only; pass another function
+    where hashes of different tasks meet.
     """
     lists = [words(t) for t in texts]
     counts = np.fromiter(map(len, lists), np.int64, len(lists))
     hashes = np.empty(int(counts.sum()), np.int64)
     at = 0
     for found in lists:
-        hashes[at : at + len(found)] = np.fromiter(map(hash, found), np.int64, len(found))
+        hashes[at : at + len(found)] = np.fromiter(map(hash_word, found), np.int64, len(found))
         at += len(found)
     return hashes, counts

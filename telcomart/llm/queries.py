@@ -7,10 +7,23 @@ pages(page_id, url, html) and benchmark(item_id, text).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcomart.llm import contamination, licences, line_dedup, near_duplicates, quality_model, quality_rules
+from telcomart.llm import (
+    contamination,
+    licences,
+    line_dedup,
+    near_duplicates,
+    pages,
+    quality_model,
+    quality_rules,
+    sentence_pieces,
+    token_counts,
+    web_archive,
+)
 from telcomart.session import checkpoint_dir
 
 
@@ -61,3 +74,37 @@ def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group of every document, and whether it is the one to keep."""
     groups = near_duplicates.duplicate_groups(table(spark, source_dir, "documents").select("doc_id", "text"))
     return groups.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("group_id"), F.lit(True)))
+
+
+def page_main_text(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return pages.main_text(table(spark, source_dir, "pages"))
+
+
+def archived_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every page written to an archive and read back from it.
+
+    The archive is a new folder beside the checkpoints."""
+    captured = table(spark, source_dir, "pages")
+    path = f"{checkpoint_dir(spark)}/archive-{uuid.uuid4()}"
+    web_archive.write_archive(captured, path)
+    return web_archive.capture_payloads(web_archive.assemble_captures(web_archive.read_records(spark, path)))
+
+
+def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens by source, language and tokenizer, from a rollup that gets all
+    documents as its first batch. It is a new folder beside the checkpoints."""
+    docs = table(spark, source_dir, "documents")
+    rollup = token_counts.TokenRollup(spark, f"{checkpoint_dir(spark)}/token-rollup-{uuid.uuid4()}")
+    rollup.commit(0, docs, token_counts.token_counter(spark)("text"), token_counts.RANKS_FILE)
+    return rollup.totals()
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pieces and next-best segmentations of every document."""
+    return encode_documents(table(spark, source_dir, "documents"))
+
+
+def encode_documents(docs: DataFrame) -> DataFrame:
+    encoded = sentence_pieces.PieceCodec(docs.sparkSession).encode()
+    return docs.select("doc_id", encoded.alias("e")).select("doc_id", F.size("e.pieces").alias("n_pieces"), "e.*")

@@ -126,6 +126,8 @@ def duplicate_groups(docs: DataFrame) -> DataFrame:
     # still meets others.
     turn = F.struct(F.xxhash64("band", "id").alias("turn"), "id")
     centres = members.groupBy("band").agg(F.count("*").alias("n"), F.min(turn)["id"].alias("centre")).where("n > 1")
+    # Stored, so that the join reads it like a table and can split a full band.
+    centres = centres.checkpoint()
     met = members.join(centres, "band").select("band", "id", "n", "centre").checkpoint()
     pairs = met.where("id <> centre").select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
     links = components(_similar(pairs, docs))

@@ -187,9 +187,11 @@ def capture_payloads(captures: DataFrame) -> DataFrame:
         F.col("response.type").alias("record_type"),
         F.col("response.refers_to").alias("holder"),
     ).checkpoint()
-    held = rows.where("record_type = 'response'").select(
-        F.col("capture_id").alias("holder"), F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("held_bytes")
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    whole = rows.where("holder IS NULL").select(
+        "page_id", F.col("own_bytes").alias("payload_bytes"), "payload_digest", "record_type", F.lit(None).cast("long").alias("refers_to")
     )
-    return rows.join(held, "holder", "left").select(
-        "page_id", F.coalesce("own_bytes", "held_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    held = rows.where("record_type = 'response'").select(
+        F.col("capture_id").alias("holder"), F.col("page_id").alias("refers_to"), F.col("own_bytes").alias("payload_bytes")
     )
+    return whole.unionByName(rows.where("holder IS NOT NULL").join(held, "holder", "left").select(*columns))

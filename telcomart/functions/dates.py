@@ -10,16 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Patterns end in \z: $ would also match before a final line break.
+
 # Day, month and four-digit year separated by single spaces: "1 2 2024",
 # "01 02 2024".
-_DAY_MONTH_YEAR = r"^([0-9]{1,2}) ([0-9]{1,2}) ([0-9]{4})$"
+_DAY_MONTH_YEAR = r"^([0-9]{1,2}) ([0-9]{1,2}) ([0-9]{4})\z"
 
 # Event times, day first: d/M/yyyy, d M yyyy, d-M-yyyy (same separator twice)
 # or yyyy-MM-dd, each optionally followed by one space and H:mm or H:mm:ss.
 _EVENT_TIME = (
     r"^(?:([0-9]{1,2})([/ -])([0-9]{1,2})\2([0-9]{4})"
     r"|([0-9]{4})-([0-9]{2})-([0-9]{2}))"
-    r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
+    r"(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?\z"
 )
 
 

@@ -6,6 +6,8 @@ plain Python on strings.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 
@@ -17,8 +19,9 @@ def clean_header(name: str) -> str:
     left-to-right pass, so four underscores become two; outer underscores are
     removed. ``' Cell Number '`` -> ``Cell_Number``, ``'a - b'`` -> ``a__b``.
     """
-    replaced = "".join(ch if ch.isalnum() or ch == "_" else "_" for ch in name)
-    return replaced.replace("__", "_").strip("_")
+    safe = re.sub(r"\W", "_", name)
+    paired = re.sub(r"_(_?)", "_", safe)
+    return re.fullmatch(r"_*(.*?)_*", paired)[1]
 
 
 def clean_header_names(names: list[str], table: str = "") -> list[str]:

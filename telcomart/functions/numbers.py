@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # In-flight type of revenue and type ids: six decimals, half away from zero.
 EVENT_DECIMAL = "decimal(18,6)"
@@ -37,13 +37,18 @@ def decimal_or_null(col: Column | str, decimal_type: str = EVENT_DECIMAL) -> Col
 
 def revenue_readable(col: Column | str) -> Column:
     """Whether revenue text can be read; unreadable revenue counts as 0."""
-    return decimal_or_null(col).isNotNull()
+    return is_decimal_text(col)
 
 
 def coerce_revenue(col: Column | str) -> Column:
     """Revenue as ``decimal(18,6)``; unreadable text becomes 0 so the event
-    still counts."""
-    return F.coalesce(decimal_or_null(col), F.lit(0).cast(EVENT_DECIMAL))
+    still counts. A readable amount beyond that type stops the job: it must
+    not vanish from the totals."""
+    beyond = F.raise_error(F.concat(F.lit("revenue does not fit decimal(18,6): "), _col(col)))
+    return F.coalesce(
+        decimal_or_null(col),
+        F.when(is_decimal_text(col), beyond.cast(EVENT_DECIMAL)).otherwise(F.lit(0).cast(EVENT_DECIMAL)),
+    )
 
 
 def parse_type_id(col: Column | str) -> Column:

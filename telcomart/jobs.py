@@ -400,7 +400,7 @@ def weekly_subscriber_report(spark: SparkSession, source_dir: str) -> DataFrame:
     path = wh.path(refresh.REPORT)
     if rows.isEmpty():
         refresh.RunReport().note("report is empty: export skipped, earlier export kept")
-        return refresh.read_report_export(spark, path) if wh.exists(refresh.REPORT) else refresh.empty_report(spark)
+        return refresh.empty_report(spark)
     refresh.export_report(rows, path)
     return refresh.read_report_export(spark, path)
 
@@ -414,8 +414,6 @@ def weekly_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     path = wh.path("report_by_week")
     if rows.isEmpty():
         refresh.RunReport().note("report is empty: export skipped, earlier export kept")
-        if wh.exists("report_by_week"):
-            return refresh.read_report_export(spark, path, partitioned=True)
         return refresh.empty_report(spark, partitioned=True)
     refresh.export_report(rows, path, partition_by_week=True)
     return refresh.read_report_export(spark, path, partitioned=True)

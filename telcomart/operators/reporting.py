@@ -187,7 +187,7 @@ def weekly_qualification_flow(fact: DataFrame) -> DataFrame:
 
     The fact is joined with itself shifted by one week on (number, week),
     a key unique on both sides, so no group concentrates in one task.
-    Lapses are counted only for weeks the fact covers."""
+    Only weeks that occur in the fact are reported."""
     current = fact.select(
         F.col("cell_phone_number_fk").alias("number"), F.col("reporting_date").alias("week"), F.lit(True).alias("now")
     )
@@ -196,8 +196,8 @@ def weekly_qualification_flow(fact: DataFrame) -> DataFrame:
         F.date_add("reporting_date", 7).alias("week"),
         F.lit(True).alias("before"),
     )
-    last_week = fact.select(F.max("reporting_date")).scalar()
-    moves = current.join(previous, ["number", "week"], "full_outer").where(F.col("week") <= last_week)
+    weeks = current.select("week").distinct()
+    moves = current.join(previous, ["number", "week"], "full_outer").join(weeks, "week", "left_semi")
     now, before = F.coalesce(F.col("now"), F.lit(False)), F.coalesce(F.col("before"), F.lit(False))
     return moves.groupBy(F.col("week").alias("reporting_date")).agg(
         F.count_if(now).alias("qualified"),
@@ -224,13 +224,15 @@ def weekly_campaign_cohorts(fact: DataFrame, dimension: DataFrame) -> DataFrame:
         .groupBy("cohort_month", "reporting_date")
         .agg(F.count(F.lit(1)).alias("qualified"))
     )
-    joined = qualified.join(sizes, qualified["cohort_month"].eqNullSafe(sizes["cohort_month"])).drop(
-        sizes["cohort_month"]
-    )
-    return joined.select(
-        "cohort_month",
-        "reporting_date",
+    # One row per cohort and week of the fact, also where nobody qualified.
+    weeks = [F.lit(r[0]) for r in fact.select("reporting_date").distinct().collect()]
+    cells = sizes.select("*", F.explode(F.array(*weeks).cast("array<date>")).alias("week"))
+    same = cells["cohort_month"].eqNullSafe(qualified["cohort_month"]) & (cells["week"] == qualified["reporting_date"])
+    found = F.coalesce(qualified["qualified"], F.lit(0))
+    return cells.join(qualified, same, "left").select(
+        cells["cohort_month"],
+        cells["week"].alias("reporting_date"),
         "cohort_masters",
-        "qualified",
-        (F.col("qualified") / F.col("cohort_masters")).cast("double").alias("share"),
+        found.alias("qualified"),
+        (found / F.col("cohort_masters")).cast("double").alias("share"),
     )

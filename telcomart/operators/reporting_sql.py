@@ -80,7 +80,7 @@ SELECT week AS reporting_date,
        CAST(count_if(now AND NOT before) AS BIGINT) AS new_qualifiers,
        CAST(count_if(now AND before) AS BIGINT) AS returning,
        CAST(count_if(NOT now AND before) AS BIGINT) AS lapsed
-FROM moves WHERE week <= (SELECT max(reporting_date) FROM fact)
+FROM moves WHERE week IN (SELECT reporting_date FROM fact)
 GROUP BY week
 """
 
@@ -94,7 +94,10 @@ qualified AS (
     FROM fact f JOIN masters m ON f.cell_phone_number_fk = m.cell_phone_number
     GROUP BY m.cohort_month, f.reporting_date
 )
-SELECT q.cohort_month, q.reporting_date, CAST(s.cohort_masters AS BIGINT) AS cohort_masters,
-       CAST(q.qualified AS BIGINT) AS qualified, CAST(q.qualified AS DOUBLE) / s.cohort_masters AS share
-FROM qualified q JOIN sizes s ON q.cohort_month IS NOT DISTINCT FROM s.cohort_month
+SELECT s.cohort_month, w.reporting_date, CAST(s.cohort_masters AS BIGINT) AS cohort_masters,
+       CAST(coalesce(q.qualified, 0) AS BIGINT) AS qualified,
+       CAST(coalesce(q.qualified, 0) AS DOUBLE) / s.cohort_masters AS share
+FROM sizes s CROSS JOIN (SELECT DISTINCT reporting_date FROM fact) w
+LEFT JOIN qualified q
+  ON q.cohort_month IS NOT DISTINCT FROM s.cohort_month AND q.reporting_date = w.reporting_date
 """

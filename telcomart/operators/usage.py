@@ -28,7 +28,6 @@ from telcomart.functions.headers import clean_header_names, resolve_column
 from telcomart.functions.labels import is_call, is_sms
 from telcomart.functions.numbers import EVENT_DECIMAL, coerce_revenue, parse_type_id, revenue_readable
 from telcomart.functions.phone import normalize_msisdn
-from telcomart.operators.broadcast import bounded_broadcast
 from telcomart.operators.sequence import number_rows
 
 UNION_COLUMNS = (
@@ -160,7 +159,7 @@ def clean_usage_events(
         "event_time",
         *([revenue_readable("revenue_raw").alias("revenue_readable")] if with_readable else []),
     )
-    types = bounded_broadcast(event_types(lookup))
+    types = event_types(lookup)
     labelled = parsed.join(
         types, parsed["usage_event_type_id"] == types["lookup_type_id"], "left"
     ).drop("lookup_type_id")

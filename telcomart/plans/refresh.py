@@ -152,9 +152,13 @@ def checked_dimension(dimension: DataFrame, report: RunReport, materialize: bool
 
 
 def wide_fact(tables: RawTables, dimension: DataFrame, threshold=DEFAULT_THRESHOLD, exports=None) -> DataFrame:
-    """Fact rows numbered 1..N, revenue rounded but not yet narrowed."""
+    """Fact rows numbered 1..N, revenue rounded but not yet narrowed.
+
+    Stops on a repeated or null event type id: it would repeat or lose usage."""
+    lookup = tables.lookup()
+    require_empty("event type key", quality.duplicate_or_null_keys(lookup, "type_id", tables.lookup_table))
     frames = tables.export_frames() if exports is None else exports
-    events = usage.clean_usage_events(usage.usage_event_union(frames), tables.lookup())
+    events = usage.clean_usage_events(usage.usage_event_union(frames), lookup)
     qualifying = usage.qualifying_weeks(usage.weekly_usage_totals(events), threshold)
     rows = usage.qualifying_with_masters(qualifying, dimension).drop("first_name", "last_name")
     return usage.number_fact(rows)
@@ -201,12 +205,12 @@ def materialize(df: DataFrame) -> DataFrame:
 
 REPORT_FILE_SCHEMA = T.StructType([T.StructField(h, T.StringType()) for h in reporting.REPORT_HEADERS])
 
-# CSV settings shared by export and read-back: nulls are written as NULL and
-# empty text as "" so both survive a round trip; values keep their blanks;
+# CSV settings shared by export and read-back: nulls are written as
+# nothing and empty text as "", so both survive a round trip; values keep their blanks;
 # quoted line breaks are read back whole.
 CSV_OPTIONS = {
     "header": "true",
-    "nullValue": "NULL",
+    "nullValue": "",
     "emptyValue": '""',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -239,7 +243,8 @@ def export_report(rows: DataFrame, path: str, partition_by_week: bool = False) -
             F.col("Reporting Date").desc(), F.col("Total_Revenue").desc(), F.col("Cell_Phone_Number").asc()
         )
         writer = out.write.mode("overwrite")
-    writer.options(**CSV_OPTIONS).csv(path)
+    # Weeks that no longer have rows must go, whatever the session prefers.
+    writer.option("partitionOverwriteMode", "static").options(**CSV_OPTIONS).csv(path)
 
 
 def read_report_export(spark: SparkSession, path: str, partitioned: bool = False) -> DataFrame:
@@ -248,7 +253,8 @@ def read_report_export(spark: SparkSession, path: str, partitioned: bool = False
     schema = REPORT_FILE_SCHEMA
     if partitioned:
         schema = T.StructType(schema.fields + [T.StructField("week", T.DateType())])
-    options = dict(CSV_OPTIONS, emptyValue="", multiLine="true")
+    # What is empty without quotes reads as this mark, which no text holds.
+    options = dict(CSV_OPTIONS, nullValue="\x00", emptyValue="", multiLine="true")
     raw = spark.read.schema(schema).options(**options).csv(path)
     typed = [
         F.col(f"`{h}`").cast(t).alias(c)

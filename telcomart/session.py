@@ -3,12 +3,10 @@ the shared folders a job writes to."""
 
 from __future__ import annotations
 
-import functools
 import hashlib
 import logging
 import os
 import tempfile
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -94,30 +92,19 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-@functools.lru_cache(maxsize=1)
-def build_id() -> str:
-    """Digest of this package's source files.
-
-    Streaming state and stored progress are only meaningful to the code
-    that wrote them; keying run folders by the build makes a changed
-    library start from scratch (reprocessing every file exactly once)
-    instead of resuming state it may not be able to read."""
-    h = hashlib.sha1()
-    root = Path(__file__).resolve().parent
-    for path in sorted(root.rglob("*.py")):
-        h.update(str(path.relative_to(root)).encode())
-        h.update(path.read_bytes())
-    return h.hexdigest()[:8]
+#: Raised by hand when stored state or streaming progress changes shape, so
+#: that new code starts afresh instead of reading state it does not know.
+STATE_VERSION = 2
 
 
 def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:
     """Stable folder for one job over given inputs.
 
-    The same job over the same inputs, with the same build of the library,
+    The same job over the same inputs, with the same state version,
     always gets the same folder, so a rerun replaces its earlier output and a
     restarted stream finds its saved progress; different inputs never share
     progress.
     """
     key = "\0".join(os.path.abspath(i) if "://" not in i else i for i in inputs)
     digest = hashlib.sha1(key.encode()).hexdigest()[:12]
-    return f"{warehouse_root(spark)}/{job}/{digest}-{build_id()}"
+    return f"{warehouse_root(spark)}/{job}/{digest}-v{STATE_VERSION}"

@@ -52,19 +52,3 @@ def test_results_do_not_depend_on_partitioning(spark, job):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
-
-
-def test_broadcast_only_within_its_bound(spark):
-    from telcomart.operators.broadcast import bounded_broadcast
-
-    small = spark.range(5)
-    big = spark.range(100)
-    probe = spark.range(1000).withColumnRenamed("id", "id")
-    with_hint = probe.join(bounded_broadcast(small, max_rows=10), "id")
-    without = probe.join(bounded_broadcast(big, max_rows=10), "id")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in with_hint._jdf.queryExecution().executedPlan().toString()
-        assert "BroadcastHashJoin" not in without._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

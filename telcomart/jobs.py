@@ -24,10 +24,11 @@ from telcomart.functions.dates import parse_day_month_year, week_end, week_start
 from telcomart.functions.headers import clean_header_names
 from telcomart.functions.numbers import coerce_revenue, revenue_readable
 from telcomart.functions.phone import normalize_msisdn
-from telcomart.operators import quality, reporting, subscribers as subs, usage
+from telcomart.operators import deliveries, quality, reporting, subscribers as subs, tracing, usage
 from telcomart.plans import merge, refresh
 from telcomart.plans.warehouse import Warehouse
 from telcomart.session import checkpoint_dir, run_folder
+from telcomart.sources.tables import RawTables
 from telcomart.streaming import usage_stream
 from telcomart.workload import Workload
 
@@ -141,6 +142,11 @@ def region_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return subs.region_spelling_variants(Workload(spark, source_dir).dimension)
 
 
+def numberless_subscriber_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed rows without a number and the subscriber they belong to."""
+    return subs.numberless_subscriber_matches(Workload(spark, source_dir).standard)
+
+
 # -- usage ---------------------------------------------------------------------
 
 def usage_event_union(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -220,7 +226,7 @@ def masters_without_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     # hot numbers before the join, and the filter on the aggregate is not
     # pushed into the scan.
     active = (
-        w.events.groupBy("cell_phone_number")
+        w.unlabelled_events.groupBy("cell_phone_number")
         .agg(F.count("event_time").alias("_dated"))
         .where(F.col("_dated") > 0)
         .select("cell_phone_number")
@@ -230,6 +236,42 @@ def masters_without_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def usage_delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What every arrival of a usage delivery changed."""
+    return deliveries.delivery_reconciliation(RawTables(spark, source_dir).table("usage_deliveries"))
+
+
+# -- explaining the fact -------------------------------------------------------
+
+def fact_event_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The usage events and the subscriber feed row behind every fact row."""
+    w = Workload(spark, source_dir)
+    fact = tracing.fact_with_masters(w.qualifying(), w.masters, subs.staged_feed_rows(w.feed_frames))
+    return tracing.fact_event_lineage(fact, usage.unlabelled_usage_events(w.usage_union, carry=["revenue_raw"]))
+
+
+def qualified_by_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriber-weeks that qualify only because events were sent again."""
+    w = Workload(spark, source_dir)
+    fact = w.fact_rows().withColumn("total_revenue", F.col("total_revenue").cast(usage.REVENUE_TYPE))
+    exports = [spec.name for spec in w.tables.exports]
+    return tracing.qualified_by_repeats(fact, w.unlabelled_events, exports, w.threshold)
+
+
+def report_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the late export changes in the weekly fact published from the
+    main export alone; both facts are checked and stored."""
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "report_corrections", source_dir)
+    dim = refresh.checked_dimension(w.dimension, refresh.RunReport())
+    main = [(spec, df) for spec, df in w.tables.export_frames() if spec.name == "main"]
+    published = refresh.checked_fact(refresh.wide_fact(w.tables, dim, w.threshold, main), dim)
+    wh.overwrite("published_fact", published)
+    current = refresh.checked_fact(refresh.wide_fact(w.tables, dim, w.threshold), dim)
+    wh.overwrite(refresh.FACT, current)
+    return tracing.report_corrections(wh.read("published_fact"), wh.read(refresh.FACT), dim)
+
+
 # -- headers -------------------------------------------------------------------
 
 def clean_headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -323,17 +365,17 @@ def usage_quality_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def usage_key_skew(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten numbers with most usage events and their share."""
-    return quality.usage_key_skew(Workload(spark, source_dir).events)
+    return quality.usage_key_skew(Workload(spark, source_dir).unlabelled_events)
 
 
 def usage_week_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Events, revenue and numbers per export and week."""
-    return quality.usage_week_coverage(Workload(spark, source_dir).events)
+    return quality.usage_week_coverage(Workload(spark, source_dir).unlabelled_events)
 
 
 def repeated_usage_events(spark: SparkSession, source_dir: str) -> DataFrame:
     """Event ids delivered more than once and whether the copies agree."""
-    return quality.repeated_usage_events(Workload(spark, source_dir).events)
+    return quality.repeated_usage_events(Workload(spark, source_dir).unlabelled_events)
 
 
 def weekly_usage_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -343,7 +385,7 @@ def weekly_usage_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_weekly_active_subscribers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Estimated distinct active numbers per week."""
-    return quality.approx_weekly_active_subscribers(Workload(spark, source_dir).events)
+    return quality.approx_weekly_active_subscribers(Workload(spark, source_dir).unlabelled_events)
 
 
 def approx_weekly_revenue_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from telcomart.config import FeedSpec
 from telcomart.functions.dates import parse_day_month_year
-from telcomart.functions.phone import normalize_msisdn
+from telcomart.functions.phone import is_standard_msisdn, normalize_msisdn
 from telcomart.operators.sequence import number_by_unique_key, rank_within_groups
 
 RAW_ATTRIBUTES = (
@@ -278,3 +278,81 @@ def region_spelling_variants(dimension: DataFrame) -> DataFrame:
         "masters",
         F.count(F.lit(1)).over(Window.partitionBy("folded")).cast("int").alias("variants_of_folded"),
     )
+
+
+_PERSON = ["_first", "_last"]
+
+
+def numberless_subscriber_matches(standard: DataFrame) -> DataFrame:
+    """Feed rows without a number, with the subscriber they belong to.
+
+    A row matches every standard number that some row holds under the same
+    first and last name (outer white space and case ignored) and with the
+    same birth date or the same activation date. ``matching_numbers`` counts
+    those numbers; ``matched_number`` is the number when there is one only.
+    Blank names and missing dates match nothing.
+
+    Rows are never paired with each other. Numbers are counted per name and
+    birth date, per name and activation date, and per name and both dates;
+    the first two counts less the third is the size of the union, however
+    many rows share a name."""
+    rows = standard.select(
+        "source_system_name",
+        "line_no",
+        "cell_phone_number",
+        F.nullif(fold_text("first_name"), F.lit("")).alias("_first"),
+        F.nullif(fold_text("last_name"), F.lit("")).alias("_last"),
+        F.col("date_of_birth").alias("_born"),
+        F.col("sim_activation_date").alias("_active"),
+    )
+    named = F.col("_first").isNotNull() & F.col("_last").isNotNull()
+    dated = F.col("_born").isNotNull() | F.col("_active").isNotNull()
+    usable = named & dated
+    numberless = rows.where(F.col("cell_phone_number") == "")
+
+    # One row per name and number; its lists hold distinct calendar dates.
+    held = (
+        rows.where(usable & is_standard_msisdn(F.col("cell_phone_number")))
+        .groupBy(*_PERSON, "cell_phone_number")
+        .agg(F.collect_set("_born").alias("births"), F.collect_set("_active").alias("activations"))
+    )
+    births = held.select(*_PERSON, "cell_phone_number", "activations", F.explode("births").alias("_born"))
+    activations = held.select(*_PERSON, "cell_phone_number", F.explode("activations").alias("_active"))
+    both = births.select(*_PERSON, "_born", F.explode("activations").alias("_active"))
+
+    number = F.min("cell_phone_number")
+    by_birth = births.groupBy(*_PERSON, "_born").agg(F.count(F.lit(1)).alias("n_born"), number.alias("by_birth"))
+    by_activation = activations.groupBy(*_PERSON, "_active").agg(
+        F.count(F.lit(1)).alias("n_active"), number.alias("by_activation")
+    )
+    by_both = both.groupBy(*_PERSON, "_born", "_active").agg(F.count(F.lit(1)).alias("n_both"))
+
+    people = numberless.where(usable).select(*_PERSON, "_born", "_active").distinct()
+    found = (
+        people.join(by_birth, [*_PERSON, "_born"], "left")
+        .join(by_activation, [*_PERSON, "_active"], "left")
+        .join(by_both, [*_PERSON, "_born", "_active"], "left")
+        .select(
+            *[F.col(c).alias(f"match{c}") for c in people.columns],
+            (
+                F.coalesce("n_born", F.lit(0)) + F.coalesce("n_active", F.lit(0)) - F.coalesce("n_both", F.lit(0))
+            ).cast("int").alias("matching_numbers"),
+            F.coalesce("by_birth", "by_activation").alias("_number"),
+        )
+    )
+    same_person = [F.col(c).eqNullSafe(F.col(f"match{c}")) for c in people.columns]
+    matched = numberless.where(usable).join(found, same_person).select(
+        "source_system_name",
+        "line_no",
+        "matching_numbers",
+        F.when(F.col("matching_numbers") == 1, F.col("_number")).alias("matched_number"),
+    )
+    # Rows that cannot match take no part in the joins, where they would
+    # all meet in one task.
+    hopeless = numberless.where(~usable).select(
+        "source_system_name",
+        "line_no",
+        F.lit(0).alias("matching_numbers"),
+        F.lit(None).cast("string").alias("matched_number"),
+    )
+    return matched.unionByName(hopeless)

@@ -139,3 +139,25 @@ WITH raw_values AS (
 )
 SELECT raw_value, {day_month_year_sql('raw_value')} AS parsed_date FROM raw_values
 """
+
+NUMBERLESS_SUBSCRIBER_MATCHES_SQL = f"""
+WITH {STANDARD_SUBSCRIBERS_CTE},
+folded AS (
+    SELECT *, nullif(lower(regexp_replace(first_name, '^\\s+|\\s+$', '', 'g')), '') AS first,
+           nullif(lower(regexp_replace(last_name, '^\\s+|\\s+$', '', 'g')), '') AS last
+    FROM standard
+),
+matches AS (
+    SELECT r.source_system_name, r.line_no,
+           CAST(count(DISTINCT c.cell_phone_number) AS INTEGER) AS matching_numbers,
+           min(c.cell_phone_number) AS number
+    FROM folded r LEFT JOIN folded c
+      ON regexp_full_match(c.cell_phone_number, '0[0-9]{{9}}') AND r.first = c.first AND r.last = c.last
+     AND (r.date_of_birth = c.date_of_birth OR r.sim_activation_date = c.sim_activation_date)
+    WHERE r.cell_phone_number = ''
+    GROUP BY r.source_system_name, r.line_no
+)
+SELECT source_system_name, line_no, matching_numbers,
+       CASE WHEN matching_numbers = 1 THEN number END AS matched_number
+FROM matches
+"""

@@ -141,6 +141,22 @@ def classify_event_types(lookup: DataFrame) -> DataFrame:
     )
 
 
+def unlabelled_usage_events(union: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every event with its standard number, revenue, time and week, plus the
+    ``carry`` columns of the union: for work that needs no type label, so the
+    type lookup is not read."""
+    return with_event_time(union, "date_time_raw").select(
+        "export",
+        "usage_event_id",
+        normalize_msisdn("msisdn_raw").alias("cell_phone_number"),
+        parse_type_id("type_id_raw").alias("usage_event_type_id"),
+        coerce_revenue("revenue_raw").alias("usage_event_revenue"),
+        "event_time",
+        week_end("event_time").alias("week_end_date"),
+        *carry,
+    )
+
+
 def clean_usage_events(
     union: DataFrame, lookup: DataFrame, with_readable: bool = False
 ) -> DataFrame:

@@ -60,6 +60,11 @@ class Workload:
     def events(self) -> DataFrame:
         return usage.clean_usage_events(self.usage_union, self.lookup)
 
+    @cached_property
+    def unlabelled_events(self) -> DataFrame:
+        """Events without type labels, for work that does not need them."""
+        return usage.unlabelled_usage_events(self.usage_union)
+
     @cached_property
     def weekly(self) -> DataFrame:
         return usage.weekly_usage_totals(self.events)

@@ -13,6 +13,7 @@ RAW_TABLES = (
     "network_c_subscribers",
     "usage_records",
     "usage_records_late",
+    "usage_deliveries",
     "usage_event_types",
 )
 

@@ -4,7 +4,7 @@ import pytest
 
 from telcomart import jobs
 from telcomart.functions import headers_sql
-from telcomart.operators import quality_sql, reporting_sql, subscribers_sql, usage_sql
+from telcomart.operators import deliveries_sql, quality_sql, reporting_sql, subscribers_sql, tracing_sql, usage_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -44,6 +44,11 @@ CASES = {
     "feed_quality_counts": (jobs.feed_quality_counts, quality_sql.FEED_QUALITY_COUNTS_SQL),
     "stage_row_counts": (jobs.stage_row_counts, quality_sql.STAGE_ROW_COUNTS_SQL),
     "usage_quality_counts": (jobs.usage_quality_counts, quality_sql.USAGE_QUALITY_COUNTS_SQL),
+    "numberless_subscriber_matches": (jobs.numberless_subscriber_matches, subscribers_sql.NUMBERLESS_SUBSCRIBER_MATCHES_SQL),
+    "usage_delivery_reconciliation": (jobs.usage_delivery_reconciliation, deliveries_sql.DELIVERY_RECONCILIATION_SQL),
+    "fact_event_lineage": (jobs.fact_event_lineage, tracing_sql.FACT_EVENT_LINEAGE_SQL),
+    "qualified_by_repeats": (jobs.qualified_by_repeats, tracing_sql.QUALIFIED_BY_REPEATS_SQL),
+    "report_corrections": (jobs.report_corrections, tracing_sql.REPORT_CORRECTIONS_SQL),
     "usage_key_skew": (jobs.usage_key_skew, quality_sql.USAGE_KEY_SKEW_SQL),
     "usage_week_coverage": (jobs.usage_week_coverage, quality_sql.USAGE_WEEK_COVERAGE_SQL),
     "repeated_usage_events": (jobs.repeated_usage_events, quality_sql.REPEATED_USAGE_EVENTS_SQL),

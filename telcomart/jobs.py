@@ -8,6 +8,7 @@ they stored. Analyses return lazy DataFrames over the same shared plans.
 
 from __future__ import annotations
 
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,12 +25,12 @@ from telcomart.functions.dates import parse_day_month_year, week_end, week_start
 from telcomart.functions.headers import clean_header_names
 from telcomart.functions.numbers import coerce_revenue, revenue_readable
 from telcomart.functions.phone import normalize_msisdn
-from telcomart.operators import deliveries, quality, reporting, subscribers as subs, tracing, usage
+from telcomart.operators import deliveries, forecast, quality, reporting, subscribers as subs, tracing, usage
 from telcomart.plans import merge, refresh
 from telcomart.plans.warehouse import Warehouse
 from telcomart.session import checkpoint_dir, run_folder
 from telcomart.sources.tables import RawTables
-from telcomart.streaming import usage_stream
+from telcomart.streaming import delivery_stream, usage_stream
 from telcomart.workload import Workload
 
 
@@ -272,6 +273,15 @@ def report_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
     return tracing.report_corrections(wh.read("published_fact"), wh.read(refresh.FACT), dim)
 
 
+def next_week_qualifier_scores(
+    spark: SparkSession, source_dir: str, target_week: date = date(2026, 4, 26)
+) -> DataFrame:
+    """Each subscriber's chance of qualifying in the week that ends on
+    ``target_week``, a Sunday."""
+    w = Workload(spark, source_dir)
+    return forecast.next_week_scores(w.dimension, w.weekly, w.fact_rows(), target_week, w.threshold)
+
+
 # -- headers -------------------------------------------------------------------
 
 def clean_headers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -527,6 +537,17 @@ def qualifying_fact_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def usage_delivery_intake(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact of both exports, kept current as usage deliveries arrive."""
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "usage_delivery_intake", source_dir)
+    dim = wh.overwrite(delivery_stream.DIMENSION, refresh.checked_dimension(w.dimension, refresh.RunReport()))
+    wh.overwrite(delivery_stream.EXPORT_TOTALS, w.weekly)
+    wh.overwrite(delivery_stream.EXPORT_FACT, refresh.checked_fact(refresh.wide_fact(w.tables, dim, w.threshold), dim))
+    landed = delivery_stream.land_deliveries(spark, source_dir, "usage_deliveries.parquet", w.lookup, wh)
+    return delivery_stream.apply_deliveries(landed, wh, w.threshold)
+
+
 def revenue_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     """The marketing pivot: one row per region, one column of qualifying
     revenue per reporting week (empty where a region had none)."""

@@ -104,13 +104,15 @@ def event_id_column(columns: Sequence[str], table: str = "") -> str:
     raise ValueError(f"no {USAGE_EVENT_ID_COLUMN} column in {table or 'usage export'}")
 
 
-def export_rows(df: DataFrame, export: str, table: str = "") -> DataFrame:
-    """One export in the canonical text layout; values copied exactly."""
+def export_rows(df: DataFrame, export: str, table: str = "", carry: Sequence[str] = ()) -> DataFrame:
+    """One export in the canonical text layout; values copied exactly. The
+    ``carry`` columns are kept beside it."""
     chosen = resolve_usage_columns(df.columns, table)
     return df.select(
         F.lit(export).alias("export"),
         F.col(f"`{event_id_column(df.columns, table)}`").cast("string").alias("usage_event_id"),
         *(F.col(f"`{src}`").cast("string").alias(_RAW_NAME[c]) for c, src in chosen.items()),
+        *carry,
     )
 
 
@@ -158,13 +160,13 @@ def unlabelled_usage_events(union: DataFrame, carry: Sequence[str] = ()) -> Data
 
 
 def clean_usage_events(
-    union: DataFrame, lookup: DataFrame, with_readable: bool = False
+    union: DataFrame, lookup: DataFrame, with_readable: bool = False, carry: Sequence[str] = ()
 ) -> DataFrame:
     """Every event cleaned: standard number, numeric type and revenue, parsed
     time, week bounds, type label and call/SMS flags.
 
-    The lookup is a small reference table; it is broadcast after its size is
-    checked, so events are never shuffled for the label join.
+    The lookup is a small reference table, which Spark broadcasts, so events
+    are not shuffled for the label join. The ``carry`` columns are kept.
     """
     parsed = with_event_time(union, "date_time_raw").select(
         "export",
@@ -174,6 +176,7 @@ def clean_usage_events(
         coerce_revenue("revenue_raw").alias("usage_event_revenue"),
         "event_time",
         *([revenue_readable("revenue_raw").alias("revenue_readable")] if with_readable else []),
+        *carry,
     )
     types = event_types(lookup)
     labelled = parsed.join(
@@ -186,6 +189,7 @@ def clean_usage_events(
         is_call("usage_type").alias("is_call"),
         is_sms("usage_type").alias("is_sms"),
         *(["revenue_readable"] if with_readable else []),
+        *carry,
     )
 
 

@@ -92,3 +92,17 @@ EXPORT_SCHEMAS = {
     "usage_records": USAGE_RECORDS_SCHEMA,
     "usage_records_late": USAGE_RECORDS_LATE_SCHEMA,
 }
+
+# Numbered deliveries of later usage.
+USAGE_DELIVERIES_SCHEMA = T.StructType(
+    [
+        T.StructField("record_no", T.LongType()),
+        T.StructField("delivery_id", T.StringType()),
+        T.StructField("arrival_no", T.LongType()),
+        T.StructField("usage_event_id", T.StringType()),
+        T.StructField("subscriber_msisdn", T.StringType()),
+        T.StructField("usage_event_type_id", T.StringType()),
+        T.StructField("usage_event_date_time", T.StringType()),
+        T.StructField("usage_event_revenue", T.StringType()),
+    ]
+)

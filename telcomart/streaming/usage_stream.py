@@ -77,7 +77,8 @@ def clean_event_stream(spark: SparkSession, streams: Sequence[ExportStream], loo
     return usage.clean_usage_events(union, lookup)
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_to_end(writer, checkpoint: str) -> None:
+    """Process everything that has arrived, from where ``checkpoint`` stopped."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -91,7 +92,7 @@ def land_events(spark: SparkSession, streams, lookup: DataFrame, wh: Warehouse,
     table."""
     events = clean_event_stream(spark, streams, lookup)
     writer = events.writeStream.format("parquet").outputMode("append").option("path", wh.path(table))
-    _run(writer, wh.path(f"_checkpoints/{table}"))
+    run_to_end(writer, wh.path(f"_checkpoints/{table}"))
     return wh.read(table).select(*usage.CLEAN_COLUMNS)
 
 
@@ -148,7 +149,7 @@ def maintain_weekly_totals(spark: SparkSession, streams, lookup: DataFrame, wh:
     def apply(batch: DataFrame, batch_id: int) -> None:
         replace_rows(wh, table, _as_weekly(batch), _KEY, "week_end_date")
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(apply), wh.path(f"_checkpoints/{table}"))
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(apply), wh.path(f"_checkpoints/{table}"))
     return wh.read(table).select(*usage.WEEKLY_COLUMNS)
 
 
@@ -196,5 +197,5 @@ def maintain_qualifying_fact(
         )
         replace_rows(wh, table, rows, ["cell_phone_number_fk", "reporting_date"], "reporting_date")
 
-    _run(totals.writeStream.outputMode("update").foreachBatch(apply), wh.path(f"_checkpoints/{table}"))
+    run_to_end(totals.writeStream.outputMode("update").foreachBatch(apply), wh.path(f"_checkpoints/{table}"))
     return wh.read(table).where(F.col("qualifies")).select(*FACT_STREAM_COLUMNS)

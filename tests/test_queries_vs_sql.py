@@ -46,6 +46,7 @@ CASES = {
     "usage_quality_counts": (jobs.usage_quality_counts, quality_sql.USAGE_QUALITY_COUNTS_SQL),
     "numberless_subscriber_matches": (jobs.numberless_subscriber_matches, subscribers_sql.NUMBERLESS_SUBSCRIBER_MATCHES_SQL),
     "usage_delivery_reconciliation": (jobs.usage_delivery_reconciliation, deliveries_sql.DELIVERY_RECONCILIATION_SQL),
+    "usage_delivery_intake": (jobs.usage_delivery_intake, deliveries_sql.FACT_WITH_DELIVERIES_SQL),
     "fact_event_lineage": (jobs.fact_event_lineage, tracing_sql.FACT_EVENT_LINEAGE_SQL),
     "qualified_by_repeats": (jobs.qualified_by_repeats, tracing_sql.QUALIFIED_BY_REPEATS_SQL),
     "report_corrections": (jobs.report_corrections, tracing_sql.REPORT_CORRECTIONS_SQL),

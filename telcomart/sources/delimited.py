@@ -1,33 +1,33 @@
-"""Delimited text sources: subscriber feeds and usage exports delivered as
-CSV-like files.
-
-Subscriber feeds are ``;``-separated with a header and double-quoted fields
-(quotes doubled inside). Values stay text exactly as written; empty fields
-read as ``''``. Each row's position in the feed (files in name order, then
-line order within a file) becomes ``line_no``: the scan records the file path
-and a per-task increasing id, and files are read whole (``multiLine``, so a
-quoted line break stays inside its field), so (path, id) follows file order.
-
-Usage exports may differ per file in delimiter and header layout. Each
-file's header line is probed (one short read per file), files are grouped by
-(delimiter, header) and each group is read with one ``spark.read.csv``, so
-columns bind by that group's own header rather than by position across
-mismatched files.
+"""Delimited text sources: subscriber feeds, usage exports and the event-type
+lookup delivered as CSV-like files.
+
+Values stay text exactly as written; empty fields read as ``''``. Files of one
+feed or export may differ in column order, and usage files in delimiter. Each
+file's header line is read first; files are grouped by it and each group is one
+scan, so columns bind by name. A feed row's position (files in name order, then
+line order) becomes ``line_no``.
+
+A quoted field may hold line breaks, so by default a file is read by one task.
+Pass ``quoted_line_breaks=False`` for sources without them: large files are
+then split.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcomart.config import FeedSpec
+from telcomart.config import DEFAULT_EXPORTS, DEFAULT_FEEDS, LOOKUP_TABLE, FeedSpec
 from telcomart.functions.headers import clean_headers
 from telcomart.operators import usage
 from telcomart.operators.sequence import number_rows
 from telcomart.operators.subscribers import raw_feed_rows
+from telcomart.sources.tables import RawTables
 
 QUOTING = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
 
@@ -69,11 +69,21 @@ def detect_delimiter(header: str, preferred: str = ";", fallback: str = ",") ->
     return preferred if len(header.split(preferred)) > 1 else fallback
 
 
-def _read_text_csv(spark: SparkSession, paths: Sequence[str], sep: str) -> DataFrame:
+def _by_header(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]]:
+    """Files grouped by header line; many small reads wait at the same time."""
+    with ThreadPoolExecutor(32) as pool:
+        headers = list(pool.map(lambda f: _header_line(spark, f), files))
+    groups = defaultdict(list)
+    for file, header in zip(files, headers):
+        groups[header].append(file)
+    return groups
+
+
+def _read_text_csv(spark: SparkSession, paths: Sequence[str], sep: str, quoted_line_breaks: bool) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("sep", sep)
-        .option("multiLine", True)
+        .option("multiLine", quoted_line_breaks)
         .option("mode", "PERMISSIVE")
         .options(**QUOTING)
         .csv(list(paths))
@@ -82,21 +92,29 @@ def _read_text_csv(spark: SparkSession, paths: Sequence[str], sep: str) -> DataF
 
 # -- subscriber feeds ----------------------------------------------------------
 
-def read_feed_files(spark: SparkSession, pattern: str, sep: str = ";") -> DataFrame:
+def read_feed_files(
+    spark: SparkSession, pattern: str, sep: str = ";", quoted_line_breaks: bool = True
+) -> DataFrame:
     """One feed's files as text rows plus ``line_no`` (1-based position over
-    the files in name order); empty fields read as ``''``."""
+    the files in name order); empty fields read as ``''``. Columns are in the
+    order of the first file; a file that lacks one is an error."""
     files = _fs_files(spark, pattern)
     if not files:
         raise FileNotFoundError(f"no feed files match {pattern}")
-    raw = _read_text_csv(spark, files, sep)
-    cols = raw.columns
-    tagged = raw.select(
-        *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in cols],
-        F.col("_metadata.file_path").alias("_file"),
-        F.monotonically_increasing_id().alias("_row"),
-    )
-    numbered = number_rows(tagged, ["_file", "_row"], "line_no")
-    return numbered.select("line_no", *cols)
+    parts = []
+    for group in _by_header(spark, files).values():
+        raw = _read_text_csv(spark, group, sep, quoted_line_breaks)
+        parts.append(
+            raw.select(
+                *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns],
+                F.col("_metadata.file_path").alias("_file"),
+                F.col("_metadata.file_block_start").alias("_start"),
+                F.monotonically_increasing_id().alias("_row"),
+            )
+        )
+    tagged = reduce(DataFrame.unionByName, parts)
+    numbered = number_rows(tagged, ["_file", "_start", "_row"], "line_no")
+    return numbered.select("line_no", *[c for c in tagged.columns if c not in ("_file", "_start", "_row")])
 
 
 def landed_feed(spec: FeedSpec, rows: DataFrame, source_order: int = 0) -> DataFrame:
@@ -111,30 +129,23 @@ def landed_feed(spec: FeedSpec, rows: DataFrame, source_order: int = 0) -> DataF
 
 # -- usage exports -------------------------------------------------------------
 
-def read_usage_files(spark: SparkSession, exports: Mapping[str, str]) -> DataFrame:
+def read_usage_files(
+    spark: SparkSession, exports: Mapping[str, str], quoted_line_breaks: bool = True
+) -> DataFrame:
     """Usage export files in the canonical text layout.
 
-    ``exports`` maps an export label to the path or glob of its files. Files
-    are grouped by (delimiter, header); each group is one scan whose
-    columns are resolved by keyword from its own header. Empty fields read
-    as ``''``."""
-    groups: dict[tuple[str, str, str], list[str]] = defaultdict(list)
+    ``exports`` maps an export label to the path or glob of its files. The
+    columns of each group of files are resolved by keyword from their own
+    header. Empty fields read as ``''``."""
+    parts = []
     for label, pattern in exports.items():
         files = _fs_files(spark, pattern)
         if not files:
             raise FileNotFoundError(f"no usage files match {pattern}")
-        for f in files:
-            header = _header_line(spark, f)
-            groups[(label, detect_delimiter(header), header)].append(f)
-    parts = []
-    for (label, sep, _), files in sorted(groups.items()):
-        raw = _read_text_csv(spark, files, sep)
-        rows = usage.export_rows(raw, label, files[0])
-        parts.append(rows.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) if c != "export" else F.col(c) for c in usage.UNION_COLUMNS]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        for header, group in _by_header(spark, files).items():
+            raw = _read_text_csv(spark, group, detect_delimiter(header), quoted_line_breaks)
+            parts.append(usage.export_rows(raw, label, group[0]).fillna(""))
+    return reduce(DataFrame.unionByName, parts)
 
 
 # -- event-type lookup ---------------------------------------------------------
@@ -151,3 +162,42 @@ def read_lookup_file(spark: SparkSession, path: str, sep: str = ";") -> DataFram
         F.trim(F.col(f"`{first}`")).try_cast("bigint").alias("type_id"),
         F.col(f"`{second}`").alias("type_description"),
     )
+
+
+# -- a whole delivery ----------------------------------------------------------
+
+class TextTables(RawTables):
+    """The raw tables of a delivery of text files.
+
+    ``files`` names the path or glob of every feed's, export's and the
+    lookup's files by table name."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        files: Mapping[str, str],
+        feeds=DEFAULT_FEEDS,
+        exports=DEFAULT_EXPORTS,
+        lookup_table: str = LOOKUP_TABLE,
+        quoted_line_breaks: bool = True,
+    ):
+        super().__init__(spark, "", feeds, exports, lookup_table)
+        self.files = dict(files)
+        self.quoted_line_breaks = quoted_line_breaks
+
+    def path(self, table: str) -> str:
+        return self.files[table]
+
+    def table(self, table: str) -> DataFrame:
+        if table == self.lookup_table:
+            return read_lookup_file(self.spark, self.path(table))
+        if table in [spec.table for spec in self.exports]:
+            rows = read_usage_files(self.spark, {table: self.path(table)}, self.quoted_line_breaks)
+            return rows.select(
+                "usage_event_id",
+                F.col("msisdn_raw").alias("msisdn"),
+                F.col("type_id_raw").alias("usage_event_type_id"),
+                F.col("revenue_raw").alias("usage_event_revenue"),
+                F.col("date_time_raw").alias("usage_event_date_time"),
+            )
+        return read_feed_files(self.spark, self.path(table), quoted_line_breaks=self.quoted_line_breaks)

@@ -25,8 +25,8 @@ def test_feed_files_keep_values_and_file_order(spark, scratch_dir):
     )
     _write(
         os.path.join(folder, "part-1.csv"),
-        'Cell;Name;City\n'
-        '0703;"two\nlines";  Pt Elara \n'
+        'Name;Cell;City\n'
+        '"two\nlines";0703;  Pt Elara \n'
         ';;\n',
     )
     rows = delimited.read_feed_files(spark, folder).orderBy("line_no").collect()

@@ -506,7 +506,7 @@ def late_usage_fact_merge(spark: SparkSession, source_dir: str) -> DataFrame:
     main = [(s, df) for s, df in frames if s.name == "main"]
     late = [(s, df) for s, df in frames if s.name != "main"]
     merge.load_usage(w.tables, wh, dim, main, w.threshold)
-    merge.merge_late_usage(w.tables, wh, dim, late, w.threshold)
+    merge.merge_late_usage(w.tables, wh, dim, late, "late export", w.threshold)
     return merge.read_fact(wh).drop("fact_id")
 
 

@@ -1,12 +1,11 @@
 """Incremental merges into stored tables.
 
-Late usage: weekly totals are additive (sums and counts), so a stored
-weekly-totals table is the state. A late delivery is aggregated on its own
-(partial aggregation, no re-read of earlier exports), added to the stored
-totals of the subscriber-weeks it touches, and only the touched weeks of the
-totals and of the fact are rewritten (dynamic partition overwrite). Fact rows
-that survive keep their ``fact_id``; new rows get ids above the current
-maximum; a week left with no qualifying rows becomes empty.
+Late usage: weekly totals are additive, so the stored state is one part per
+delivery, each holding that delivery's own totals. A subscriber-week's total is
+the sum over the parts. Applying a delivery again replaces its part, so a retry
+or a corrected delivery never counts twice. Only the weeks a delivery touches
+are rewritten in the fact. Rows that stay keep their ``fact_id``; new rows get
+ids above the current maximum.
 
 New subscriber rows: the delivery is appended to the audit table and only the
 numbers it touches are re-ranked; other numbers keep their flags and their
@@ -20,14 +19,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telcomart.config import DEFAULT_THRESHOLD, FeedSpec
 from telcomart.operators import subscribers as subs, usage
 from telcomart.operators.sequence import number_rows
 from telcomart.plans.warehouse import Warehouse
+from telcomart.schemas import FACT_SCHEMA
 from telcomart.session import checkpoint_dir
 from telcomart.sources.tables import RawTables
 
@@ -35,6 +37,8 @@ log = logging.getLogger("telcomart")
 
 WEEKLY, FACT, AUDIT, DIMENSION = "weekly_totals", "fact", "audit", "dimension"
 _KEY = ["cell_phone_number", "week_end_date"]
+#: The part of the weekly totals that the initial load wrote.
+INITIAL = "initial"
 
 
 def _frozen(df: DataFrame) -> DataFrame:
@@ -67,85 +71,71 @@ def _weekly_of(tables: RawTables, frames) -> DataFrame:
     return usage.weekly_usage_totals(events)
 
 
-def _fact_columns(df: DataFrame) -> DataFrame:
-    return df.select(*usage.FACT_COLUMNS)
+def _sum_parts(parts: DataFrame) -> DataFrame:
+    """Weekly totals over all deliveries."""
+    sums = [F.sum(c).alias(c) for c in ("total_revenue", "event_count", "call_count", "sms_count")]
+    return parts.groupBy(*_KEY).agg(*sums)
+
+
+def _fact_of(weekly: DataFrame, dimension: DataFrame, threshold) -> DataFrame:
+    qualifying = usage.qualifying_weeks(weekly, threshold)
+    return usage.qualifying_with_masters(qualifying, dimension).drop("first_name", "last_name")
 
 
 def load_usage(tables: RawTables, wh: Warehouse, dimension: DataFrame, frames, threshold=DEFAULT_THRESHOLD) -> None:
-    """Initial load: weekly totals and fact from ``frames``, both stored
-    partitioned by week."""
+    """Initial load: totals and fact from ``frames``, replacing all earlier
+    deliveries."""
     weekly = _frozen(_weekly_of(tables, frames))
-    weekly.write.mode("overwrite").partitionBy("week_end_date").parquet(wh.path(WEEKLY))
-    rows = usage.qualifying_with_masters(usage.qualifying_weeks(weekly, threshold), dimension)
-    fact = usage.stored_fact(usage.number_fact(rows.drop("first_name", "last_name")))
-    fact.write.mode("overwrite").partitionBy("reporting_date").parquet(wh.path(FACT))
+    wh.overwrite(WEEKLY, weekly.withColumn("delivery", F.lit(INITIAL)), partition_by=["delivery"])
+    fact = usage.stored_fact(usage.number_fact(_fact_of(weekly, dimension, threshold)))
+    wh.overwrite(FACT, fact, partition_by=["reporting_date"])
 
 
 def read_fact(wh: Warehouse) -> DataFrame:
-    return _fact_columns(wh.read(FACT))
+    return wh.read(FACT, FACT_SCHEMA).select(*usage.FACT_COLUMNS)
 
 
 def merge_late_usage(
-    tables: RawTables, wh: Warehouse, dimension: DataFrame, late_frames, threshold=DEFAULT_THRESHOLD
+    tables: RawTables, wh: Warehouse, dimension: DataFrame, late_frames, delivery: str, threshold=DEFAULT_THRESHOLD
 ) -> dict:
     """Merge a late usage delivery into the stored weekly totals and fact.
 
-    Returns counts of touched subscriber-weeks and of inserted, updated and
+    ``delivery`` identifies it: merging the same one again, after a stop or
+    with corrected rows, replaces what it added before. The fact is written
+    first and the delivery's part last, so a run that stopped in between is
+    completed by running it again.
+
+    Returns counts of the delivery's subscriber-weeks and of inserted and
     deleted fact rows."""
     late = _frozen(_weekly_of(tables, late_frames))
-    weeks = [r[0] for r in late.select("week_end_date").distinct().collect()]  # a handful of weeks
-    stored = wh.read(WEEKLY).where(F.col("week_end_date").isin(weeks))
-    s, l_ = stored.alias("s"), late.alias("l")
-    combined = l_.join(s, _KEY, "left").select(
-        "cell_phone_number",
-        F.date_sub("week_end_date", 6).alias("week_start_date"),
-        "week_end_date",
-        *[
-            (F.col(f"l.{c}") + F.coalesce(F.col(f"s.{c}"), F.lit(0))).cast(t).alias(c)
-            for c, t in (
-                ("total_revenue", "decimal(28,6)"),
-                ("event_count", "bigint"),
-                ("call_count", "bigint"),
-                ("sms_count", "bigint"),
-            )
-        ],
-    )
-    untouched_weekly = stored.join(late.select(*_KEY), _KEY, "left_anti").select(*usage.WEEKLY_COLUMNS)
-    new_weekly = _frozen(untouched_weekly.select(*usage.WEEKLY_COLUMNS).unionByName(combined.select(*usage.WEEKLY_COLUMNS)))
+    parts = wh.read(WEEKLY, T.StructType([*late.schema.fields, T.StructField("delivery", T.StringType())]))
+    before = parts.where(F.col("delivery") == delivery)
+    touched = late.select("week_end_date").union(before.select("week_end_date")).distinct()
+    weeks = [r[0] for r in touched.collect()]  # the calendar weeks of one delivery
+    others = parts.where((F.col("delivery") != delivery) & F.col("week_end_date").isin(weeks)).drop("delivery")
+    rows = _fact_of(_sum_parts(others.unionByName(late)), dimension, threshold)
 
-    # Fact rows of the touched weeks.
-    old_fact = read_fact(wh).where(F.col("reporting_date").isin(weeks))
-    touched = late.select(
-        F.col("cell_phone_number").alias("cell_phone_number_fk"), F.col("week_end_date").alias("reporting_date")
-    )
-    recomputed = usage.qualifying_with_masters(usage.qualifying_weeks(combined, threshold), dimension).drop(
-        "first_name", "last_name"
-    )
-    kept = old_fact.join(touched, ["cell_phone_number_fk", "reporting_date"], "left_anti")
     fact_key = ["cell_phone_number_fk", "reporting_date"]
+    old_fact = read_fact(wh).where(F.col("reporting_date").isin(weeks))
     ids = old_fact.select(*fact_key, "fact_id")
-    updated = recomputed.join(ids, fact_key, "inner")
-    inserted = recomputed.join(ids, fact_key, "left_anti")
-    max_id = read_fact(wh).agg(F.coalesce(F.max("fact_id"), F.lit(0))).first()[0]
-    inserted = number_rows(inserted, fact_key, "_new").withColumn("fact_id", F.col("_new") + F.lit(max_id)).drop("_new")
-    new_fact = _frozen(
-        usage.stored_fact(kept.unionByName(updated).unionByName(inserted.select(*updated.columns)))
+    kept = rows.join(ids, fact_key)
+    last_id = read_fact(wh).agg(F.coalesce(F.max("fact_id"), F.lit(0))).first()[0]
+    added = number_rows(rows.join(ids, fact_key, "left_anti"), fact_key, "fact_id").withColumn(
+        "fact_id", F.col("fact_id") + last_id
     )
+    new_fact = _frozen(usage.stored_fact(kept.unionByName(added)))
     counts = {
         "touched": late.count(),
-        "inserted": inserted.count(),
-        "updated": updated.count(),
-        "deleted": old_fact.join(touched, fact_key, "left_semi")
-        .join(recomputed.select(*fact_key), fact_key, "left_anti")
-        .count(),
+        "inserted": new_fact.join(ids, fact_key, "left_anti").count(),
+        "deleted": ids.join(new_fact, fact_key, "left_anti").count(),
     }
     # Weeks that had fact rows and now have none (a handful at most).
     had_rows = {r[0] for r in old_fact.select("reporting_date").distinct().collect()}
     emptied = had_rows - {r[0] for r in new_fact.select("reporting_date").distinct().collect()}
-    _write_weeks(wh, WEEKLY, new_weekly, "week_end_date")
     _write_weeks(wh, FACT, new_fact, "reporting_date")
     for week in sorted(emptied):
         _empty_week(wh, FACT, new_fact, "reporting_date", week)
+    late.write.mode("overwrite").parquet(f"{wh.path(WEEKLY)}/delivery={quote(delivery, safe='')}")
     log.info("late usage merge: %s", counts)
     return counts
 

@@ -12,9 +12,10 @@ never reads a file twice. Sinks are exactly-once:
   makes each batch visible exactly once;
 * weekly totals are a stateful aggregation with no watermark (late events
   must still update their week), emitted in ``update`` mode. Every emitted
-  row carries the key's complete totals, so ``foreachBatch`` replaces rows by
-  key: re-applying a batch after a failure writes the same values again.
-  Only the weeks present in a batch are rewritten.
+  row carries the key's complete totals. Each batch is stored in a folder of
+  its own, named by the batch id, and a key's latest row is the current one.
+  Nothing that an earlier batch stored is rewritten, and a batch repeated
+  after a stop replaces its own first attempt.
 """
 
 from __future__ import annotations
@@ -25,12 +26,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telcomart.config import DEFAULT_EXPORTS, DEFAULT_THRESHOLD, ExportSpec
 from telcomart.operators import usage
 from telcomart.plans.warehouse import Warehouse
 from telcomart.schemas import EXPORT_SCHEMAS
-from telcomart.session import checkpoint_dir
 
 log = logging.getLogger("telcomart")
 
@@ -121,25 +122,20 @@ def _as_weekly(updates: DataFrame) -> DataFrame:
     )
 
 
-def replace_rows(wh: Warehouse, table: str, rows: DataFrame, key: Sequence[str], week_col: str) -> None:
-    """Replace the stored rows of ``table`` that share a key with ``rows``,
-    rewriting only the week partitions ``rows`` touches."""
-    checkpoint_dir(rows.sparkSession)
-    rows = rows.checkpoint(eager=True)
-    weeks = [r[0] for r in rows.select(week_col).distinct().collect()]  # weeks in one batch: few
-    if not weeks:
-        return
-    merged = rows
-    if wh.exists(table):
-        stored = wh.read(table).where(F.col(week_col).isin(weeks)).select(*rows.columns)
-        merged = stored.join(rows.select(*key), list(key), "left_anti").select(*rows.columns).unionByName(rows)
-    merged = merged.checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(week_col)
-        .parquet(wh.path(table))
-    )
+def store_changes(wh: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
+    """Store the rows that one micro-batch changed."""
+    rows.write.mode("overwrite").parquet(f"{wh.path(table)}/batch_id={batch_id}")
+
+
+def latest_rows(wh: Warehouse, table: str, layout: T.StructType, key: Sequence[str]) -> DataFrame:
+    """Every key's row as the latest batch that changed it left it. Without
+    any batch yet there are no rows."""
+    if not wh.exists(table):
+        return wh.spark.createDataFrame([], layout)
+    stored = wh.read(table, T.StructType([*layout.fields, T.StructField("batch_id", T.LongType())]))
+    values = [c for c in layout.names if c not in key]
+    newest = stored.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
+    return newest.select(*key, "row.*").select(*layout.names)
 
 
 def maintain_weekly_totals(spark: SparkSession, streams, lookup: DataFrame, wh: Warehouse, table: str = "weekly_totals") -> DataFrame:
@@ -147,10 +143,10 @@ def maintain_weekly_totals(spark: SparkSession, streams, lookup: DataFrame, wh:
     totals = weekly_totals_stream(clean_event_stream(spark, streams, lookup))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        replace_rows(wh, table, _as_weekly(batch), _KEY, "week_end_date")
+        store_changes(wh, table, _as_weekly(batch), batch_id)
 
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(apply), wh.path(f"_checkpoints/{table}"))
-    return wh.read(table).select(*usage.WEEKLY_COLUMNS)
+    return latest_rows(wh, table, _as_weekly(totals).schema, _KEY)
 
 
 # -- qualifying fact -----------------------------------------------------------
@@ -178,15 +174,14 @@ def maintain_qualifying_fact(
 
     The stored table holds every subscriber-week of a master with a
     ``qualifies`` flag, so a week whose revenue falls back below the
-    threshold (a reversal) leaves the fact by its flag turning false -- its
-    week partition is rewritten, never left stale. The fact is the rows that
-    qualify."""
+    threshold (a reversal) leaves the fact by its flag turning false. The fact
+    is the rows that qualify."""
     totals = weekly_totals_stream(clean_event_stream(spark, streams, lookup))
     dim = dimension.select("cell_phone_number", "region")
     limit = usage.threshold_literal(threshold)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.join(dim, "cell_phone_number", "inner").select(
+    def fact_rows(updates: DataFrame) -> DataFrame:
+        return updates.join(dim, "cell_phone_number", "inner").select(
             F.col("cell_phone_number").alias("cell_phone_number_fk"),
             F.col("week_end_date").alias("reporting_date"),
             usage.round_revenue(F.col("total_revenue")).cast(usage.REVENUE_TYPE).alias("total_revenue"),
@@ -195,7 +190,10 @@ def maintain_qualifying_fact(
             "region",
             (F.col("total_revenue") >= limit).alias("qualifies"),
         )
-        replace_rows(wh, table, rows, ["cell_phone_number_fk", "reporting_date"], "reporting_date")
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        store_changes(wh, table, fact_rows(batch), batch_id)
 
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(apply), wh.path(f"_checkpoints/{table}"))
-    return wh.read(table).where(F.col("qualifies")).select(*FACT_STREAM_COLUMNS)
+    stored = latest_rows(wh, table, fact_rows(totals).schema, ["cell_phone_number_fk", "reporting_date"])
+    return stored.where(F.col("qualifies")).select(*FACT_STREAM_COLUMNS)

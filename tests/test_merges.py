@@ -3,6 +3,7 @@ weeks it must."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from telcomart import jobs
@@ -11,7 +12,7 @@ from telcomart.plans.merge_sql import MERGED_FACT_SQL
 from telcomart.plans.warehouse import Warehouse
 from telcomart.sources.tables import RawTables
 from telcomart.workload import Workload
-from tests.compare import assert_same_rows
+from tests.compare import as_multiset, assert_same_rows
 from tests.conftest import data_dir
 
 
@@ -43,7 +44,7 @@ def test_merge_keeps_ids_and_untouched_weeks(spark, scratch_dir):
     merge.load_usage(w.tables, wh, dim, main)
     before = {tuple(r[:3]): r.fact_id for r in merge.read_fact(wh).select("cell_phone_number_fk", "reporting_date", "total_revenue", "fact_id").collect()}
     files_before = _partition_files(wh.path("fact"))
-    counts = merge.merge_late_usage(w.tables, wh, dim, [(late_spec, one_week)])
+    counts = merge.merge_late_usage(w.tables, wh, dim, [(late_spec, one_week)], "one week")
     assert counts["touched"] > 0
     after = merge.read_fact(wh).collect()
     old_max = max(before.values())
@@ -60,6 +61,42 @@ def test_merge_keeps_ids_and_untouched_weeks(spark, scratch_dir):
     assert changed == {"reporting_date=2026-04-26"}
 
 
+def _main_and_late(tables):
+    frames = tables.export_frames()
+    return [f for f in frames if f[0].name == "main"], [f for f in frames if f[0].name != "main"]
+
+
+def test_delivery_merged_again_counts_once(spark, scratch_dir, monkeypatch):
+    source = data_dir("sf0.001")
+    w = Workload(spark, source)
+    wh = Warehouse(spark, scratch_dir)
+    dim = w.dimension.checkpoint()
+    main, late = _main_and_late(w.tables)
+    merge.load_usage(w.tables, wh, dim, main)
+    # The first attempt stops after the fact is written.
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "quote", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            merge.merge_late_usage(w.tables, wh, dim, late, "2026/05")
+    for _ in range(2):
+        merge.merge_late_usage(w.tables, wh, dim, late, "2026/05")
+        assert_same_rows(merge.read_fact(wh).drop("fact_id"), MERGED_FACT_SQL, source)
+    # A corrected delivery without rows takes everything back.
+    merge.merge_late_usage(w.tables, wh, dim, [(spec, df.limit(0)) for spec, df in late], "2026/05")
+    merged = merge.read_fact(wh).drop("fact_id").collect()
+    merge.load_usage(w.tables, wh, dim, main)
+    assert as_multiset(merged) == as_multiset(merge.read_fact(wh).drop("fact_id").collect())
+
+
+def test_first_load_and_delivery_may_be_empty(spark, scratch_dir):
+    w = Workload(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, scratch_dir)
+    main, late = ([(spec, df.limit(0)) for spec, df in frames] for frames in _main_and_late(w.tables))
+    merge.load_usage(w.tables, wh, w.dimension, main)
+    merge.merge_late_usage(w.tables, wh, w.dimension, late, "empty")
+    assert merge.read_fact(wh).count() == 0
+
+
 def test_reversals_can_empty_a_week(spark, scratch_dir):
     source = data_dir("sf0.001")
     w = Workload(spark, source)
@@ -76,7 +113,7 @@ def test_reversals_can_empty_a_week(spark, scratch_dir):
     day = week.strftime("%Y-%m-%d") + " 12:00:00"
     rows = [(f"R{i}", day, n, "-100000", "1") for i, n in enumerate(numbers)]
     late = spark.createDataFrame(rows, "usage_event_id string, usage_event_date_time string, subscriber_msisdn string, usage_event_revenue string, usage_event_type_id string")
-    merge.merge_late_usage(w.tables, wh, dim, [(late_spec, late)])
+    merge.merge_late_usage(w.tables, wh, dim, [(late_spec, late)], "reversals")
     merged = merge.read_fact(wh)
     assert merged.where(F.col("reporting_date") == week).count() == 0
     others = merged.where(F.col("reporting_date") != week).count()

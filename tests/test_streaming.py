@@ -102,3 +102,22 @@ def test_reversal_removes_a_qualifying_week(spark, scratch_dir):
     spark.createDataFrame(second, schema).write.parquet(os.path.join(main_dir, "b"))
     fact = usage_stream.maintain_qualifying_fact(spark, streams, w.lookup, w.dimension, wh)
     assert fact.count() == 0
+
+
+def test_repeated_batch_and_empty_exports(spark, scratch_dir):
+    w = Workload(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, scratch_dir)
+    totals = w.weekly.limit(5).checkpoint()
+    key = ["cell_phone_number", "week_end_date"]
+    usage_stream.store_changes(wh, "totals", totals, 0)
+    doubled = totals.withColumn("event_count", F.col("event_count") * 2)
+    for _ in range(2):  # a stop after the write makes Spark send the batch again
+        usage_stream.store_changes(wh, "totals", doubled, 1)
+    assert as_multiset(usage_stream.latest_rows(wh, "totals", totals.schema, key).collect()) == as_multiset(doubled.collect())
+
+    folder = os.path.join(scratch_dir, "exports")
+    for spec in DEFAULT_EXPORTS:
+        spark.createDataFrame([], EXPORT_SCHEMAS[spec.table]).write.parquet(os.path.join(folder, spec.table))
+    streams = [usage_stream.ExportStream(spec, os.path.join(folder, spec.table)) for spec in DEFAULT_EXPORTS]
+    assert usage_stream.maintain_weekly_totals(spark, streams, w.lookup, wh).count() == 0
+    assert usage_stream.maintain_qualifying_fact(spark, streams, w.lookup, w.dimension, wh).count() == 0

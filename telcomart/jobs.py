@@ -405,8 +405,11 @@ def approx_weekly_revenue_quantiles(spark: SparkSession, source_dir: str) -> Dat
 
 # -- publishing jobs -----------------------------------------------------------
 
-def _warehouse(spark: SparkSession, job: str, source_dir: str):
+#: The folder of the declared tables, which the publishing jobs share.
+PUBLISHED = "warehouse"
 
+
+def _warehouse(spark: SparkSession, job: str, source_dir: str) -> Warehouse:
     return Warehouse(spark, run_folder(spark, job, source_dir))
 
 
@@ -414,7 +417,7 @@ def stage_subscriber_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land each feed unchanged in its own bronze table (replacing the last
     load) and return the landed rows in the common raw layout."""
     w = Workload(spark, source_dir)
-    wh = _warehouse(spark, "stage_subscriber_feeds", source_dir)
+    wh = _warehouse(spark, PUBLISHED, source_dir)
     refresh.stage_feeds(w.tables, wh)
     return refresh.staged_view(refresh.bronze_frames(w.tables, wh))
 
@@ -422,14 +425,14 @@ def stage_subscriber_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
 def master_audit_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build and store the audit table (all rows, one master per number)."""
     w = Workload(spark, source_dir)
-    wh = _warehouse(spark, "master_audit_table", source_dir)
+    wh = _warehouse(spark, PUBLISHED, source_dir)
     return refresh.store_audit(w.feed_frames, wh, refresh.RunReport())
 
 
 def subscriber_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check and store the subscriber dimension; returns the stored rows."""
     w = Workload(spark, source_dir)
-    wh = _warehouse(spark, "subscriber_dimension", source_dir)
+    wh = _warehouse(spark, PUBLISHED, source_dir)
     dim = refresh.checked_dimension(w.dimension, refresh.RunReport())
     return wh.overwrite(refresh.DIMENSION, dim)
 
@@ -437,7 +440,7 @@ def subscriber_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 def qualifying_subscriber_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Check and store the weekly fact; returns the stored rows."""
     w = Workload(spark, source_dir)
-    wh = _warehouse(spark, "qualifying_subscriber_fact", source_dir)
+    wh = _warehouse(spark, PUBLISHED, source_dir)
     dim = refresh.checked_dimension(w.dimension, refresh.RunReport())
     fact = refresh.checked_fact(refresh.wide_fact(w.tables, dim, w.threshold), dim)
     return wh.overwrite(refresh.FACT, fact)
@@ -447,7 +450,7 @@ def weekly_subscriber_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the weekly report (header row, report order; skipped when
     empty) and return the exported rows."""
     w = Workload(spark, source_dir)
-    wh = _warehouse(spark, "weekly_subscriber_report", source_dir)
+    wh = _warehouse(spark, PUBLISHED, source_dir)
     rows = refresh.materialize(reporting.weekly_report_from_enriched(w.enriched_fact()))
     path = wh.path(refresh.REPORT)
     if rows.isEmpty():
@@ -461,7 +464,7 @@ def weekly_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the report with one sub-folder per reporting week, replacing
     the previous export, and return what was written (plus ``week``)."""
     w = Workload(spark, source_dir)
-    wh = _warehouse(spark, "weekly_report_export", source_dir)
+    wh = _warehouse(spark, PUBLISHED, source_dir)
     rows = refresh.materialize(reporting.weekly_report_from_enriched(w.enriched_fact()))
     path = wh.path("report_by_week")
     if rows.isEmpty():
@@ -475,7 +478,7 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild bronze, audit, dimension, fact and report; returns each
     stored table's row count."""
     w = Workload(spark, source_dir)
-    wh = _warehouse(spark, "full_refresh_run", source_dir)
+    wh = _warehouse(spark, PUBLISHED, source_dir)
     result = refresh.full_refresh(w.tables, wh, w.threshold)
     return spark.createDataFrame(
         sorted(result.row_counts.items()), "table_name string, row_count bigint"
@@ -485,7 +488,7 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
 def create_warehouse_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Create the six warehouse tables when absent and list their columns."""
     w = Workload(spark, source_dir)
-    wh = _warehouse(spark, "warehouse", source_dir)
+    wh = _warehouse(spark, PUBLISHED, source_dir)
     schemas = refresh.warehouse_schemas(w.tables)
     wh.create_tables(schemas)
     return spark.createDataFrame(
@@ -552,7 +555,8 @@ def revenue_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     """The marketing pivot: one row per region, one column of qualifying
     revenue per reporting week (empty where a region had none)."""
     w = Workload(spark, source_dir)
-    cells = reporting.revenue_by_date_region(w.fact_rows())
+    # Read for the weeks and again for the pivot: a row per week and region.
+    cells = refresh.materialize(reporting.revenue_by_date_region(w.fact_rows()))
     # The pivot's columns: the fact's reporting weeks, a short list.
     weeks = [r[0] for r in cells.select("reporting_date").distinct().orderBy("reporting_date").collect()]
     return reporting.revenue_pivot(cells, weeks)

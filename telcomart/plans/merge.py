@@ -145,7 +145,7 @@ def merge_late_usage(
 def load_subscribers(wh: Warehouse, frames) -> None:
     """Initial load of the audit table and dimension."""
     standard = subs.standardize_subscribers(frames)
-    wh.overwrite(AUDIT, subs.master_audit(standard))
+    wh.overwrite(AUDIT, subs.master_audit(standard).withColumn("delivery", F.lit(INITIAL)))
     wh.overwrite(DIMENSION, subs.subscriber_dimension(standard))
 
 
@@ -155,14 +155,19 @@ def _priorities(feeds: Sequence[FeedSpec]):
     return F.create_map(*names), F.create_map(*orders)
 
 
-def merge_subscriber_delivery(wh: Warehouse, delivery_frames, feeds: Sequence[FeedSpec]) -> dict:
+def merge_subscriber_delivery(wh: Warehouse, delivery_frames, feeds: Sequence[FeedSpec], delivery: str) -> dict:
     """Append a feed delivery to the audit table and re-decide masters only
     for the numbers it touches.
 
+    ``delivery`` identifies it: merging the same one again replaces the rows
+    it added before. The dimension is written first and the audit table last,
+    so a run that stopped in between is completed by running it again.
+
     Within a source, ``unique_id`` follows arrival order (earlier loads
     first, then file order), so it stands in for the file position in the
     survivorship order."""
-    audit = wh.read(AUDIT)
+    stored = wh.read(AUDIT)
+    audit = stored.where(F.col("delivery") != delivery)
     max_id = audit.agg(F.coalesce(F.max("unique_id"), F.lit(0))).first()[0]
     delivered = number_rows(
         subs.standardize_subscribers(delivery_frames), ["source_order", "line_no"], "_n"
@@ -170,8 +175,10 @@ def merge_subscriber_delivery(wh: Warehouse, delivery_frames, feeds: Sequence[Fe
         (F.col("_n") + F.lit(max_id)).alias("unique_id"),
         *[c for c in subs.AUDIT_COLUMNS if c not in ("unique_id", "is_master_record")],
         F.lit(False).alias("is_master_record"),
+        F.lit(delivery).alias("delivery"),
     )
-    touched = delivered.select("cell_phone_number").distinct()
+    replaced = stored.where(F.col("delivery") == delivery)
+    touched = delivered.select("cell_phone_number").union(replaced.select("cell_phone_number")).distinct()
     affected = audit.join(touched, "cell_phone_number", "left_semi").unionByName(delivered)
     priority, order = _priorities(feeds)
     ranked = affected.select(
@@ -182,11 +189,11 @@ def merge_subscriber_delivery(wh: Warehouse, delivery_frames, feeds: Sequence[Fe
     )
     winners = subs.master_rows(ranked).select(F.col("line_no").alias("unique_id"), F.lit(True).alias("_win"))
     reflagged = affected.drop("is_master_record").join(winners, "unique_id", "left").select(
-        *[c for c in subs.AUDIT_COLUMNS if c != "is_master_record"],
+        *[c for c in stored.columns if c != "is_master_record"],
         F.coalesce(F.col("_win"), F.lit(False)).alias("is_master_record"),
-    ).select(*subs.AUDIT_COLUMNS)
-    untouched = audit.join(touched, "cell_phone_number", "left_anti").select(*subs.AUDIT_COLUMNS)
-    new_audit = _frozen(untouched.unionByName(reflagged))
+    )
+    untouched = audit.join(touched, "cell_phone_number", "left_anti")
+    new_audit = _frozen(untouched.unionByName(reflagged).select(*stored.columns))
 
     dimension = wh.read(DIMENSION)
     new_masters = subs.masters_from_audit(reflagged)
@@ -196,7 +203,7 @@ def merge_subscriber_delivery(wh: Warehouse, delivery_frames, feeds: Sequence[Fe
         .unionByName(new_masters)
     )
     counts = {"delivered": delivered.count(), "touched_numbers": touched.count()}
-    wh.overwrite(AUDIT, new_audit)
     wh.overwrite(DIMENSION, new_dimension)
+    wh.overwrite(AUDIT, new_audit)
     log.info("subscriber delivery merge: %s", counts)
     return counts

@@ -11,6 +11,7 @@ from telcomart.operators import reporting_sql, subscribers_sql, usage_sql
 from telcomart.plans import refresh, refresh_sql
 from telcomart.plans.warehouse import CheckFailed, Warehouse
 from telcomart.sources.tables import RawTables
+from telcomart.workload import Workload
 from tests.compare import as_multiset, assert_same_rows
 from tests.conftest import data_dir
 
@@ -107,3 +108,13 @@ def test_create_warehouse_tables_is_idempotent(spark):
     assert by_table["bronze_network_c"][:2] == [(1, "uniqueid", "bigint"), (2, "line_no", "bigint")]
     assert [d for _, _, d in by_table["fact"]] == ["bigint", "string", "date", "decimal(10,2)", "int", "int", "string"]
     assert [n for _, n, _ in by_table["dimension"]][0] == "cell_phone_number"
+
+
+def test_declared_tables_hold_what_a_refresh_stores(spark, scratch_dir):
+    w = Workload(spark, data_dir("sf0.001"))
+    wh = Warehouse(spark, scratch_dir, database="telcomart_refresh_test")
+    wh.create_tables(refresh.warehouse_schemas(w.tables))
+    assert spark.table(f"{wh.database}.fact").count() == 0
+    stored = refresh.full_refresh(w.tables, wh).row_counts
+    for table in refresh.warehouse_schemas(w.tables):
+        assert spark.table(f"{wh.database}.{table}").count() == stored[table]

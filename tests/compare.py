@@ -14,7 +14,7 @@ from tests.conftest import RAW_TABLES
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in RAW_TABLES:
+    for t in (*RAW_TABLES, "usage_deliveries"):
         path = os.path.join(source_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)

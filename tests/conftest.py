@@ -13,7 +13,6 @@ RAW_TABLES = (
     "network_c_subscribers",
     "usage_records",
     "usage_records_late",
-    "usage_deliveries",
     "usage_event_types",
 )
 

@@ -10,6 +10,7 @@ from telcomart import jobs
 from telcomart.operators import reporting_sql, subscribers_sql, usage_sql
 from telcomart.plans import refresh, refresh_sql
 from telcomart.plans.warehouse import CheckFailed, Warehouse
+from telcomart.sources import jdbc
 from telcomart.sources.tables import RawTables
 from telcomart.workload import Workload
 from tests.compare import as_multiset, assert_same_rows
@@ -118,3 +119,33 @@ def test_declared_tables_hold_what_a_refresh_stores(spark, scratch_dir):
     stored = refresh.full_refresh(w.tables, wh).row_counts
     for table in refresh.warehouse_schemas(w.tables):
         assert spark.table(f"{wh.database}.{table}").count() == stored[table]
+    # The catalog follows the next write too, which goes to another folder.
+    wh.overwrite("fact", wh.read("fact").limit(0))
+    assert spark.table(f"{wh.database}.fact").count() == 0
+
+
+def test_stopped_write_keeps_the_earlier_rows(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    wh.overwrite("numbers", spark.range(3))
+    stopped = F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("stopped")).cast("long"))
+    for _ in range(2):
+        with pytest.raises(Exception, match="stopped"):
+            wh.overwrite("numbers", spark.range(5).select(stopped.alias("id")))
+        assert wh.read("numbers").count() == 3
+
+
+def test_table_can_be_replaced_by_a_job_that_reads_it(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    wh.overwrite("numbers", spark.range(3))
+    for left in (2, 1, 0):
+        assert wh.overwrite("numbers", wh.read("numbers").where(F.col("id") < left)).count() == left
+
+
+def test_database_load_never_leaves_facts_without_their_subscriber(spark, monkeypatch):
+    w = Workload(spark, data_dir("sf0.001"))
+    dim = w.dimension.where(F.length("cell_phone_number") == 10).limit(3).checkpoint()
+    fact = refresh.usage.stored_fact(w.fact()).limit(0)
+    loaded = []
+    monkeypatch.setattr(jdbc, "_write", lambda df, url, table, *_: loaded.append((table, df.count())))
+    jdbc.export_star_schema(dim, fact, "jdbc:none", {})
+    assert loaded == [("fact", 0), ("dimension", 3), ("fact", 0)]

@@ -159,52 +159,33 @@ def usage_quality_counts(events: DataFrame, export_names: Sequence[str]) -> Data
     times, coerced revenue, unknown types, reversals and rows whose event id
     occurs more than once across all exports.
 
-    One pass over the events: a single aggregation keyed by event id (ids
-    are near-unique and partially aggregated, so the shuffle carries narrow
-    counter rows) with every counter split by export; a second, tiny
-    aggregation sums the counters, counting repeated-id rows only where an
-    id has more than one copy."""
+    The conditions are counted per export where the events are read. Only the
+    event ids travel, with one counter per export, to find the repeated ones."""
     conditions = _usage_conditions()
-    per_id = events.groupBy("usage_event_id").agg(
-        *[
-            F.count_if((F.col("export") == e) & cond).alias(f"{check}__{i}")
-            for check, cond in conditions.items()
-            for i, e in enumerate(export_names)
-        ]
-    )
-    copies = sum((F.col(f"row_count__{i}") for i in range(len(export_names))), F.lit(0))
-    sums = per_id.agg(
-        *[F.sum(f"{check}__{i}").alias(f"{check}__{i}") for check in conditions for i in range(len(export_names))],
-        *[
-            F.sum(F.when(copies > 1, F.col(f"row_count__{i}")).otherwise(0)).alias(f"repeated_id_rows__{i}")
-            for i in range(len(export_names))
-        ],
+    counted = events.groupBy("export").agg(*[F.count_if(cond).alias(check) for check, cond in conditions.items()])
+    copies = events.groupBy("usage_event_id").agg(
+        *[F.count_if(F.col("export") == e).alias(f"copies_{i}") for i, e in enumerate(export_names)]
     )
-    counts = [*conditions, "repeated_id_rows"]
-    # Reshape the single row of sums into one row per export.
-    per_export = sums.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(e).alias("export"),
-                        *[F.coalesce(F.col(f"{c}__{i}"), F.lit(0)).cast("bigint").alias(c) for c in counts],
-                    )
-                    for i, e in enumerate(export_names)
-                ]
+    total = sum((F.col(f"copies_{i}") for i in range(len(export_names))), F.lit(0))
+    repeated = (
+        copies.where(total > 1)
+        .agg(*[F.sum(f"copies_{i}").alias(f"copies_{i}") for i in range(len(export_names))])
+        .select(
+            F.inline(
+                F.array(
+                    *[
+                        F.struct(F.lit(e).alias("export"), F.col(f"copies_{i}").alias("repeated_id_rows"))
+                        for i, e in enumerate(export_names)
+                    ]
+                )
             )
-        ).alias("r")
-    ).select("r.*")
-    total = sums.select(
-        F.lit("total").alias("export"),
-        *[
-            sum((F.coalesce(F.col(f"{c}__{i}"), F.lit(0)) for i in range(len(export_names))), F.lit(0))
-            .cast("bigint")
-            .alias(c)
-            for c in counts
-        ],
+        )
     )
-    return per_export.unionByName(total)
+    # ``repeated`` has a row for every export, also for one without events.
+    rows = repeated.join(counted, "export", "left")
+    return rows.rollup("export").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in (*conditions, "repeated_id_rows")]
+    ).withColumn("export", F.coalesce("export", F.lit("total")))
 
 
 def usage_key_skew(events: DataFrame, top: int = 10) -> DataFrame:

@@ -1,6 +1,7 @@
 """Copy the star schema into an external relational database over JDBC.
 
-The dimension is loaded before the fact (the fact's numbers reference it).
+The fact is emptied first, since its numbers refer to the dimension; then the
+dimension is loaded, and the fact last.
 Each table is emptied and reloaded (``truncate`` keeps the database's own
 table definition and keys); when the table does not exist yet it is created
 with the declared text lengths and revenue precision. Key and limit checks
@@ -70,6 +71,7 @@ def export_star_schema(
 ) -> None:
     """Check, then load the dimension and the fact into the database."""
     check_star_schema(dimension, fact)
+    _write(fact.limit(0), url, fact_table, FACT_COLUMN_TYPES, properties)
     _write(dimension, url, dimension_table, DIMENSION_COLUMN_TYPES, properties)
     _write(fact, url, fact_table, FACT_COLUMN_TYPES, properties)
 

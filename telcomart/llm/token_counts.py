@@ -77,8 +77,9 @@ class TokenRollup:
 
         ``changes`` holds doc_id, text, source, lang and optionally ``deleted``.
         A row replaces what is known of its document for this tokenizer, or
-        withdraws it where ``deleted``. A document has one row per batch;
-        repeated rows count once, rows without doc_id are plain additions.
+        withdraws it where ``deleted``. Of several rows of a document in one
+        batch one counts: a deletion if there is any, else the one of most tokens.
+        Rows without doc_id are plain additions.
         Batches are committed one after another, in ascending order.
         """
         if self.is_committed(batch):
@@ -87,6 +88,10 @@ class TokenRollup:
         new = changes.select(
             "doc_id", "source", "lang", F.lit(tokenizer).alias("tokenizer"), tokens.alias("tokens"), deleted.alias("deleted")
         )
+        # Texts are counted where they are read; only the counts are grouped.
+        row = F.max(F.struct("deleted", "tokens", *KEYS)).alias("row")
+        once = new.where("doc_id IS NOT NULL").groupBy("doc_id").agg(row).select("doc_id", "row.*")
+        new = once.unionByName(new.where("doc_id IS NULL"))
         earlier = self._read("ledger", _LEDGER).where((F.col("batch") < batch) & (F.col("tokenizer") == tokenizer))
         added = new.where(~F.col("deleted")).select(*_names(_LEDGER)[:5], F.lit(1).cast("long").alias("documents"))
         rows = added

@@ -79,3 +79,15 @@ def test_broken_batch_is_written_anew(spark, scratch_dir, monkeypatch):
     monkeypatch.setattr(rollup, "_path", path)
     assert rollup.commit(2, revised, F.lit(5).cast("long"), "words")
     assert [(r.documents, r.tokens) for r in rollup.totals().collect()] == [(2, 7)]
+
+
+def test_repeated_rows_of_a_document_count_once(spark, scratch_dir):
+    rollup = token_counts.TokenRollup(spark, f"{scratch_dir}/rollup")
+    tokens = F.size(F.split("text", " ")).cast("long")
+    docs = documents(spark, ["a b", "c"])
+    numberless = documents(spark, ["x y z"]).withColumn("doc_id", F.lit(None).cast("long"))
+    rollup.commit(1, docs.union(docs).union(numberless).union(numberless), tokens, "words")
+    assert [(r.documents, r.tokens) for r in rollup.totals().collect()] == [(4, 9)]
+    withdrawn = docs.withColumn("deleted", F.lit(True)).union(docs.withColumn("deleted", F.lit(False)))
+    rollup.commit(2, withdrawn, tokens, "words")
+    assert [(r.documents, r.tokens) for r in rollup.totals().collect()] == [(2, 6)]

@@ -74,6 +74,14 @@ class PieceModel:
         return cls(pieces, [model.get_score(i) for i in every], byte_ids)
 
 
+def _least(values: np.ndarray, n: int) -> np.ndarray:
+    """Places of the ``n`` least values; of equal ones the first, on every machine."""
+    if not 0 < n < len(values):
+        return np.arange(len(values))[:n]
+    within = np.flatnonzero(values <= np.partition(values, n - 1)[n - 1])
+    return within[np.argsort(values[within], kind="stable")][:n]
+
+
 @dataclass
 class Segmented:
     """Of each unit: score, what its second-best segmentation loses, and where
@@ -297,7 +305,7 @@ class Segmenter:
         least, since changing one of those alone is never worse.
         """
         loss = done.loss[units]
-        cheapest = np.argsort(loss, kind="stable")[: n_best - 1] if len(loss) < 64 else np.argpartition(loss, n_best)[: n_best - 1]
+        cheapest = _least(loss, n_best - 1)
         options: list[tuple[float, list]] = [(0.0, [])]
         for i in sorted(cheapest[np.isfinite(loss[cheapest])].tolist()):
             others = self.n_best(names[units[i]], n_best)

@@ -1,6 +1,7 @@
 """Segmentations against all segmentations, exact round trips, and a rollup
 against counting afresh."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,25 @@ def test_n_best_scores(segmenter, text):
         assert segmenter.decode(pieces) == text.encode()
 
 
+@pytest.mark.parametrize("n_best", [1, 2, 3, 5])
+def test_n_best_scores_of_long_texts(segmenter, n_best, monkeypatch):
+    # numpy leaves open how the places before the partition are ordered, and
+    # processors differ in it: here the largest comes first.
+    whole = np.argpartition
+
+    def largest_first(values, kth):
+        places = whole(values, kth)
+        places[: kth + 1] = sorted(places[: kth + 1], key=lambda k: -values[k])
+        return places
+
+    monkeypatch.setattr(np, "argpartition", largest_first)
+    for seed in range(5):
+        text = prose(seed, 300)
+        found = segmenter.encode([text.encode()], n_best)[0].as_py()
+        scores = [found["score"], *(a["score"] for a in found["alternatives"])]
+        assert scores == pytest.approx(segmenter._forward(" " + text, n_best)[-1], rel=1e-12)
+
+
 def test_round_trip(spark):
     texts = ["", "  two  spaces \n\n and\ttabs ", "▁ sign", "é漢🙂\x00", "x" * 5000, prose(1, 2000)]
     codec = sentence_pieces.PieceCodec(spark)

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 from telcomart.llm import (
     contamination,
+    language_mixture,
     licences,
     line_dedup,
     near_duplicates,
     pages,
+    periodic_runs,
     quality_model,
     quality_rules,
     sentence_pieces,
@@ -108,3 +110,33 @@ def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def encode_documents(docs: DataFrame) -> DataFrame:
     encoded = sentence_pieces.PieceCodec(docs.sparkSession).encode()
     return docs.select("doc_id", encoded.alias("e")).select("doc_id", F.size("e.pieces").alias("n_pieces"), "e.*")
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from those that are not held out."""
+    docs = table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    held_out = quality_model.held_out()
+    model = language_mixture.fit(docs, ~held_out)
+    found = docs.select("doc_id", held_out.alias("held_out"), language_mixture.language_column(model).alias("found"))
+    return found.select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.languages"
+    )
+
+
+def repeated_run_digests(docs: DataFrame) -> DataFrame:
+    """Runs of every document: how many, the longest, and digests of all of
+    them and of the text without its repeats."""
+    found = docs.select("doc_id", periodic_runs.runs_column().alias("found")).select("doc_id", "found.*")
+    ranked = F.transform("runs", lambda r: F.struct((-r.length).alias("l"), r.start.alias("s"), r.period.alias("p")))
+    longest = F.array_min(ranked)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        F.col("longest.s").alias("start"),
+        (-F.col("longest.l")).alias("length"),
+        F.col("longest.p").alias("period"),
+        F.floor(F.lit(-1000) * F.col("longest.l") / F.col("longest.p")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )

@@ -133,11 +133,18 @@ def fit(docs: DataFrame, chosen_rows: Column, per_language: int = SAMPLE_PER_LAN
 
     Rows without a language or an id are left out. Without any other row there
     are no languages, and every text is of unknown language."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    known = docs.where(chosen_rows & F.col("lang").isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", "lang")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40))
+    # Of a language with many texts only the lowest hashes are ranked, about
+    # twice as many as are wanted.
+    sizes = known.groupBy("lang").agg(F.count("*").alias("size"))
+    low = (place < (1 << 40) * (2 * per_language + 100) / F.col("size")) | (F.col("size") <= per_language)
+    order = Window.partitionBy("lang").orderBy(place, "doc_id")
     sample = (
-        docs.where(chosen_rows & F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
-        .select("doc_id", "lang", F.row_number().over(order).alias("place"))
-        .where(F.col("place") <= per_language)
+        known.join(F.broadcast(sizes), "lang")
+        .where(low)
+        .select("doc_id", "lang", F.row_number().over(order).alias("rank"))
+        .where(F.col("rank") <= per_language)
         .select("doc_id", "lang")
         .distinct()
     )

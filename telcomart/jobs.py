@@ -418,7 +418,8 @@ def stage_subscriber_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
     load) and return the landed rows in the common raw layout."""
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, PUBLISHED, source_dir)
-    refresh.stage_feeds(w.tables, wh)
+    with wh.publication() as new:
+        refresh.stage_feeds(w.tables, new)
     return refresh.staged_view(refresh.bronze_frames(w.tables, wh))
 
 
@@ -451,13 +452,7 @@ def weekly_subscriber_report(spark: SparkSession, source_dir: str) -> DataFrame:
     empty) and return the exported rows."""
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, PUBLISHED, source_dir)
-    rows = refresh.materialize(reporting.weekly_report_from_enriched(w.enriched_fact()))
-    path = wh.path(refresh.REPORT)
-    if rows.isEmpty():
-        refresh.RunReport().note("report is empty: export skipped, earlier export kept")
-        return refresh.empty_report(spark)
-    refresh.export_report(rows, path)
-    return refresh.read_report_export(spark, path)
+    return _exported_report(w, wh, refresh.REPORT)
 
 
 def weekly_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -465,13 +460,15 @@ def weekly_report_export(spark: SparkSession, source_dir: str) -> DataFrame:
     the previous export, and return what was written (plus ``week``)."""
     w = Workload(spark, source_dir)
     wh = _warehouse(spark, PUBLISHED, source_dir)
-    rows = refresh.materialize(reporting.weekly_report_from_enriched(w.enriched_fact()))
-    path = wh.path("report_by_week")
-    if rows.isEmpty():
-        refresh.RunReport().note("report is empty: export skipped, earlier export kept")
-        return refresh.empty_report(spark, partitioned=True)
-    refresh.export_report(rows, path, partition_by_week=True)
-    return refresh.read_report_export(spark, path, partitioned=True)
+    return _exported_report(w, wh, "report_by_week", by_week=True)
+
+
+def _exported_report(w: Workload, wh: Warehouse, name: str, by_week: bool = False) -> DataFrame:
+    rows = reporting.weekly_report_from_enriched(w.enriched_fact())
+    with wh.publication() as new:
+        if not refresh.publish_report(rows, new, refresh.RunReport(), name, by_week):
+            return refresh.empty_report(w.spark, by_week)
+    return refresh.read_report_export(w.spark, wh.path(name), by_week)
 
 
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,29 +7,26 @@ or a corrected delivery never counts twice. Only the weeks a delivery touches
 are rewritten in the fact. Rows that stay keep their ``fact_id``; new rows get
 ids above the current maximum.
 
-New subscriber rows: the delivery is appended to the audit table and only the
-numbers it touches are re-ranked; other numbers keep their flags and their
-dimension rows.
+New subscriber rows: the audit table and the dimension are stored in buckets of
+numbers. A delivery rewrites the buckets of the numbers it touches, and only
+those numbers get a new master; all other buckets keep their files.
 
-Every frame written back to a table it was read from is checkpointed first,
-so the write never reads the files it replaces.
+Each merge is one publication: a run that stops leaves the tables, ids
+included, as they were, and running it again starts from there.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from telcomart.config import DEFAULT_THRESHOLD, FeedSpec
 from telcomart.operators import subscribers as subs, usage
 from telcomart.operators.sequence import number_rows
 from telcomart.plans.warehouse import Warehouse
-from telcomart.schemas import FACT_SCHEMA
 from telcomart.session import checkpoint_dir
 from telcomart.sources.tables import RawTables
 
@@ -46,26 +43,6 @@ def _frozen(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _write_weeks(wh: Warehouse, table: str, df: DataFrame, week_col: str) -> None:
-    """Replace only the week partitions present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(week_col)
-        .parquet(wh.path(table))
-    )
-
-
-def _empty_week(wh: Warehouse, table: str, like: DataFrame, week_col: str, week) -> None:
-    """Replace one week partition with no rows.
-
-    Dynamic partition overwrite only replaces weeks that still have rows; a
-    week that lost all its rows is overwritten with an empty file carrying
-    the schema, so readers see the week as empty."""
-    empty = like.drop(week_col).limit(0)
-    empty.write.mode("overwrite").parquet(f"{wh.path(table)}/{week_col}={week.isoformat()}")
-
-
 def _weekly_of(tables: RawTables, frames) -> DataFrame:
     events = usage.clean_usage_events(usage.usage_event_union(frames), tables.lookup())
     return usage.weekly_usage_totals(events)
@@ -86,13 +63,14 @@ def load_usage(tables: RawTables, wh: Warehouse, dimension: DataFrame, frames, t
     """Initial load: totals and fact from ``frames``, replacing all earlier
     deliveries."""
     weekly = _frozen(_weekly_of(tables, frames))
-    wh.overwrite(WEEKLY, weekly.withColumn("delivery", F.lit(INITIAL)), partition_by=["delivery"])
     fact = usage.stored_fact(usage.number_fact(_fact_of(weekly, dimension, threshold)))
-    wh.overwrite(FACT, fact, partition_by=["reporting_date"])
+    with wh.publication() as new:
+        new.overwrite(WEEKLY, weekly.withColumn("delivery", F.lit(INITIAL)), "delivery")
+        new.overwrite(FACT, fact, "reporting_date")
 
 
 def read_fact(wh: Warehouse) -> DataFrame:
-    return wh.read(FACT, FACT_SCHEMA).select(*usage.FACT_COLUMNS)
+    return wh.read(FACT).select(*usage.FACT_COLUMNS)
 
 
 def merge_late_usage(
@@ -101,14 +79,12 @@ def merge_late_usage(
     """Merge a late usage delivery into the stored weekly totals and fact.
 
     ``delivery`` identifies it: merging the same one again, after a stop or
-    with corrected rows, replaces what it added before. The fact is written
-    first and the delivery's part last, so a run that stopped in between is
-    completed by running it again.
+    with corrected rows, replaces what it added before.
 
     Returns counts of the delivery's subscriber-weeks and of inserted and
     deleted fact rows."""
     late = _frozen(_weekly_of(tables, late_frames))
-    parts = wh.read(WEEKLY, T.StructType([*late.schema.fields, T.StructField("delivery", T.StringType())]))
+    parts = wh.read(WEEKLY)
     before = parts.where(F.col("delivery") == delivery)
     touched = late.select("week_end_date").union(before.select("week_end_date")).distinct()
     weeks = [r[0] for r in touched.collect()]  # the calendar weeks of one delivery
@@ -129,24 +105,41 @@ def merge_late_usage(
         "inserted": new_fact.join(ids, fact_key, "left_anti").count(),
         "deleted": ids.join(new_fact, fact_key, "left_anti").count(),
     }
-    # Weeks that had fact rows and now have none (a handful at most).
-    had_rows = {r[0] for r in old_fact.select("reporting_date").distinct().collect()}
-    emptied = had_rows - {r[0] for r in new_fact.select("reporting_date").distinct().collect()}
-    _write_weeks(wh, FACT, new_fact, "reporting_date")
-    for week in sorted(emptied):
-        _empty_week(wh, FACT, new_fact, "reporting_date", week)
-    late.write.mode("overwrite").parquet(f"{wh.path(WEEKLY)}/delivery={quote(delivery, safe='')}")
+    with wh.publication() as new:
+        new.replace_parts(FACT, new_fact, weeks)
+        new.replace_parts(WEEKLY, late.withColumn("delivery", F.lit(delivery)), [delivery])
     log.info("late usage merge: %s", counts)
     return counts
 
 
 # -- subscriber deliveries -----------------------------------------------------
 
+#: Buckets of numbers. All rows without a number share one more, ``NUMBERLESS``.
+BUCKETS, NUMBERLESS = 32, -1
+
+
+def _bucketed(rows: DataFrame, spread_by: str) -> DataFrame:
+    """``rows`` with their ``bucket``, dealt out so that each bucket is written
+    by a few tasks and the one without numbers, which can be very large, by all."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    number = F.col("cell_phone_number")
+    bucket = F.when(number == "", F.lit(NUMBERLESS)).otherwise(F.pmod(F.hash(number), F.lit(BUCKETS)))
+    share = F.when(F.col("bucket") == NUMBERLESS, tasks).otherwise(-(-tasks // BUCKETS))
+    slice_ = F.pmod(F.hash(spread_by), share)
+    return rows.withColumn("bucket", bucket.cast("int")).repartition(F.col("bucket"), slice_)
+
+
 def load_subscribers(wh: Warehouse, frames) -> None:
     """Initial load of the audit table and dimension."""
     standard = subs.standardize_subscribers(frames)
-    wh.overwrite(AUDIT, subs.master_audit(standard).withColumn("delivery", F.lit(INITIAL)))
-    wh.overwrite(DIMENSION, subs.subscriber_dimension(standard))
+    audit = subs.master_audit(standard).withColumn("delivery", F.lit(INITIAL))
+    with wh.publication() as new:
+        stored = new.overwrite(AUDIT, _bucketed(audit, "unique_id"), "bucket")
+        new.overwrite(DIMENSION, _bucketed(subs.masters_from_audit(stored), "cell_phone_number"), "bucket")
+
+
+def read_dimension(wh: Warehouse) -> DataFrame:
+    return wh.read(DIMENSION).select(*subs.DIMENSION_COLUMNS)
 
 
 def _priorities(feeds: Sequence[FeedSpec]):
@@ -156,19 +149,19 @@ def _priorities(feeds: Sequence[FeedSpec]):
 
 
 def merge_subscriber_delivery(wh: Warehouse, delivery_frames, feeds: Sequence[FeedSpec], delivery: str) -> dict:
-    """Append a feed delivery to the audit table and re-decide masters only
-    for the numbers it touches.
+    """Add a feed delivery to the audit table and re-decide masters only for
+    the numbers it touches.
 
     ``delivery`` identifies it: merging the same one again replaces the rows
-    it added before. The dimension is written first and the audit table last,
-    so a run that stopped in between is completed by running it again.
+    it added before.
 
     Within a source, ``unique_id`` follows arrival order (earlier loads
     first, then file order), so it stands in for the file position in the
     survivorship order."""
-    stored = wh.read(AUDIT)
-    audit = stored.where(F.col("delivery") != delivery)
-    max_id = audit.agg(F.coalesce(F.max("unique_id"), F.lit(0))).first()[0]
+    now = wh.snapshot()
+    stored = now.read(AUDIT)
+    others = F.col("delivery") != delivery
+    max_id = stored.where(others).agg(F.coalesce(F.max("unique_id"), F.lit(0))).first()[0]
     delivered = number_rows(
         subs.standardize_subscribers(delivery_frames), ["source_order", "line_no"], "_n"
     ).select(
@@ -177,8 +170,13 @@ def merge_subscriber_delivery(wh: Warehouse, delivery_frames, feeds: Sequence[Fe
         F.lit(False).alias("is_master_record"),
         F.lit(delivery).alias("delivery"),
     )
-    replaced = stored.where(F.col("delivery") == delivery)
-    touched = delivered.select("cell_phone_number").union(replaced.select("cell_phone_number")).distinct()
+    delivered = _frozen(_bucketed(delivered, "unique_id"))
+    replaced = stored.where(~others)
+    keys = ["bucket", "cell_phone_number"]
+    touched = _frozen(delivered.select(*keys).union(replaced.select(*keys)).distinct())
+    buckets = [r[0] for r in touched.select("bucket").distinct().collect()]  # at most all buckets
+    touched = touched.select("cell_phone_number")
+    audit = stored.where(others & F.col("bucket").isin(buckets))
     affected = audit.join(touched, "cell_phone_number", "left_semi").unionByName(delivered)
     priority, order = _priorities(feeds)
     ranked = affected.select(
@@ -193,17 +191,14 @@ def merge_subscriber_delivery(wh: Warehouse, delivery_frames, feeds: Sequence[Fe
         F.coalesce(F.col("_win"), F.lit(False)).alias("is_master_record"),
     )
     untouched = audit.join(touched, "cell_phone_number", "left_anti")
-    new_audit = _frozen(untouched.unionByName(reflagged).select(*stored.columns))
-
-    dimension = wh.read(DIMENSION)
-    new_masters = subs.masters_from_audit(reflagged)
-    new_dimension = _frozen(
-        dimension.join(touched, "cell_phone_number", "left_anti")
-        .select(*subs.DIMENSION_COLUMNS)
-        .unionByName(new_masters)
-    )
+    masters = now.read(DIMENSION).where(F.col("bucket").isin(buckets))
+    kept = masters.join(touched, "cell_phone_number", "left_anti").select(*subs.DIMENSION_COLUMNS)
+    with wh.publication() as new:
+        rows = untouched.unionByName(reflagged)
+        new.replace_parts(AUDIT, _bucketed(rows, "unique_id"), buckets)
+        decided = new.read(AUDIT).where(F.col("bucket").isin(buckets)).join(touched, "cell_phone_number", "left_semi")
+        changed = kept.unionByName(subs.masters_from_audit(decided))
+        new.replace_parts(DIMENSION, _bucketed(changed, "cell_phone_number"), buckets)
     counts = {"delivered": delivered.count(), "touched_numbers": touched.count()}
-    wh.overwrite(DIMENSION, new_dimension)
-    wh.overwrite(AUDIT, new_audit)
     log.info("subscriber delivery merge: %s", counts)
     return counts

@@ -3,18 +3,16 @@
 Order of work and why:
 
 1. Bronze: each raw feed is landed as-is (headers cleaned, ``uniqueid`` in
-   file order) in its own table, replacing the previous load.
+   file order) in its own table.
 2. Silver: the audit table is rebuilt from bronze -- every row with exactly
    one master per number.
-3. Gold: the dimension (masters of the stored audit) and the weekly fact are
-   computed and checkpointed, then checked -- primary key, foreign key,
-   revenue precision. Only when every check passes are the gold tables
-   overwritten, so a failed check leaves the previous gold contents in place.
-4. The report is exported from the stored fact and dimension.
-
-Every step fully replaces its table with deterministic contents, so a rerun
--- including one after a run stopped part-way -- leaves exactly what one
-clean run leaves.
+3. Gold: the dimension (masters of the audit) and the weekly fact are computed
+   and checked -- primary key, foreign key, revenue precision -- and written.
+4. The report is exported from the new fact and dimension.
+
+All tables and the report are one publication: they become current together
+after the last step. A run that fails a check or stops anywhere leaves all of
+them as they were, and the next run leaves exactly what one clean run leaves.
 """
 
 from __future__ import annotations
@@ -24,7 +22,7 @@ import time
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +30,7 @@ from telcomart.config import COLUMN_LIMITS, DEFAULT_THRESHOLD, REVENUE_PRECISION
 from telcomart.functions.headers import clean_header, clean_headers
 from telcomart.operators import quality, reporting, subscribers as subs, usage
 from telcomart.operators.sequence import number_by_unique_key
-from telcomart.plans.warehouse import Warehouse, require_empty
+from telcomart.plans.warehouse import Publication, Warehouse, require_empty
 from telcomart.schemas import AUDIT_SCHEMA, DIMENSION_SCHEMA, FACT_SCHEMA, bronze_schema, bronze_table
 from telcomart.session import checkpoint_dir
 from telcomart.sources import delimited
@@ -86,19 +84,19 @@ def bronze_rows(spec: FeedSpec, raw: DataFrame) -> DataFrame:
     )
 
 
-def stage_feeds(tables: RawTables, wh: Warehouse, report: RunReport | None = None) -> RunReport:
+def stage_feeds(tables: RawTables, wh: Warehouse | Publication, report: RunReport | None = None) -> RunReport:
     """Land every feed in its bronze table, replacing earlier contents."""
     report = report or RunReport()
     for spec in tables.feeds:
         # Landing does no per-row parsing, so the scan is written as it splits.
-        stored = wh.overwrite(bronze_table(spec), bronze_rows(spec, tables.table(spec.table)))
-        n = stored.count()
+        wh.overwrite(bronze_table(spec), bronze_rows(spec, tables.table(spec.table)))
+        n = wh.rows(bronze_table(spec))
         report.row_counts[bronze_table(spec)] = n
         report.note(f"bronze {spec.name}: {n} rows")
     return report
 
 
-def bronze_frames(tables: RawTables, wh: Warehouse) -> list[tuple[FeedSpec, DataFrame]]:
+def bronze_frames(tables: RawTables, wh: Warehouse | Publication) -> list[tuple[FeedSpec, DataFrame]]:
     """Stored bronze tables with specs naming their cleaned columns."""
     return [(cleaned_spec(spec), wh.read(bronze_table(spec))) for spec in tables.feeds]
 
@@ -119,7 +117,7 @@ def build_audit(frames: list[tuple[FeedSpec, DataFrame]]) -> DataFrame:
     return subs.master_audit(subs.standardize_subscribers(frames))
 
 
-def store_audit(frames, wh: Warehouse, report: RunReport) -> DataFrame:
+def store_audit(frames, wh: Warehouse | Publication, report: RunReport) -> DataFrame:
     """Replace the stored audit table; note rows and masters per source."""
     stored = wh.overwrite(AUDIT, build_audit(frames))
     per_source = stored.groupBy("source_system_name").agg(
@@ -127,7 +125,7 @@ def store_audit(frames, wh: Warehouse, report: RunReport) -> DataFrame:
     )
     for r in per_source.collect():
         report.note(f"audit {r.source_system_name}: {r.rows} rows, {r.masters} masters")
-    report.row_counts[AUDIT] = stored.count()
+    report.row_counts[AUDIT] = wh.rows(AUDIT)
     return stored
 
 
@@ -188,12 +186,30 @@ def store_report(
     is empty, keeping any earlier export."""
     rows = materialize(reporting.weekly_report(fact, dimension))
     if rows.isEmpty():
-        report.note("report is empty: export skipped, earlier export kept")
+        report.note(EMPTY_REPORT)
         return False
     export_report(rows, path, partition_by_week)
     return True
 
 
+def publish_report(
+    rows: DataFrame, wh: Publication, report: RunReport, name: str = REPORT, partition_by_week: bool = False
+) -> int:
+    """Export report rows as part of a publication and return how many there
+    are. Without any, the earlier export stays."""
+    rows = materialize(rows)
+    if rows.isEmpty():
+        report.note(EMPTY_REPORT)
+        return 0
+    slot = wh.new_folder(name)
+    n = export_report(rows, f"{wh.root}/{name}/{slot}", partition_by_week)
+    wh.add_export(name, slot, n)
+    return n
+
+
+EMPTY_REPORT = "report is empty: export skipped, earlier export kept"
+
+
 # -- report export -------------------------------------------------------------
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -218,16 +234,16 @@ CSV_OPTIONS = {
 }
 
 
-def export_report(rows: DataFrame, path: str, partition_by_week: bool = False) -> None:
+def export_report(rows: DataFrame, path: str, partition_by_week: bool = False) -> int:
     """Write report rows as CSV with a header row, replacing the previous
-    export.
+    export in this folder, and return how many there are.
 
     Rows are range-partitioned on the report order and sorted within each
     task, so reading the part files in name order gives the report order
     without funnelling the report through one task. With
     ``partition_by_week`` each reporting week gets its own sub-folder and
     the sort leads with the week so the writer needs no extra sort."""
-    order = reporting.report_order()
+    order, counted = reporting.report_order(), Observation()
     ranged = rows.repartitionByRange(*order)
     out = ranged.select(
         *[F.col(c).alias(h) for c, h in zip(reporting.REPORT_COLUMNS, reporting.REPORT_HEADERS)],
@@ -237,14 +253,19 @@ def export_report(rows: DataFrame, path: str, partition_by_week: bool = False) -
         out = out.sortWithinPartitions(
             F.col("week"), F.col("Total_Revenue").desc(), F.col("Cell_Phone_Number").asc()
         )
-        writer = out.write.mode("overwrite").partitionBy("week")
+        writer = _counted(out, counted).write.mode("overwrite").partitionBy("week")
     else:
         out = out.sortWithinPartitions(
             F.col("Reporting Date").desc(), F.col("Total_Revenue").desc(), F.col("Cell_Phone_Number").asc()
         )
-        writer = out.write.mode("overwrite")
+        writer = _counted(out, counted).write.mode("overwrite")
     # Weeks that no longer have rows must go, whatever the session prefers.
     writer.option("partitionOverwriteMode", "static").options(**CSV_OPTIONS).csv(path)
+    return counted.get["rows"]
+
+
+def _counted(rows: DataFrame, counted: Observation) -> DataFrame:
+    return rows.observe(counted, F.count(F.lit(1)).alias("rows"))
 
 
 def read_report_export(spark: SparkSession, path: str, partitioned: bool = False) -> DataFrame:
@@ -284,26 +305,20 @@ def full_refresh(tables: RawTables, wh: Warehouse, threshold=DEFAULT_THRESHOLD)
     """Rebuild bronze, audit, dimension, fact and report from the raw
     tables; see the module doc for the order and the guarantees."""
     report = RunReport()
-    with report.step("bronze"):
-        stage_feeds(tables, wh, report)
-    with report.step("audit"):
-        audit = store_audit(bronze_frames(tables, wh), wh, report)
-    with report.step("dimension checks"):
-        dim = checked_dimension(subs.masters_from_audit(audit), report, materialize=False)
-    with report.step("fact checks"):
-        fact = checked_fact(wide_fact(tables, dim, threshold), dim)
-    # Every check has passed: publish gold.
-    with report.step("gold"):
-        stored_dim = wh.overwrite(DIMENSION, dim)
-        stored_fact = wh.overwrite(FACT, fact)
-        report.row_counts[DIMENSION] = stored_dim.count()
-        report.row_counts[FACT] = stored_fact.count()
-    with report.step("report"):
-        path = wh.path(REPORT)
-        if store_report(stored_fact, stored_dim, path, report):
-            report.row_counts[REPORT] = read_report_export(tables.spark, path).count()
-        else:
-            report.row_counts[REPORT] = 0
+    with wh.publication() as new:
+        with report.step("bronze"):
+            stage_feeds(tables, new, report)
+        with report.step("audit"):
+            audit = store_audit(bronze_frames(tables, new), new, report)
+        with report.step("dimension checks"):
+            dim = checked_dimension(subs.masters_from_audit(audit), report, materialize=False)
+        with report.step("fact checks"):
+            fact = checked_fact(wide_fact(tables, dim, threshold), dim)
+        with report.step("gold"):
+            stored_dim, stored_fact = new.overwrite(DIMENSION, dim), new.overwrite(FACT, fact)
+            report.row_counts |= {DIMENSION: new.rows(DIMENSION), FACT: new.rows(FACT)}
+        with report.step("report"):
+            report.row_counts[REPORT] = publish_report(reporting.weekly_report(stored_fact, stored_dim), new, report)
     return report
 
 
@@ -332,7 +347,7 @@ def land_feed_files(spark: SparkSession, feeds, paths: dict, wh: Warehouse, repo
         cleaned = clean_headers(rows, spec.table)
         bronze = cleaned.select(F.col("line_no").alias("uniqueid"), *cleaned.columns)
         stored = wh.overwrite(bronze_table(spec), bronze)
-        report.row_counts[bronze_table(spec)] = stored.count()
+        report.row_counts[bronze_table(spec)] = wh.rows(bronze_table(spec))
         report.note(f"bronze {spec.name} from files: {report.row_counts[bronze_table(spec)]} rows")
         parts.append(delimited.landed_feed(spec, stored.drop("uniqueid"), i))
     out = parts[0]

@@ -94,7 +94,7 @@ def warehouse_root(spark: SparkSession) -> str:
 
 #: Raised by hand when stored state or streaming progress changes shape, so
 #: that new code starts afresh instead of reading state it does not know.
-STATE_VERSION = 4
+STATE_VERSION = 5
 
 
 def run_folder(spark: SparkSession, job: str, *inputs: str) -> str:

@@ -9,19 +9,15 @@ from pyspark.sql import functions as F
 from telcomart import jobs
 from telcomart.plans import merge, refresh
 from telcomart.plans.merge_sql import MERGED_FACT_SQL
-from telcomart.plans.warehouse import Warehouse
+from telcomart.plans.warehouse import Publication, Warehouse
 from telcomart.sources.tables import RawTables
 from telcomart.workload import Workload
 from tests.compare import as_multiset, assert_same_rows
 from tests.conftest import data_dir
 
 
-def _partition_files(root):
-    out = {}
-    for part in sorted(os.listdir(root)):
-        if part.startswith("reporting_date="):
-            out[part] = sorted(os.listdir(os.path.join(root, part)))
-    return out
+def _part_files(wh, table):
+    return {part: sorted(os.listdir(path)) for part, path in wh.snapshot().part_paths(table).items()}
 
 
 def test_merged_fact_equals_full_build(spark):
@@ -43,7 +39,7 @@ def test_merge_keeps_ids_and_untouched_weeks(spark, scratch_dir):
     one_week = late_df.where(F.col("usage_event_date_time").startswith(week))
     merge.load_usage(w.tables, wh, dim, main)
     before = {tuple(r[:3]): r.fact_id for r in merge.read_fact(wh).select("cell_phone_number_fk", "reporting_date", "total_revenue", "fact_id").collect()}
-    files_before = _partition_files(wh.path("fact"))
+    files_before = _part_files(wh, "fact")
     counts = merge.merge_late_usage(w.tables, wh, dim, [(late_spec, one_week)], "one week")
     assert counts["touched"] > 0
     after = merge.read_fact(wh).collect()
@@ -56,9 +52,9 @@ def test_merge_keeps_ids_and_untouched_weeks(spark, scratch_dir):
         else:
             assert r.fact_id > old_max
     assert len({r.fact_id for r in after}) == len(after)
-    files_after = _partition_files(wh.path("fact"))
+    files_after = _part_files(wh, "fact")
     changed = {p for p in files_after if files_after[p] != files_before.get(p)}
-    assert changed == {"reporting_date=2026-04-26"}
+    assert changed == {"2026-04-26"}
 
 
 def _main_and_late(tables):
@@ -73,11 +69,16 @@ def test_delivery_merged_again_counts_once(spark, scratch_dir, monkeypatch):
     dim = w.dimension.checkpoint()
     main, late = _main_and_late(w.tables)
     merge.load_usage(w.tables, wh, dim, main)
+    ids = {r[:2]: r[2] for r in merge.read_fact(wh).select("cell_phone_number_fk", "reporting_date", "fact_id").collect()}
     # The first attempt stops after the fact is written.
+    replace = Publication.replace_parts
     with monkeypatch.context() as patch:
-        patch.setattr(merge, "quote", lambda *_, **__: 1 / 0)
+        patch.setattr(Publication, "replace_parts", lambda p, t, *a: 1 / 0 if t == "weekly_totals" else replace(p, t, *a))
         with pytest.raises(ZeroDivisionError):
             merge.merge_late_usage(w.tables, wh, dim, late, "2026/05")
+    merge.merge_late_usage(w.tables, wh, dim, late, "2026/05")
+    after = {r[:2]: r[2] for r in merge.read_fact(wh).select("cell_phone_number_fk", "reporting_date", "fact_id").collect()}
+    assert {k: v for k, v in after.items() if k in ids} == {k: v for k, v in ids.items() if k in after}
     for _ in range(2):
         merge.merge_late_usage(w.tables, wh, dim, late, "2026/05")
         assert_same_rows(merge.read_fact(wh).drop("fact_id"), MERGED_FACT_SQL, source)
@@ -118,3 +119,15 @@ def test_reversals_can_empty_a_week(spark, scratch_dir):
     assert merged.where(F.col("reporting_date") == week).count() == 0
     others = merged.where(F.col("reporting_date") != week).count()
     assert others > 0
+
+
+def test_subscriber_delivery_leaves_other_buckets_alone(spark, scratch_dir):
+    tables, wh = RawTables(spark, data_dir("sf0.001")), Warehouse(spark, scratch_dir)
+    merge.load_subscribers(wh, tables.feed_frames())
+    before = {t: _part_files(wh, t) for t in ("audit", "dimension")}
+    spec, feed = tables.feed_frames()[0]
+    known = feed.where(F.length("Cell_Number") == 11).orderBy("line_no").limit(1)
+    merge.merge_subscriber_delivery(wh, [(spec, known)], tables.feeds, "one row")
+    for table, files in before.items():
+        after = _part_files(wh, table)
+        assert len(files) > 20 and sum(after[part] != files[part] for part in files) == 1

@@ -544,7 +544,8 @@ def usage_delivery_intake(spark: SparkSession, source_dir: str) -> DataFrame:
     dim = wh.overwrite(delivery_stream.DIMENSION, refresh.checked_dimension(w.dimension, refresh.RunReport()))
     wh.overwrite(delivery_stream.EXPORT_TOTALS, w.weekly)
     wh.overwrite(delivery_stream.EXPORT_FACT, refresh.checked_fact(refresh.wide_fact(w.tables, dim, w.threshold), dim))
-    landed = delivery_stream.land_deliveries(spark, source_dir, "usage_deliveries.parquet", w.lookup, wh)
+    arriving = usage_stream.table_pattern(source_dir, "usage_deliveries")
+    landed = delivery_stream.land_deliveries(spark, arriving, w.lookup, wh)
     return delivery_stream.apply_deliveries(landed, wh, w.threshold)
 
 

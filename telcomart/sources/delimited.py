@@ -7,9 +7,9 @@ file's header line is read first; files are grouped by it and each group is one
 scan, so columns bind by name. A feed row's position (files in name order, then
 line order) becomes ``line_no``.
 
-A quoted field may hold line breaks, so by default a file is read by one task.
-Pass ``quoted_line_breaks=False`` for sources without them: large files are
-then split.
+A quoted field may hold line breaks. Large files are split all the same (see
+:mod:`telcomart.sources.records`). Pass ``quoted_line_breaks=False`` for sources
+without them, which saves the pass that looks for quotes.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telcomart.config import DEFAULT_EXPORTS, DEFAULT_FEEDS, LOOKUP_TABLE, FeedSpec
@@ -27,6 +27,7 @@ from telcomart.functions.headers import clean_headers
 from telcomart.operators import usage
 from telcomart.operators.sequence import number_rows
 from telcomart.operators.subscribers import raw_feed_rows
+from telcomart.sources.records import read_records
 from telcomart.sources.tables import RawTables
 
 QUOTING = {"quote": '"', "escape": '"', "encoding": "UTF-8"}
@@ -79,15 +80,23 @@ def _by_header(spark: SparkSession, files: Sequence[str]) -> dict[str, list[str]
     return groups
 
 
-def _read_text_csv(spark: SparkSession, paths: Sequence[str], sep: str, quoted_line_breaks: bool) -> DataFrame:
-    return (
-        spark.read.option("header", True)
-        .option("sep", sep)
-        .option("multiLine", quoted_line_breaks)
-        .option("mode", "PERMISSIVE")
-        .options(**QUOTING)
-        .csv(list(paths))
-    )
+def _read_text_csv(
+    spark: SparkSession, paths: Sequence[str], sep: str, quoted_line_breaks: bool
+) -> tuple[DataFrame, list[str]]:
+    """Rows of files with one header, and their columns. ``_file`` and ``_row``
+    (with quoted line breaks, its number among the file's rows) say where each
+    row stood."""
+    options = {"header": True, "sep": sep, "mode": "PERMISSIVE", **QUOTING}
+    raw = spark.read.options(**options).csv(list(paths))
+    if not quoted_line_breaks:
+        place = F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("n"))
+        return raw.select("*", F.col("_metadata.file_path").alias("_file"), place.alias("_row")), raw.columns
+    layout = ", ".join(f"`{c.replace('`', '``')}` string" for c in raw.columns)
+    parsed = F.from_csv("record", layout, {"sep": sep, "multiLine": "true", "mode": "PERMISSIVE", **QUOTING})
+    rows = read_records(spark, paths).where("number > 1")
+    return rows.select(parsed.alias("r"), F.col("file").alias("_file"), (F.col("number") - 1).alias("_row")).select(
+        "r.*", "_file", "_row"
+    ), raw.columns
 
 
 # -- subscriber feeds ----------------------------------------------------------
@@ -103,18 +112,18 @@ def read_feed_files(
         raise FileNotFoundError(f"no feed files match {pattern}")
     parts = []
     for group in _by_header(spark, files).values():
-        raw = _read_text_csv(spark, group, sep, quoted_line_breaks)
-        parts.append(
-            raw.select(
-                *[F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in raw.columns],
-                F.col("_metadata.file_path").alias("_file"),
-                F.col("_metadata.file_block_start").alias("_start"),
-                F.monotonically_increasing_id().alias("_row"),
-            )
-        )
+        raw, columns = _read_text_csv(spark, group, sep, quoted_line_breaks)
+        texts = [F.coalesce(F.col(f"`{c}`"), F.lit("")).alias(c) for c in columns]
+        parts.append(raw.select(*texts, "_file", "_row"))
     tagged = reduce(DataFrame.unionByName, parts)
-    numbered = number_rows(tagged, ["_file", "_start", "_row"], "line_no")
-    return numbered.select("line_no", *[c for c in tagged.columns if c not in ("_file", "_start", "_row")])
+    columns = [c for c in tagged.columns if c not in ("_file", "_row")]
+    if not quoted_line_breaks:
+        return number_rows(tagged, ["_file", "_row"], "line_no").select("line_no", *columns)
+    # Rows are numbered within their files already. One row for each file:
+    sizes = tagged.groupBy("_file").agg(F.count("*").alias("n"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_file", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
+    return tagged.join(F.broadcast(offsets), "_file").select((F.col("_before") + F.col("_row")).alias("line_no"), *columns)
 
 
 def landed_feed(spec: FeedSpec, rows: DataFrame, source_order: int = 0) -> DataFrame:
@@ -143,8 +152,8 @@ def read_usage_files(
         if not files:
             raise FileNotFoundError(f"no usage files match {pattern}")
         for header, group in _by_header(spark, files).items():
-            raw = _read_text_csv(spark, group, detect_delimiter(header), quoted_line_breaks)
-            parts.append(usage.export_rows(raw, label, group[0]).fillna(""))
+            raw, columns = _read_text_csv(spark, group, detect_delimiter(header), quoted_line_breaks)
+            parts.append(usage.export_rows(raw.select(*[f"`{c}`" for c in columns]), label, group[0]).fillna(""))
     return reduce(DataFrame.unionByName, parts)
 
 

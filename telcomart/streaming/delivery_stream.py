@@ -28,13 +28,12 @@ _FACT_KEY = ["cell_phone_number_fk", "reporting_date"]
 
 
 def land_deliveries(
-    spark: SparkSession, folder: str, glob: str, lookup: DataFrame, wh: Warehouse, files_per_batch: int = 100
+    spark: SparkSession, folder: str, lookup: DataFrame, wh: Warehouse, files_per_batch: int = 100
 ) -> DataFrame:
-    """Land every delivery row that has arrived since the last run, cleaned;
-    returns all landed rows, each record once."""
+    """Land every delivery row that has arrived in ``folder`` (or a pattern)
+    since the last run, cleaned; returns all landed rows, each record once."""
     arriving = (
         spark.readStream.schema(USAGE_DELIVERIES_SCHEMA)
-        .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )

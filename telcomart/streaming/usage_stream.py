@@ -40,7 +40,7 @@ _KEY = ["cell_phone_number", "week_end_date"]
 
 @dataclass(frozen=True)
 class ExportStream:
-    """Where one export's files arrive: a folder and a file-name glob, and
+    """Where one export's files arrive: a folder (or one file) and a file-name glob, and
     how many new files one micro-batch takes at most. Larger batches mean
     fewer rewrites of the weeks they touch."""
 
@@ -51,10 +51,15 @@ class ExportStream:
 
 
 def default_streams(folder: str, exports: Sequence[ExportSpec] = DEFAULT_EXPORTS) -> list[ExportStream]:
-    """Streams over the exports stored as ``<table>.parquet`` in ``folder``.
-    A landing folder that receives many files per export is described with
-    its own :class:`ExportStream` (folder and glob) instead."""
-    return [ExportStream(spec, folder, f"{spec.table}.parquet") for spec in exports]
+    """Streams over the exports stored as ``<table>.parquet`` in ``folder``,
+    each a single file or a folder to which files are added."""
+    return [ExportStream(spec, table_pattern(folder, spec.table), "*") for spec in exports]
+
+
+def table_pattern(folder: str, table: str) -> str:
+    """Where a stream finds a stored table. As a pattern the path may be a file
+    or a folder; a stream takes a plain path for a folder."""
+    return f"{folder}/{table}.{{parquet}}"
 
 
 def read_export_stream(spark: SparkSession, stream: ExportStream) -> DataFrame:
@@ -94,7 +99,7 @@ def land_events(spark: SparkSession, streams, lookup: DataFrame, wh: Warehouse,
     events = clean_event_stream(spark, streams, lookup)
     writer = events.writeStream.format("parquet").outputMode("append").option("path", wh.path(table))
     run_to_end(writer, wh.path(f"_checkpoints/{table}"))
-    return wh.read(table).select(*usage.CLEAN_COLUMNS)
+    return wh.read(table, events.schema).select(*usage.CLEAN_COLUMNS)
 
 
 # -- weekly totals -------------------------------------------------------------

@@ -121,3 +121,12 @@ def test_repeated_batch_and_empty_exports(spark, scratch_dir):
     streams = [usage_stream.ExportStream(spec, os.path.join(folder, spec.table)) for spec in DEFAULT_EXPORTS]
     assert usage_stream.maintain_weekly_totals(spark, streams, w.lookup, wh).count() == 0
     assert usage_stream.maintain_qualifying_fact(spark, streams, w.lookup, w.dimension, wh).count() == 0
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, scratch_dir):
+    """Spark writes a table as a folder of files: streams read all of them."""
+    source = data_dir("sf0.001")
+    for table in (*RAW_TABLES, "usage_deliveries"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{table}.parquet")
+    for job in (jobs.usage_weekly_totals_stream, jobs.qualifying_fact_stream, jobs.usage_event_stream_landing, jobs.usage_delivery_intake):
+        assert as_multiset(job(spark, scratch_dir).collect()) == as_multiset(job(spark, source).collect()) != {}

@@ -20,12 +20,13 @@ from telcomart.config import (
     REVENUE_PRECISION,
     REVENUE_SCALE,
     USAGE_COLUMN_KEYWORDS,
+    ExportSpec,
 )
 from telcomart.functions.dates import parse_day_month_year, week_end, week_start, with_event_time
 from telcomart.functions.headers import clean_header_names
 from telcomart.functions.numbers import coerce_revenue, revenue_readable
 from telcomart.functions.phone import normalize_msisdn
-from telcomart.operators import deliveries, forecast, quality, reporting, subscribers as subs, tracing, usage
+from telcomart.operators import campaign, deliveries, forecast, quality, reporting, subscribers as subs, tracing, usage
 from telcomart.plans import merge, refresh
 from telcomart.plans.warehouse import Warehouse
 from telcomart.session import checkpoint_dir, run_folder
@@ -282,6 +283,40 @@ def next_week_qualifier_scores(
     return forecast.next_week_scores(w.dimension, w.weekly, w.fact_rows(), target_week, w.threshold)
 
 
+def campaign_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The week after of subscribers just above and just below the threshold."""
+    w = Workload(spark, source_dir)
+    return campaign.campaign_effect(w.weekly, w.dimension, w.threshold)
+
+
+def unreadable_revenue_effect(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Subscriber-weeks whose qualification unreadable revenue text decides."""
+    w = Workload(spark, source_dir)
+    events = usage.unlabelled_usage_events(w.usage_union, carry=["revenue_raw"])
+    return campaign.unreadable_revenue_effect(events, w.dimension, w.threshold)
+
+
+def campaign_period_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regions in two campaign periods: the exports and the later deliveries.
+
+    Each period has a warehouse of its own; SQL over both gives the result."""
+    w = Workload(spark, source_dir)
+    arrived = w.tables.table("usage_deliveries")
+    counting = arrived.join(deliveries.current_arrivals(arrived), ["delivery_id", "arrival_no"], "left_semi")
+    later = [(ExportSpec("deliveries", "usage_deliveries"), counting)]
+    dim = refresh.checked_dimension(w.dimension, refresh.RunReport())
+    databases = {}
+    for period, frames in {"first": w.tables.export_frames(), "second": later}.items():
+        wh = _warehouse(spark, f"campaign_periods/{period}", source_dir)
+        fact = refresh.checked_fact(refresh.wide_fact(w.tables, dim, w.threshold, frames), dim)
+        with wh.publication() as new:
+            new.overwrite(refresh.DIMENSION, dim)
+            new.overwrite(refresh.FACT, fact)
+        wh.register()
+        databases[period] = wh.database
+    return spark.sql(campaign.PERIODS_SQL.format(**databases))
+
+
 # -- headers -------------------------------------------------------------------
 
 def clean_headers(spark: SparkSession, source_dir: str) -> DataFrame:

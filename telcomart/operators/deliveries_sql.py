@@ -30,10 +30,8 @@ SELECT delivery_id, arrival_no, is_current, row_count, row_count - ids AS export
 FROM ordered o
 """
 
-FACT_WITH_DELIVERIES_SQL = f"""
-WITH {STANDARD_SUBSCRIBERS_CTE},
-{CLEAN_USAGE_EVENTS_CTE},
-counting AS (
+#: Cleaned events of each delivery's latest arrival.
+COUNTING_DELIVERIES_CTE = f"""counting AS (
     SELECT u.* FROM usage_deliveries u
     JOIN (SELECT delivery_id, max(arrival_no) AS arrival_no FROM usage_deliveries GROUP BY delivery_id)
     USING (delivery_id, arrival_no)
@@ -45,7 +43,12 @@ delivered AS (
            coalesce(lower(l.type_description) LIKE '%call%', false) AS is_call,
            coalesce(lower(l.type_description) LIKE '%sms%', false) AS is_sms
     FROM counting LEFT JOIN usage_event_types l ON {decimal_sql('usage_event_type_id')} = l.type_id
-),
+)"""
+
+FACT_WITH_DELIVERIES_SQL = f"""
+WITH {STANDARD_SUBSCRIBERS_CTE},
+{CLEAN_USAGE_EVENTS_CTE},
+{COUNTING_DELIVERIES_CTE},
 everything AS (
     SELECT cell_phone_number, week_end_date, usage_event_revenue, is_call, is_sms
     FROM events WHERE event_time IS NOT NULL

@@ -354,3 +354,10 @@ def land_feed_files(spark: SparkSession, feeds, paths: dict, wh: Warehouse, repo
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*subs.STAGED_COLUMNS)
+
+
+def land_text_file(spark: SparkSession, path: str, wh: Warehouse, table: str) -> DataFrame:
+    """Store a delimited text file (or a folder of them) as a table, every
+    value as written, with each record's ``position``; returns the table."""
+    rows = delimited.read_feed_files(spark, path)
+    return wh.overwrite(table, rows.withColumnRenamed("line_no", "position"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from telcomart import jobs
 from telcomart.operators import reporting_sql, subscribers_sql, usage_sql
-from telcomart.plans import refresh, refresh_sql
+from telcomart.plans import erasure, refresh, refresh_sql
 from telcomart.plans.warehouse import CheckFailed, Warehouse
 from telcomart.sources import jdbc
 from telcomart.sources.tables import RawTables
@@ -149,3 +149,89 @@ def test_database_load_never_leaves_facts_without_their_subscriber(spark, monkey
     monkeypatch.setattr(jdbc, "_write", lambda df, url, table, *_: loaded.append((table, df.count())))
     jdbc.export_star_schema(dim, fact, "jdbc:none", {})
     assert loaded == [("fact", 0), ("dimension", 3), ("fact", 0)]
+
+
+def test_tables_become_current_together(spark, scratch_dir):
+    """A stop between two tables leaves the earlier pair, whatever file times say."""
+    wh = Warehouse(spark, scratch_dir)
+    for n in (1, 2, 3):
+        with wh.publication() as new:
+            new.overwrite("dimension", spark.range(n))
+            new.overwrite("fact", spark.range(n, 2 * n))
+            assert (new.read("fact").count(), new.rows("fact")) == (n, n)
+            assert wh.exists("fact") == (n > 1)
+    reader = wh.snapshot()
+    with pytest.raises(ZeroDivisionError):
+        with wh.publication() as new:
+            new.overwrite("dimension", spark.range(9))
+            1 / 0
+    for folder, _, files in os.walk(scratch_dir):
+        for f in files:
+            os.utime(os.path.join(folder, f), (0, 0))
+    for tables in (wh, reader):
+        assert (tables.read("dimension").count(), tables.read("fact").count()) == (3, 3)
+    # The next publication may use the stopped one's folder, not a reader's.
+    wh.overwrite("dimension", spark.range(4))
+    assert (reader.read("dimension").count(), wh.read("dimension").count()) == (3, 4)
+    assert len(os.listdir(f"{scratch_dir}/dimension")) <= 3
+
+
+def test_second_publisher_is_refused(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    with pytest.raises(RuntimeError, match="another job"):
+        with wh.publication() as slow:
+            slow.overwrite("numbers", spark.range(1))
+            wh.overwrite("numbers", spark.range(2))
+    assert wh.read("numbers").count() == 2
+
+
+def test_parts_are_replaced_alone_and_read_by_sql(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir)
+    values = ["2026/05", "it's", "", None]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "n int, part string")
+    wh.overwrite("parts", rows, "part")
+    before = wh.snapshot().part_paths("parts")
+    with wh.publication() as new:
+        new.replace_parts("parts", rows.where("n = 0").withColumn("n", F.lit(7)), ["2026/05", "it's"])
+        with pytest.raises(ValueError):
+            new.replace_parts("parts", rows, ["2026/05"])
+    after = wh.snapshot().part_paths("parts")
+    assert set(before) - set(after) == {"it's"} and sum(after[p] == before[p] for p in after) == 1
+    wh.register()
+    # Spark stores an empty value as null.
+    expected = as_multiset([(7, "2026/05"), (2, None), (3, None)])
+    assert as_multiset(wh.read("parts").collect()) == expected
+    assert as_multiset(spark.table(f"{wh.database}.parts").collect()) == expected
+    wh.overwrite("parts", rows.limit(0), "part")
+    assert wh.read("parts").count() == spark.table(f"{wh.database}.parts").count() == 0
+
+
+def test_sql_returns_each_warehouse_its_own_tables(spark, scratch_dir):
+    first, second = (Warehouse(spark, f"{scratch_dir}/{n}") for n in (1, 2))
+    for wh in (first, second):
+        wh.create_tables({"fact": spark.range(0).schema})
+    first.overwrite("fact", spark.range(5))
+    second.overwrite("fact", spark.range(7))
+    counts = [spark.sql(f"SELECT count(*) FROM {wh.database}.fact").first()[0] for wh in (first, second)]
+    assert counts == [5, 7]
+
+
+def test_erased_numbers_are_in_no_file(spark, scratch_dir):
+    tables, wh = RawTables(spark, data_dir("sf0.001")), Warehouse(spark, scratch_dir)
+    for _ in range(2):
+        refresh.full_refresh(tables, wh)
+    fact = wh.read("fact")
+    asked = fact.where(F.length("cell_phone_number_fk") == 10).select(F.col("cell_phone_number_fk").alias("cell_phone_number"))
+    number = asked.first()[0]
+    asked = spark.createDataFrame([(number,), ("",)], "cell_phone_number string")
+    kept = as_multiset(fact.where(F.col("cell_phone_number_fk") != number).collect())
+    counts = {r.table_name: r for r in erasure.erase_subscribers(wh, asked, tables.feeds).collect()}
+    assert counts["dimension"].rows_erased == 1 and counts["fact"].rows_erased == counts["report"].rows_erased > 0
+    assert as_multiset(wh.read("fact").collect()) == kept
+    folders = [folder for folder, _, files in os.walk(scratch_dir) if any(f.startswith("part-") for f in files)]
+    for folder in folders:
+        rows = spark.read.text(folder) if "report" in folder else spark.read.parquet(folder)
+        found = rows.select(F.concat_ws(" ", *[F.regexp_replace(F.col(f"`{c}`").cast("string"), "[^0-9A-Za-z]", "") for c in rows.columns]).alias("t"))
+        assert found.where(F.col("t").contains(number[1:])).count() == 0, folder
+    again = erasure.erase_subscribers(wh, asked, tables.feeds).collect()
+    assert all(r.rows_erased == 0 and r.rows_after == counts[r.table_name].rows_after for r in again)

@@ -4,7 +4,7 @@ import pytest
 
 from telcomart import jobs
 from telcomart.functions import headers_sql
-from telcomart.operators import deliveries_sql, quality_sql, reporting_sql, subscribers_sql, tracing_sql, usage_sql
+from telcomart.operators import campaign_sql, deliveries_sql, quality_sql, reporting_sql, subscribers_sql, tracing_sql, usage_sql
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 
@@ -50,6 +50,9 @@ CASES = {
     "fact_event_lineage": (jobs.fact_event_lineage, tracing_sql.FACT_EVENT_LINEAGE_SQL),
     "qualified_by_repeats": (jobs.qualified_by_repeats, tracing_sql.QUALIFIED_BY_REPEATS_SQL),
     "report_corrections": (jobs.report_corrections, tracing_sql.REPORT_CORRECTIONS_SQL),
+    "campaign_effect": (jobs.campaign_effect, campaign_sql.CAMPAIGN_EFFECT_SQL),
+    "unreadable_revenue_effect": (jobs.unreadable_revenue_effect, campaign_sql.UNREADABLE_REVENUE_EFFECT_SQL),
+    "campaign_period_comparison": (jobs.campaign_period_comparison, campaign_sql.CAMPAIGN_PERIOD_COMPARISON_SQL),
     "usage_key_skew": (jobs.usage_key_skew, quality_sql.USAGE_KEY_SKEW_SQL),
     "usage_week_coverage": (jobs.usage_week_coverage, quality_sql.USAGE_WEEK_COVERAGE_SQL),
     "repeated_usage_events": (jobs.repeated_usage_events, quality_sql.REPEATED_USAGE_EVENTS_SQL),

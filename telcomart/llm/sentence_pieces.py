@@ -136,11 +136,14 @@ class Segmenter:
 
         A-star from the end: the forward scores are exactly what is still to
         come, so segmentations leave the queue in the order of their score,
-        and what can only end below the n-th best score never enters it.
+        and what can only end below the n-th best score never enters it. The n
+        best pass through no place with more than its n best ways onward, so
+        later visits to a place are skipped: many equal ways cost no more.
         """
         best = self._forward(unit, n)
         least = best[-1][-1] - 1e-9 * abs(best[-1][-1])
         queue, found, number = [(-best[-1][0], 0, len(unit), 0.0, None)], [], 0
+        visits = [0] * (len(unit) + 1)
         while queue and len(found) < n:
             _, _, end, behind, later = heapq.heappop(queue)
             if end == 0:
@@ -150,6 +153,9 @@ class Segmenter:
                     later = later[1]
                 found.append((behind, ids))
                 continue
+            visits[end] += 1
+            if visits[end] > n:
+                continue
             for start, score, more in self._ending(unit, end):
                 total = best[start][0] + behind + score
                 if total >= least:

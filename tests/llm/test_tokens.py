@@ -52,6 +52,14 @@ def test_n_best_scores_of_long_texts(segmenter, n_best, monkeypatch):
         assert scores == pytest.approx(segmenter._forward(" " + text, n_best)[-1], rel=1e-12)
 
 
+def test_n_best_of_words_with_many_equal_segmentations(segmenter):
+    for unit in ("x" * 11, "abab" * 3, "é漢é漢é"):
+        found = [score for score, _ in segmenter._n_best(unit, 5)]
+        every = sorted(every_segmentation(segmenter, unit, len(unit)), reverse=True)
+        assert found == pytest.approx(every[:5])
+    assert len(segmenter._n_best("x" * 20_000, 3)) == 3  # seconds, where the ways are without number
+
+
 def test_round_trip(spark):
     texts = ["", "  two  spaces \n\n and\ttabs ", "▁ sign", "é漢🙂\x00", "x" * 5000, prose(1, 2000)]
     codec = sentence_pieces.PieceCodec(spark)

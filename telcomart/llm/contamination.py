@@ -226,5 +226,8 @@ def contamination_columns() -> dict[str, Column]:
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those whose hit words reach one in ``HIT_SHARE``."""
-    return overlaps(docs, benchmark).where(~contamination_columns()["contaminated"]).select(*docs.columns)
+    """``docs`` without those whose hit words reach one in ``HIT_SHARE``.
+
+    All columns stay as they are, whatever their names."""
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return overlaps(rows, benchmark).where(~contamination_columns()["contaminated"]).select("row.*")

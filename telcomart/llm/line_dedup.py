@@ -92,8 +92,11 @@ def dropped_lines() -> Column:
 
 
 def deduplicate_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with shared lines removed from ``text``, n_chars to match."""
-    marked = mark_lines(docs).withColumn("text", kept_text()).drop("drop_map")
+    """``docs`` with shared lines removed from ``text``, n_chars to match.
+
+    All other columns stay as they are, whatever their names."""
+    marked = mark_lines(docs.select("doc_id", "text", F.struct("*").alias("row"))).withColumn("text", kept_text())
+    changed = {"text": F.col("text")}
     if "n_chars" in docs.columns:
-        marked = marked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return marked.select(*docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return marked.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

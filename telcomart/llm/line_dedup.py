@@ -1,23 +1,27 @@
 """Removal of lines that many documents share.
 
-Line keys are hashed and range-partitioned by hash, document and position, so
-a line that occurs everywhere is spread over many partitions instead of
-meeting in one task. Per hash, the aggregates find how many documents hold it
-and which one keeps it. What comes back per document is a sparse bitmap of
-the lines to drop; texts never travel with the lines.
+Line keys are hashed, range-partitioned by hash and sorted by document and
+position. Each task then streams through its lines: the first document of a
+line keeps it, the later ones lose it. A line that makes up a noticeable share
+of all lines would fill one task, so the few such lines are counted by partial
+sums instead. What comes back per document is a sparse bitmap of the lines to
+drop; texts never travel with the lines.
 """
 
 from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLANKS = " \t\n\x0b\f\r"
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
 BITS = 64
+#: Lines that make up a larger share of all lines are never sorted in one task.
+#: At most 1 / FREQUENT of them exist, which bounds what the driver sees.
+FREQUENT = 0.001
 
 
 def _text() -> Column:
@@ -38,8 +42,28 @@ def long_lines(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
     )
 
 
+def _later_occurrences(lines: DataFrame, min_documents: int) -> DataFrame:
+    """Lines to drop, found by streaming through each line's documents from
+    the largest doc_id down."""
+    line = Window.partitionBy("h1", "h2")
+    ranged = lines.repartitionByRange("h1", "h2")
+    nth = F.dense_rank().over(line.orderBy(F.desc_nulls_last("doc_id")))
+    # The documents of a line follow each other; its last one tells how many.
+    ranked = ranged.withColumn("nth", nth).withColumn("documents", F.max("nth").over(line))
+    return ranked.where((F.col("nth") > 1) & (F.col("documents") >= min_documents)).drop("nth", "documents")
+
+
+def _frequent_occurrences(lines: DataFrame, min_documents: int) -> DataFrame:
+    """Lines to drop among the few frequent ones: their documents are counted by
+    partial sums, and the counts, a row for each line, go to where the lines are."""
+    per_document = lines.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one"))
+    counts = per_document.groupBy("h1", "h2").agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
+    shared = F.broadcast(counts.where(F.col("documents") >= min_documents))
+    return lines.join(shared, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper"))).drop("documents", "keeper")
+
+
 def drop_bitmaps(
-    docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS, frequent: float = FREQUENT
 ) -> DataFrame:
     """Per document with lines to drop: map of 64-line block to its bits.
 
@@ -47,14 +71,11 @@ def drop_bitmaps(
     ``min_documents`` documents stays only in the largest doc_id holding it.
     """
     lines = long_lines(docs, min_length).checkpoint()
-    ranged = lines.repartitionByRange("h1", "h2", "doc_id", "pos")
-    per_document = ranged.groupBy("h1", "h2", "doc_id").agg(F.lit(1).alias("one"))
-    shared = (
-        per_document.groupBy("h1", "h2")
-        .agg(F.count("*").alias("documents"), F.max("doc_id").alias("keeper"))
-        .where(F.col("documents") >= min_documents)
-    )
-    dropped = lines.join(shared, ["h1", "h2"]).where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    often = lines.stat.freqItems(["h1"], frequent).first()[0] or []
+    is_frequent = F.col("h1").isin(often)
+    dropped = _later_occurrences(lines.where(~is_frequent), min_documents)
+    if often:
+        dropped = dropped.unionByName(_frequent_occurrences(lines.where(is_frequent), min_documents))
     block = F.floor(F.col("pos") / BITS).cast("int").alias("block")
     bit = F.expr(f"shiftleft(1L, pos % {BITS})")
     blocks = dropped.groupBy("doc_id", "text_hash", block).agg(F.bit_or(bit).alias("bits"))
@@ -63,13 +84,15 @@ def drop_bitmaps(
     )
 
 
-def mark_lines(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+def mark_lines(
+    docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: int = MIN_DOCUMENTS, frequent: float = FREQUENT
+) -> DataFrame:
     """``docs`` with ``drop_map``, null where every line stays.
 
     A null or empty text is one empty line. Rows repeated in full are one
     document and share their bitmap; a null doc_id sorts below all others.
     """
-    drops = drop_bitmaps(docs, min_length, min_documents).select(
+    drops = drop_bitmaps(docs, min_length, min_documents, frequent).select(
         F.col("doc_id").alias("drop_doc"), F.col("text_hash").alias("drop_hash"), F.col("drop").alias("drop_map")
     )
     same = F.col("doc_id").eqNullSafe(F.col("drop_doc")) & (F.xxhash64("text") == F.col("drop_hash"))

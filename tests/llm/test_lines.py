@@ -3,6 +3,7 @@
 import hashlib
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from telcomart.llm import line_dedup
@@ -52,3 +53,19 @@ def test_repeated_rows_are_one_document(spark):
     docs = documents(spark, [SHARED, SHARED])
     assert [r.text for r in line_dedup.deduplicate_lines(docs.union(docs)).collect()] == [SHARED] * 4
     assert line_dedup.deduplicate_lines(docs.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("frequent", [0.001, 0.2, 0.9])
+def test_frequent_lines_are_treated_like_others(spark, frequent):
+    checkpoint_dir(spark)
+    shared = [SHARED] * 30 + ["another line that a few share"] * 2 + ["yet another line that a few share"] * 4
+    texts = [f"{line}\n{prose(k, 6)}\n{shared[-k]}\n{line}" for k, line in enumerate(shared)]
+    marked = line_dedup.mark_lines(documents(spark, texts), frequent=frequent)
+    assert {r[0]: r[1] for r in marked.select("doc_id", line_dedup.kept_text()).collect()} == expected(texts)
+
+
+def test_lines_are_shuffled_once_by_range(spark):
+    checkpoint_dir(spark)
+    lines = line_dedup.long_lines(documents(spark, TEXTS))
+    plan = line_dedup._later_occurrences(lines, 3)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "rangepartitioning(h1" in plan

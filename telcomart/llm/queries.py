@@ -8,6 +8,7 @@ pages(page_id, url, html) and benchmark(item_id, text).
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,13 +94,18 @@ def archived_payloads(spark: SparkSession, source_dir: str) -> DataFrame:
     return web_archive.capture_payloads(web_archive.assemble_captures(web_archive.read_records(spark, path)))
 
 
+def totals_after(rollup: token_counts.TokenRollup, batches: Iterable[tuple[int, DataFrame]]) -> DataFrame:
+    """Tokens by source, language and tokenizer after numbered batches of
+    changes, of which any may come again."""
+    for number, changes in batches:
+        rollup.commit(number, changes, token_counts.token_counter(rollup.spark)("text"), token_counts.RANKS_FILE)
+    return rollup.totals()
+
+
 def token_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tokens by source, language and tokenizer, from a rollup that gets all
-    documents as its first batch. It is a new folder beside the checkpoints."""
-    docs = table(spark, source_dir, "documents")
+    """Tokens of all documents, which a new rollup gets as its first batch."""
     rollup = token_counts.TokenRollup(spark, f"{checkpoint_dir(spark)}/token-rollup-{uuid.uuid4()}")
-    rollup.commit(0, docs, token_counts.token_counter(spark)("text"), token_counts.RANKS_FILE)
-    return rollup.totals()
+    return totals_after(rollup, [(0, table(spark, source_dir, "documents"))])
 
 
 def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:

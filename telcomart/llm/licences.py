@@ -1,28 +1,31 @@
 """Licences named or quoted in documents.
 
-A suffix automaton over the words of all licence notices reads each text once
-and tells, at every word, the longest stretch ending there that some notice
-contains. Long stretches of one notice that follow each other are chained
-into a span; a notice that is mostly covered labels the document.
+A suffix automaton over the words of several notices reads each text once and
+tells, at every word, the longest stretch ending there that some notice contains.
+Whole licences have one automaton and their opening sentences another, since a
+longer stretch of a whole licence would hide the opening inside it. Long
+stretches of one notice that follow each other are chained into a span; a notice
+that is mostly covered labels the document.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from itertools import repeat
+from itertools import chain, count, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from telcomart.llm.licence_texts import WHOLE_TEXTS
 from telcomart.llm.text import byte_groups, words
 
 #: Phrases that name a licence outright.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-#: Public licence notices, by label.
-NOTICES = [
+#: Opening sentences that already grant a licence, and short notices, by label.
+OPENINGS = [
     ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
         associated documentation files (the "Software"), to deal in the Software without restriction, including
         without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
@@ -42,6 +45,7 @@ NOTICES = [
     ("cc-by-sa", "licensed under CC BY-SA 4.0"),
     ("cc-by", "licensed under CC BY 4.0"),
 ]
+NOTICES = (OPENINGS, WHOLE_TEXTS)
 
 MIN_MATCH = 4
 MAX_GAP = 8
@@ -132,46 +136,49 @@ class SuffixAutomaton:
 
 class LicenceScanner:
     def __init__(self, notices=NOTICES, phrases=PHRASES):
-        tokens = [words(text.encode()) for _, text in notices]
+        """``notices`` are groups of (label, text), each with an automaton."""
+        tokens = [[words(text.encode()) for _, text in group] for group in notices]
         named = [(words(p.encode()), label) for p, label in phrases.items()]
-        known = sorted({w for t in [*tokens, *(n for n, _ in named)] for w in t})
+        known = sorted({w for t in [*chain(*tokens), *(n for n, _ in named)] for w in t})
         self.number = {w: i for i, w in enumerate(known, 1)}
         self.phrases = [([self.number[w] for w in p], label) for p, label in named]
-        self.labels = [label for label, _ in notices]
-        self.lengths = [len(t) for t in tokens]
-        self.automaton = SuffixAutomaton()
-        for k, t in enumerate(tokens):
-            self.automaton.add(k, [self.number[w] for w in t])
-
-    def _matches(self, ids: np.ndarray) -> list[tuple[int, int, int]]:
+        self.labels = [label for label, _ in chain(*notices)]
+        self.lengths = [len(t) for t in chain(*tokens)]
+        self.automata, numbers = [], count()
+        for group in tokens:
+            self.automata.append(SuffixAutomaton())
+            for t in group:
+                self.automata[-1].add(next(numbers), [self.number[w] for w in t])
+
+    def _matches(self, automaton: SuffixAutomaton, ids: np.ndarray) -> list[tuple[int, int, int]]:
         """Long matches; only runs of words that licences use can hold any."""
         edges = np.flatnonzero(np.diff(np.r_[False, ids > 0, False]))
         found = []
         for first, end in edges.reshape(-1, 2)[np.diff(edges)[::2] >= MIN_MATCH].tolist():
-            matches = self.automaton.maximal_matches(ids[first:end].tolist())
+            matches = automaton.maximal_matches(ids[first:end].tolist())
             found += [(first + e, n, s) for e, n, s in matches if n >= MIN_MATCH]
         return found
 
-    def _spans(self, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
+    def _spans(self, automaton: SuffixAutomaton, matches: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
         """Chains (notice, first word, end, words covered) in text order."""
         closed, current = [], {}
         for end, n, state in matches:
             nearest: dict[int, int] = {}
-            for notice, at in sorted(self.automaton.places[state]):
+            for notice, at in sorted(automaton.places[state]):
                 reached = current[notice][3] if notice in current else 0
                 if notice not in nearest or nearest[notice] - n < reached <= at - n:
                     nearest[notice] = at
             for notice, at in nearest.items():
-                chain = current.get(notice)
-                if chain and end - n - chain[1] <= MAX_GAP and at > chain[3]:
-                    # A match may start inside what the chain covers already.
-                    fresh = min(n, at - chain[3], end - chain[1])
-                    current[notice] = (chain[0], end, chain[2] + fresh, at)
+                run = current.get(notice)
+                if run and end - n - run[1] <= MAX_GAP and at > run[3]:
+                    # A match may start inside what the run covers already.
+                    fresh = min(n, at - run[3], end - run[1])
+                    current[notice] = (run[0], end, run[2] + fresh, at)
                 else:
-                    if chain:
-                        closed.append((notice, *chain[:3]))
+                    if run:
+                        closed.append((notice, *run[:3]))
                     current[notice] = (end - n, end, n, at)
-        return closed + [(notice, *chain[:3]) for notice, chain in current.items()]
+        return closed + [(notice, *run[:3]) for notice, run in current.items()]
 
     def scan(self, text: bytes) -> dict:
         found = words(text)
@@ -187,7 +194,8 @@ class LicenceScanner:
         places = np.concatenate(starts) if starts else np.zeros(0, np.int64)
         spans = [
             (self.labels[k], first, end, covered / self.lengths[k])
-            for k, first, end, covered in self._spans(self._matches(ids))
+            for automaton in self.automata
+            for k, first, end, covered in self._spans(automaton, self._matches(automaton, ids))
             if covered >= MIN_COVERED * self.lengths[k]
         ]
         return {

@@ -56,7 +56,7 @@ def test_overlaps_equal_plain_search(spark, block_bytes):
 
 
 def test_licences(spark):
-    notice = dict(licences.NOTICES[::-1])["bsd"]
+    notice = dict(licences.OPENINGS)["bsd"]
     texts = [
         None,
         "",
@@ -79,6 +79,21 @@ def test_licences(spark):
     }
 
 
+@pytest.mark.parametrize("label, text", licences.WHOLE_TEXTS)
+def test_whole_licences_are_found_with_changed_words(label, text):
+    scanner = licences.LicenceScanner()
+    assert scanner.scan(text.encode())["score"] == 1.0
+    changed = [w if i % 15 != 7 else "changed" for i, w in enumerate(words(text))]
+    quoted = scanner.scan(f"{prose(1, 50)} {' '.join(changed)} {prose(2, 50)}".encode())
+    assert label in quoted["labels"].split(",")
+    # Fewer than MIN_MATCH words after the last changed one are no match.
+    ends = [s["end"] for s in quoted["spans"] if s["label"] == label and s["first"] == 50]
+    assert 0 <= 50 + len(changed) - max(ends) <= licences.MIN_MATCH
+    # The first two thirds are no whole licence, but hold its opening if it has one.
+    part = scanner.scan(" ".join(words(text)[: 2 * len(changed) // 3]).encode())["labels"]
+    assert label in part or label not in dict(licences.OPENINGS)
+
+
 def test_automaton_finds_longest_stretches():
     automaton = licences.SuffixAutomaton()
     for k, tokens in enumerate([[1, 2, 1, 2, 3], [2, 1, 2, 2]]):

@@ -14,15 +14,20 @@ never reads a file twice. Sinks are exactly-once:
   must still update their week), emitted in ``update`` mode. Every emitted
   row carries the key's complete totals. Each batch is stored in a folder of
   its own, named by the batch id, and a key's latest row is the current one.
-  Nothing that an earlier batch stored is rewritten, and a batch repeated
-  after a stop replaces its own first attempt.
+  Every tenth batch takes in what the nine before it stored, every hundredth
+  the hundred up to it, and so on: however many batches there were, a read opens
+  at most nine folders for each digit of their number. A batch repeated after a
+  stop replaces its own first attempt. Folders that a later one takes in are no
+  longer read and can be removed between runs.
 """
 
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +41,7 @@ from telcomart.schemas import EXPORT_SCHEMAS
 log = logging.getLogger("telcomart")
 
 _KEY = ["cell_phone_number", "week_end_date"]
+_FACT_KEY = ["cell_phone_number_fk", "reporting_date"]
 
 
 @dataclass(frozen=True)
@@ -127,20 +133,66 @@ def _as_weekly(updates: DataFrame) -> DataFrame:
     )
 
 
-def store_changes(wh: Warehouse, table: str, rows: DataFrame, batch_id: int) -> None:
-    """Store the rows that one micro-batch changed."""
-    rows.write.mode("overwrite").parquet(f"{wh.path(table)}/batch_id={batch_id}")
+#: So many folders of changes become one, and so many of these again.
+MERGED = 10
+_CHANGES = re.compile(r"(?:batch_id=|batches=(\d+)-)(\d+)")
+
+
+@dataclass(frozen=True)
+class ChangeFolder:
+    """What the batches ``first`` to ``last`` changed, each key once."""
+
+    first: int
+    last: int
+    path: str
+
+
+def change_folders(wh: Warehouse, table: str, before: int | None = None) -> list[ChangeFolder]:
+    """The folders that together hold every batch (below ``before``) once."""
+    names = [(name, _CHANGES.fullmatch(name)) for name in wh.child_names(wh.path(table))]
+    stored = [ChangeFolder(int(m[1] or m[2]), int(m[2]), f"{wh.path(table)}/{name}") for name, m in names if m]
+    current: list[ChangeFolder] = []
+    for folder in sorted(stored, key=lambda f: (-f.last, f.first)):
+        if (before is None or folder.last < before) and (not current or folder.last < current[-1].first):
+            current.append(folder)
+    return current
+
+
+def _latest(parts: Sequence[tuple[int, DataFrame]], key: Sequence[str]) -> DataFrame:
+    """Every key's row from the part with the highest number."""
+    names = parts[0][1].columns
+    row = F.struct(*[c for c in names if c not in key]).alias("row")
+    numbered = [df.select(*key, row, F.lit(number).alias("number")) for number, df in parts]
+    newest = reduce(DataFrame.unionByName, numbered).groupBy(*key).agg(F.max_by("row", "number").alias("row"))
+    return newest.select(*key, "row.*").select(*names)
+
+
+def _stored_parts(wh: Warehouse, folders: Sequence[ChangeFolder], layout: T.StructType) -> list[tuple[int, DataFrame]]:
+    return [(f.last, wh.spark.read.schema(layout).parquet(f.path)) for f in folders]
+
+
+def store_changes(wh: Warehouse, table: str, rows: DataFrame, batch_id: int, key: Sequence[str]) -> None:
+    """Store the rows that one micro-batch changed, with those of the batches
+    before it where it is their turn to be merged."""
+    span = 1
+    while (batch_id + 1) % (span * MERGED) == 0:
+        span *= MERGED
+    first = batch_id + 1 - span
+    earlier = [f for f in change_folders(wh, table, batch_id) if f.first >= first]
+    name = f"batch_id={batch_id}"
+    if earlier:
+        name = f"batches={first}-{batch_id}"
+        rows = _latest([(batch_id, rows), *_stored_parts(wh, earlier, rows.schema)], key)
+    rows.write.mode("overwrite").parquet(f"{wh.path(table)}/{name}")
 
 
 def latest_rows(wh: Warehouse, table: str, layout: T.StructType, key: Sequence[str]) -> DataFrame:
     """Every key's row as the latest batch that changed it left it. Without
     any batch yet there are no rows."""
-    if not wh.exists(table):
+    folders = change_folders(wh, table)
+    if not folders:
         return wh.spark.createDataFrame([], layout)
-    stored = wh.read(table, T.StructType([*layout.fields, T.StructField("batch_id", T.LongType())]))
-    values = [c for c in layout.names if c not in key]
-    newest = stored.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("row"))
-    return newest.select(*key, "row.*").select(*layout.names)
+    return _latest(_stored_parts(wh, folders, layout), key)
 
 
 def maintain_weekly_totals(spark: SparkSession, streams, lookup: DataFrame, wh: Warehouse, table: str = "weekly_totals") -> DataFrame:
@@ -148,7 +200,7 @@ def maintain_weekly_totals(spark: SparkSession, streams, lookup: DataFrame, wh:
     totals = weekly_totals_stream(clean_event_stream(spark, streams, lookup))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store_changes(wh, table, _as_weekly(batch), batch_id)
+        store_changes(wh, table, _as_weekly(batch), batch_id, _KEY)
 
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(apply), wh.path(f"_checkpoints/{table}"))
     return latest_rows(wh, table, _as_weekly(totals).schema, _KEY)
@@ -197,8 +249,8 @@ def maintain_qualifying_fact(
         )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        store_changes(wh, table, fact_rows(batch), batch_id)
+        store_changes(wh, table, fact_rows(batch), batch_id, _FACT_KEY)
 
     run_to_end(totals.writeStream.outputMode("update").foreachBatch(apply), wh.path(f"_checkpoints/{table}"))
-    stored = latest_rows(wh, table, fact_rows(totals).schema, ["cell_phone_number_fk", "reporting_date"])
+    stored = latest_rows(wh, table, fact_rows(totals).schema, _FACT_KEY)
     return stored.where(F.col("qualifies")).select(*FACT_STREAM_COLUMNS)

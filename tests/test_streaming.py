@@ -105,15 +105,33 @@ def test_reversal_removes_a_qualifying_week(spark, scratch_dir):
     assert fact.count() == 0
 
 
+def test_folders_of_changes_are_merged(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(usage_stream, "MERGED", 3)
+    wh = Warehouse(spark, scratch_dir)
+    current = {}
+    for batch in range(20):
+        changed = {batch % 4: batch, batch: batch}
+        rows = spark.createDataFrame(list(changed.items()), "k long, v long").coalesce(1)
+        for _ in range(2 if batch in (8, 11) else 1):  # merging batches that come again
+            usage_stream.store_changes(wh, "changes", rows, batch, ["k"])
+        current |= changed
+        folders = usage_stream.change_folders(wh, "changes")
+        # Digits of the number of batches to the base 3.
+        assert len(folders) == sum((batch + 1) // 3**d % 3 for d in range(4))
+        assert sorted(b for f in folders for b in range(f.first, f.last + 1)) == list(range(batch + 1))
+        if batch in (7, 8, 19):
+            assert dict(map(tuple, usage_stream.latest_rows(wh, "changes", rows.schema, ["k"]).collect())) == current
+
+
 def test_repeated_batch_and_empty_exports(spark, scratch_dir):
     w = Workload(spark, data_dir("sf0.001"))
     wh = Warehouse(spark, scratch_dir)
     totals = w.weekly.limit(5).checkpoint()
     key = ["cell_phone_number", "week_end_date"]
-    usage_stream.store_changes(wh, "totals", totals, 0)
+    usage_stream.store_changes(wh, "totals", totals, 0, key)
     doubled = totals.withColumn("event_count", F.col("event_count") * 2)
     for _ in range(2):  # a stop after the write makes Spark send the batch again
-        usage_stream.store_changes(wh, "totals", doubled, 1)
+        usage_stream.store_changes(wh, "totals", doubled, 1, key)
     assert as_multiset(usage_stream.latest_rows(wh, "totals", totals.schema, key).collect()) == as_multiset(doubled.collect())
 
     folder = os.path.join(scratch_dir, "exports")

@@ -28,7 +28,7 @@ from telcomart.functions.numbers import coerce_revenue, revenue_readable
 from telcomart.functions.phone import normalize_msisdn
 from telcomart.operators import campaign, deliveries, forecast, quality, reporting, subscribers as subs, tracing, usage
 from telcomart.plans import merge, refresh
-from telcomart.plans.warehouse import Warehouse
+from telcomart.plans.warehouse import Warehouse, require_empty
 from telcomart.session import checkpoint_dir, run_folder
 from telcomart.sources.tables import RawTables
 from telcomart.streaming import delivery_stream, usage_stream
@@ -584,6 +584,21 @@ def usage_delivery_intake(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery_stream.apply_deliveries(landed, wh, w.threshold)
 
 
+def fact_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every state of the weekly fact since the exports, to reproduce and
+    explain reports that were handed out between usage deliveries."""
+    w = Workload(spark, source_dir)
+    wh = _warehouse(spark, "fact_history", source_dir)
+    arrived = w.tables.table("usage_deliveries")
+    history = refresh.materialize(deliveries.fact_history(w.weekly, arrived, w.lookup, w.dimension, w.threshold))
+    row = F.concat_ws(" ", "cell_phone_number_fk", "reporting_date")
+    require_empty(
+        "fact revenue precision",
+        quality.precision_violations(history, "fact_history", row, "total_revenue", REVENUE_PRECISION, REVENUE_SCALE),
+    )
+    return wh.overwrite("fact_history", history.withColumn("total_revenue", F.col("total_revenue").cast(usage.REVENUE_TYPE)))
+
+
 def revenue_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
     """The marketing pivot: one row per region, one column of qualifying
     revenue per reporting week (empty where a region had none)."""

@@ -47,6 +47,7 @@ CASES = {
     "numberless_subscriber_matches": (jobs.numberless_subscriber_matches, subscribers_sql.NUMBERLESS_SUBSCRIBER_MATCHES_SQL),
     "usage_delivery_reconciliation": (jobs.usage_delivery_reconciliation, deliveries_sql.DELIVERY_RECONCILIATION_SQL),
     "usage_delivery_intake": (jobs.usage_delivery_intake, deliveries_sql.FACT_WITH_DELIVERIES_SQL),
+    "fact_history": (jobs.fact_history, deliveries_sql.FACT_HISTORY_SQL),
     "fact_event_lineage": (jobs.fact_event_lineage, tracing_sql.FACT_EVENT_LINEAGE_SQL),
     "qualified_by_repeats": (jobs.qualified_by_repeats, tracing_sql.QUALIFIED_BY_REPEATS_SQL),
     "report_corrections": (jobs.report_corrections, tracing_sql.REPORT_CORRECTIONS_SQL),
@@ -68,6 +69,15 @@ def test_query_matches_reference_sql(spark, name, folder):
     assert_same_rows(query(spark, source), sql, source)
 
 
+def test_history_ends_with_the_current_fact(spark):
+    source = data_dir("sf0.001")
+    history = jobs.fact_history(spark, source)
+    assert history.where("valid_from_arrival IS NOT NULL").count() > 0
+    assert history.where("valid_to_arrival IS NOT NULL").count() > 0
+    current = history.where("valid_to_arrival IS NULL").drop("valid_from_arrival", "valid_to_arrival")
+    assert_same_rows(current, deliveries_sql.FACT_WITH_DELIVERIES_SQL, source)
+
+
 def test_revenue_pivot_shows_the_cells(spark):
     source = data_dir("sf0.001")
     cells = {(r.region, str(r.reporting_date)): r.total_revenue for r in jobs.revenue_by_date_region(spark, source).collect()}

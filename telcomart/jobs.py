@@ -144,6 +144,13 @@ def region_spelling_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     return subs.region_spelling_variants(Workload(spark, source_dir).dimension)
 
 
+def region_alias_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Region spellings that probably name one place, since the same
+    subscribers use both; marketing decides what to merge."""
+    pairs = refresh.materialize(subs.region_spelling_pairs(Workload(spark, source_dir).standard))
+    return subs.region_alias_suggestions(pairs)
+
+
 def numberless_subscriber_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed rows without a number and the subscriber they belong to."""
     return subs.numberless_subscriber_matches(Workload(spark, source_dir).standard)

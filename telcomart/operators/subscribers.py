@@ -280,6 +280,44 @@ def region_spelling_variants(dimension: DataFrame) -> DataFrame:
     )
 
 
+def region_spelling_pairs(standard: DataFrame) -> DataFrame:
+    """How many numbers have both of two region spellings in their feed rows.
+
+    A pair of one spelling with itself counts the numbers having it, and the
+    pair of two empty ones all numbers that take part: those with at least two
+    rows that name a region. One row per pair of spellings, so the result stays
+    small however many subscribers there are."""
+    named = standard.select("cell_phone_number", fold_text("region").alias("spelling")).where(
+        "cell_phone_number <> '' AND spelling <> ''"
+    )
+    numbers = named.groupBy("cell_phone_number").agg(
+        F.count(F.lit(1)).alias("row_count"), F.sort_array(F.collect_set("spelling")).alias("spellings")
+    )
+    from_here = lambda i: F.slice("spellings", i + 1, F.size("spellings"))
+    pair = lambda a, b: F.struct(a.alias("region_a"), b.alias("region_b"))
+    pairs = F.flatten(F.transform("spellings", lambda a, i: F.transform(from_here(i), lambda b: pair(a, b))))
+    everyone = F.array(pair(F.lit(""), F.lit("")))
+    taking_part = numbers.where("row_count >= 2").select(F.explode(F.concat(pairs, everyone)).alias("pair"))
+    return taking_part.groupBy("pair.region_a", "pair.region_b").agg(F.count(F.lit(1)).alias("numbers"))
+
+
+def region_alias_suggestions(pairs: DataFrame) -> DataFrame:
+    """Spellings that meet on the same numbers, with how much more often than
+    chance they do (``lift``), from :func:`region_spelling_pairs`."""
+    alone = pairs.where("region_a = region_b")
+    a = alone.select("region_a", F.col("numbers").alias("a_numbers"))
+    b = alone.select("region_b", F.col("numbers").alias("b_numbers"))
+    everyone = pairs.where("region_a = ''").select(F.col("numbers").alias("all_numbers"))  # one row
+    lift = F.col("numbers").cast("double") * F.col("all_numbers") / (F.col("a_numbers").cast("double") * F.col("b_numbers"))
+    return (
+        pairs.where("region_a <> region_b")
+        .join(a, "region_a")
+        .join(b, "region_b")
+        .join(F.broadcast(everyone))
+        .select("region_a", "region_b", "a_numbers", "b_numbers", F.col("numbers").alias("shared_numbers"), lift.alias("lift"))
+    )
+
+
 _PERSON = ["_first", "_last"]
 
 

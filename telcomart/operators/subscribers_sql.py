@@ -118,6 +118,26 @@ SELECT region, folded, masters,
 FROM folded
 """
 
+REGION_ALIAS_SUGGESTIONS_SQL = f"""
+WITH {STANDARD_SUBSCRIBERS_CTE},
+named AS (
+    SELECT cell_phone_number AS number, lower(regexp_replace(region, '^\\s+|\\s+$', '', 'g')) AS spelling
+    FROM standard WHERE cell_phone_number <> '' AND regexp_replace(region, '\\s+', '', 'g') <> ''
+),
+held AS (
+    SELECT DISTINCT number, spelling FROM named
+    WHERE number IN (SELECT number FROM named GROUP BY number HAVING count(*) >= 2)
+),
+totals AS (SELECT spelling, count(*) AS numbers FROM held GROUP BY spelling),
+shared AS (
+    SELECT a.spelling AS region_a, b.spelling AS region_b, count(*) AS numbers
+    FROM held a JOIN held b ON a.number = b.number AND a.spelling < b.spelling GROUP BY ALL
+)
+SELECT region_a, region_b, a.numbers AS a_numbers, b.numbers AS b_numbers, s.numbers AS shared_numbers,
+       CAST(s.numbers * (SELECT count(DISTINCT number) FROM held) AS DOUBLE) / (a.numbers * b.numbers) AS lift
+FROM shared s JOIN totals a ON a.spelling = region_a JOIN totals b ON b.spelling = region_b
+"""
+
 NORMALIZE_MSISDN_SQL = f"""
 WITH raw_values AS (
     SELECT Cell_Number AS raw_value FROM network_a_subscribers

@@ -17,6 +17,7 @@ CASES = {
     "survivorship_rank": (jobs.survivorship_rank, subscribers_sql.SURVIVORSHIP_RANK_SQL),
     "duplicate_number_conflicts": (jobs.duplicate_number_conflicts, subscribers_sql.DUPLICATE_NUMBER_CONFLICTS_SQL),
     "region_spelling_variants": (jobs.region_spelling_variants, subscribers_sql.REGION_SPELLING_VARIANTS_SQL),
+    "region_alias_suggestions": (jobs.region_alias_suggestions, subscribers_sql.REGION_ALIAS_SUGGESTIONS_SQL),
     "usage_event_union": (jobs.usage_event_union, usage_sql.USAGE_EVENT_UNION_SQL),
     "clean_usage_events": (jobs.clean_usage_events, usage_sql.CLEAN_USAGE_EVENTS_SQL),
     "parse_usage_timestamps": (jobs.parse_usage_timestamp_values, usage_sql.PARSE_USAGE_TIMESTAMPS_SQL),

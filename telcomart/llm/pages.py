@@ -1,29 +1,39 @@
 """Main text of web pages.
 
-A page that marks its article is read from there. On other pages, text that
-the markup does not tell apart is compared across the host: all suffixes of
-the pages' words are sorted over the cluster, and stretches that begin suffixes
-of a good part of the host's pages are boilerplate. They go where they stand
-outside the page's main run of text. An article at several addresses counts as
-one page, so that its copies do not make it boilerplate.
+Markup tells much of what surrounds an article, but not all. So the pages of a
+host are compared as well: the suffixes of their words are put in order, and
+stretches that begin suffixes of a good part of the pages are boilerplate. On
+pages that mark no article, they go where they stand outside the page's main run
+of text. On pages that mark several, articles that consist of them are teasers
+and go. Apart from that, a marked article is kept whole, with all that it
+quotes. An article at several addresses counts as one page, so that its copies
+do not make it boilerplate.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from bisect import bisect_right
 from collections import defaultdict
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 #: Words that pages must share in a row, pages that must share them, and the
 #: part of the host's pages that these must be.
 STRETCH = 8
 PAGES = 3
 SHARE = 0.3
+#: The pages of a larger host are dealt out to groups of about this many pages
+#: and characters of html, and compared within them.
+GROUP_PAGES = 500
+GROUP_CHARS = 8_000_000
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset(
@@ -83,8 +93,6 @@ _ENDS = {
     **dict.fromkeys(("rt", "rp"), (("rt", "rp"), ("ruby", *_CELL))),
     "body": (("head",), ()),
 }
-#: Marks of an article, by which pages are told apart before parsing.
-MARKED = r"(?i)<(article|main)[\s>]|role\s*=\s*[\"']?main"
 
 
 class _Blocks(HTMLParser):
@@ -92,16 +100,17 @@ class _Blocks(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, in chrome, in an article
+        self.open: list[tuple[str, bool, int]] = []  # tag, in chrome, number of the article
+        self.articles = 0
         # Places of each tag in ``open``, and of all that are not inline ("").
         self.places: dict[str, list[int]] = defaultdict(list)
         self.block: list[str] = []
-        self.blocks: list[tuple[bool, str]] = []
+        self.blocks: list[tuple[int, str]] = []  # number of the article (0: in none), text
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.block).split())
         if text:
-            self.blocks.append((self.open[-1][2] if self.open else False, text))
+            self.blocks.append((self.open[-1][2] if self.open else 0, text))
         self.block = []
 
     def _close(self, k: int) -> None:
@@ -147,14 +156,16 @@ class _Blocks(HTMLParser):
         chrome = tag in _CHROME_TAGS or role in _CHROME_ROLES
         if tag not in ("html", "body", "main"):
             chrome = chrome or any(map(names_chrome, names))
-        _, in_chrome, in_article = self.open[-1] if self.open else ("", False, False)
-        article = tag in ("article", "main") or role == "main"
+        _, in_chrome, in_article = self.open[-1] if self.open else ("", False, 0)
+        if not (in_article or in_chrome or chrome) and (tag in ("article", "main") or role == "main"):
+            self.articles += 1
+            in_article = self.articles
         if chrome and not in_chrome:
             self._end_block()
         self.places[tag].append(len(self.open))
         if tag not in _INLINE:
             self.places[""].append(len(self.open))
-        self.open.append((tag, in_chrome or chrome, in_article or article and not (in_chrome or chrome)))
+        self.open.append((tag, in_chrome or chrome, in_article))
 
     def handle_endtag(self, tag):
         if tag not in _INLINE:
@@ -173,61 +184,83 @@ class _Blocks(HTMLParser):
             self.block.append(data)
 
 
-def page_blocks(html: str) -> list[str]:
-    """Blocks of the marked article, or of the whole page if none is marked."""
+def numbered_blocks(html: str) -> list[tuple[int, str]]:
+    """Blocks of the marked articles, each with its article's number, or of the
+    whole page, with 0, if none is marked."""
     parser = _Blocks()
     parser.feed(html)
     parser.close()
     parser._end_block()
-    article = [text for marked, text in parser.blocks if marked]
-    return article or [text for _, text in parser.blocks]
-
-
-def blocks_column(html: str = "html") -> Column:
-    def blocks(column: pa.Array) -> pa.Array:
-        return pa.array([page_blocks(x.as_py() or "") for x in column], pa.list_(pa.string()))
+    return [block for block in parser.blocks if block[0]] or parser.blocks
 
-    return F.arrow_udf(blocks, "array<string>")(html)
 
+def page_blocks(html: str) -> list[str]:
+    """Blocks of the marked articles, or of the whole page if none is marked."""
+    return [text for _, text in numbered_blocks(html)]
 
-def _stories(words: DataFrame) -> DataFrame:
-    """(page, story): the block that tells most about a page, by its length and
-    by how few pages of the host hold it. Copies of an article have one story,
-    also where the text around them differs."""
-    held = words.select("host", "page", F.explode(F.array_distinct("blocks")).alias("text")).select(
-        "host", "page", F.xxhash64("text").alias("block"), F.size(F.split("text", " ")).alias("size")
-    )
-    hosts = words.groupBy("host").agg(F.count("*").alias("pages"))
-    holders = held.groupBy("host", "block").agg(F.count("*").alias("holders"), F.first("size").alias("size"))
-    weight = F.col("size") * F.log(1 + F.col("pages") / F.col("holders"))
-    weights = holders.join(hosts, "host").select("host", "block", weight.alias("weight"))
-    return held.join(weights, ["host", "block"]).groupBy("page").agg(
-        F.max_by("block", F.struct("weight", "block")).alias("story")
-    )
 
+def blocks_column(html: str = "html") -> Column:
+    kind = pa.list_(pa.struct([("article", pa.int32()), ("text", pa.string())]))
 
-def _shared_places(words: DataFrame, stretch: int, pages: int, share: float) -> DataFrame:
-    """(page, starts): where stretches begin that the page shares with its host."""
-    words = words.join(_stories(words), "page").select("host", "story", "page", "hashes").checkpoint()
-    starts = F.when(F.size("hashes") >= stretch, F.sequence(F.lit(1), F.size("hashes") - (stretch - 1)))
-    suffixes = words.select("host", "story", "page", F.explode(starts).alias("at"), "hashes").select(
-        "host", F.slice("hashes", F.col("at"), stretch).alias("suffix"), "story", "page", (F.col("at") - 1).alias("at")
-    )
-    # Sorted by what follows; the page comes last, so that a stretch that is
-    # on every page of a host is spread over tasks.
-    ordered = suffixes.repartitionByRange("host", "suffix", "story", "page")
-    hosts = words.select("host", "story").distinct().groupBy("host").agg(F.count("*").alias("stories"))
-    shared = (
-        ordered.select("host", "suffix", "story")
-        .distinct()
-        .groupBy("host", "suffix")
-        .agg(F.count("*").alias("pages"))
-        .where(F.col("pages") >= pages)
-        .join(hosts, "host")
-        .where(F.col("pages") >= share * F.col("stories"))
-    )
-    found = suffixes.join(shared, ["host", "suffix"], "left_semi")
-    return found.groupBy("page").agg(F.sort_array(F.collect_set("at")).alias("starts"))
+    def blocks(column: pa.Array) -> pa.Array:
+        return pa.array([numbered_blocks(x.as_py() or "") for x in column], kind)
+
+    return F.arrow_udf(blocks, "array<struct<article int, text string>>")(html)
+
+
+def _suffix_ranks(words: np.ndarray, depth: int) -> np.ndarray:
+    """Rank of the suffix at each place among all, in the order of their first
+    ``depth`` words; suffixes that share these have one rank.
+
+    Ranks by some words give those by up to twice as many: a suffix is followed
+    by another one, whose rank is known."""
+    ranks, known = np.unique(words, return_inverse=True)[1].astype(np.int64), 1
+    while known < depth:
+        step = min(known, depth - known)
+        following = np.concatenate([ranks[step:] + 1, np.zeros(min(step, len(ranks)), np.int64)])[: len(ranks)]
+        keys = ranks * (len(ranks) + 1) + following
+        order = np.argsort(keys)
+        turns = np.diff(keys[order], prepend=keys[order[:1]]) != 0
+        ranks = np.empty_like(ranks)
+        ranks[order] = np.cumsum(turns)
+        known += step
+    return ranks
+
+
+def _stories(texts: pa.Array, page: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each page the block that tells most about it, by its length and by how
+    few pages hold it. Copies of an article have one story, also where the text
+    around them differs."""
+    block = texts.dictionary_encode().indices.to_numpy()
+    held = np.unique(np.stack([block, page]), axis=1)[0]
+    weight = sizes * np.log(1 + len(np.unique(page)) / np.bincount(held)[block])
+    name = np.array([zlib.crc32(text.encode()) for text in texts.to_pylist()])
+    order = np.lexsort((name, weight, page))
+    last = np.flatnonzero(np.diff(page[order], append=-1))
+    return np.repeat(name[order][last], np.diff(last, prepend=-1))
+
+
+def _shared_words(texts: pa.Array, page: np.ndarray, stretch: int, pages: int, share: float) -> np.ndarray:
+    """Whether each word of the blocks ``texts``, which are in order of ``page``,
+    is in a stretch that enough of the pages share."""
+    split = pc.split_pattern(texts, " ")
+    sizes = pc.list_value_length(split).to_numpy()
+    words = split.flatten().dictionary_encode().indices.to_numpy().astype(np.int64)
+    # A word of its own ends each page, so that no stretch goes on in the next.
+    ends = np.cumsum(sizes)[np.flatnonzero(np.diff(page, append=-1))]
+    ranks = _suffix_ranks(np.insert(words, ends, -1 - np.arange(len(ends))), stretch)
+    inner = np.ones(len(ranks), bool)
+    inner[ends + np.arange(len(ends))] = False
+
+    stories = _stories(texts, page, sizes)
+    story = np.zeros(len(ranks), np.int64)
+    story[inner] = np.repeat(stories, sizes)
+    often = inner & (np.bincount(ranks)[ranks] >= pages)
+    holders = np.bincount(np.unique(np.stack([ranks[often], story[often]]), axis=1)[0], minlength=len(ranks))
+    starts = often & (holders[ranks] >= max(pages, share * len(np.unique(stories))))
+    covered = np.cumsum(starts)
+    covered[stretch:] -= covered[:-stretch].copy()
+    return covered[inner] > 0
 
 
 def _main_run(weights: list[int]) -> range:
@@ -242,49 +275,66 @@ def _main_run(weights: list[int]) -> range:
     return run
 
 
-def _without_shared(blocks: list[str], starts: list[int], stretch: int) -> str:
-    """The text of a page without shared stretches outside its main run, which
-    has the most words of its own over shared ones."""
-    gone = {k for s in starts for k in range(s, s + stretch)}
+def _without_shared(blocks: list[dict], shared: np.ndarray) -> str:
+    """The text of a page without the words that are ``shared``, where they are
+    not part of its article.
+
+    A marked article stays whole if it has words of its own, or if none on the
+    page has. Otherwise the article is the main run of blocks, which has the most
+    words of its own over shared ones."""
     at, whole, own = 0, [], []
     for block in blocks:
-        found = block.split(" ")
-        own.append([w for k, w in enumerate(found, at) if k not in gone])
+        found = block["text"].split(" ")
+        own.append([w for w, gone in zip(found, shared[at : at + len(found)]) if not gone])
         whole.append(found)
         at += len(found)
+    if blocks[0]["article"]:
+        telling = {b["article"] for b, o in zip(blocks, own) if o} or {b["article"] for b in blocks}
+        return "\n".join(b["text"] for b in blocks if b["article"] in telling)
     run = _main_run([2 * len(o) - len(w) for o, w in zip(own, whole)])
     kept = (" ".join(w if k in run else o) for k, (o, w) in enumerate(zip(own, whole)))
     return "\n".join(filter(None, kept))
 
 
-def _unique_runs(pages_: DataFrame, stretch: int, pages: int, share: float) -> DataFrame:
-    """page_id, url and text of pages without a marked article."""
-    parsed = pages_.select("page_id", "url", blocks_column().alias("blocks")).withColumn(
-        "page", F.xxhash64("page_id", "url", "blocks")
-    ).checkpoint()
-    hashes = F.transform(F.split(F.array_join("blocks", " "), " "), lambda w: F.xxhash64(w))
-    host = F.lower(F.try_parse_url("url", F.lit("HOST")))
-    words = parsed.where(F.size("blocks") > 0).select(host.alias("host"), "page", "blocks", hashes.alias("hashes"))
-    starts = _shared_places(words.where("host IS NOT NULL").dropDuplicates(["page"]), stretch, pages, share)
-
-    def unique(blocks: pa.Array, starts_: pa.Array) -> pa.Array:
-        rows = zip(blocks.to_pylist(), starts_.to_pylist())
-        return pa.array([_without_shared(own, shared or [], stretch) for own, shared in rows], pa.string())
-
-    return parsed.join(starts, "page", "left").select(
-        "page_id", "url", F.arrow_udf(unique, "string")("blocks", "starts").alias("text")
-    )
+def _texts(blocks: pa.ListArray, compared: bool, stretch: int, pages: int, share: float) -> list[str]:
+    """The main text of each page of a group, from its blocks."""
+    counts = pc.list_value_length(blocks).to_numpy()
+    texts, shared = blocks.flatten().field("text"), None
+    if compared and np.count_nonzero(counts) >= pages:
+        shared = _shared_words(texts, np.repeat(np.arange(len(counts)), counts), stretch, pages, share)
+    found, at = [], 0
+    sizes = np.concatenate([[0], np.cumsum(pc.add(pc.count_substring(texts, " "), 1).to_numpy())])
+    for row, count in zip(blocks, counts):
+        word, after = sizes[at], sizes[at + count]
+        if shared is not None and shared[word:after].any():
+            found.append(_without_shared(row.as_py(), shared[word:after]))
+        else:
+            found.append("\n".join(texts[at : at + count].to_pylist()))
+        at += count
+    return found
 
 
 def main_text(pages_: DataFrame, stretch: int = STRETCH, pages: int = PAGES, share: float = SHARE) -> DataFrame:
     """page_id, url, text and n_chars of each page.
 
     White space in a block is one space, blocks are joined by line breaks. A
-    null or empty page has an empty text. Articles that pages mark are kept
-    whole, also where they quote each other. A page without a host is compared
-    with no other.
+    null or empty page has an empty text. Every page is compared with others of
+    its host; a page without a host is compared with no other.
     """
-    marked = F.coalesce(F.col("html").rlike(MARKED), F.lit(True))
-    read = pages_.where(marked).select("page_id", "url", F.array_join(blocks_column(), "\n").alias("text"))
-    rest = _unique_runs(pages_.where(~marked), stretch, pages, share)
-    return read.unionByName(rest).withColumn("n_chars", F.length("text").cast("long"))
+    host = F.coalesce(F.lower(F.try_parse_url("url", F.lit("HOST"))), F.lit(""))
+    placed = pages_.select("page_id", "url", "html", host.alias("host"))
+    size = F.greatest(F.count("*") / GROUP_PAGES, F.sum(F.length("html")) / GROUP_CHARS)
+    # One row for each host of more than one group.
+    large = placed.groupBy("host").agg(F.ceil(size).alias("groups")).where("groups > 1")
+    group = F.coalesce(F.pmod(F.xxhash64("page_id", "url"), "groups"), F.lit(0)).alias("group")
+    parsed = placed.join(F.broadcast(large), "host", "left").select(
+        "host", group, "page_id", "url", blocks_column().alias("blocks")
+    )
+
+    def texts(key: tuple, rows: pa.Table) -> pa.Table:
+        found = _texts(rows["blocks"].combine_chunks(), key[0].as_py() != "", stretch, pages, share)
+        return rows.select(["page_id", "url"]).append_column("text", pa.array(found, pa.string()))
+
+    layout = T.StructType([*pages_.select("page_id", "url").schema, T.StructField("text", T.StringType())])
+    read = parsed.groupBy("host", "group").applyInArrow(texts, layout)
+    return read.withColumn("n_chars", F.length("text").cast("long"))

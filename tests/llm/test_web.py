@@ -4,6 +4,7 @@ import gzip
 import hashlib
 import time
 
+import numpy as np
 import pytest
 
 from telcomart.llm import pages, web_archive
@@ -92,6 +93,35 @@ def test_articles_keep_what_they_share(spark):
     assert got == {f"http://{host}.example/{k}": "\n".join(blocks) for (host, k), blocks in want.items()}
 
 
+def test_marked_articles_are_compared_with_the_host(spark):
+    """Teasers that pages of a host repeat go, though they are marked as articles."""
+    checkpoint_dir(spark)
+    teaser, quote = prose(50, 12), prose(51, 12)
+    page = lambda k: f"<article><p>{prose(k, 30)}<p>{quote}</article><article>{teaser}</article>"
+    rows = [(k, f"http://one.example/{k}", page(k)) for k in range(4)] + [(9, None, page(9))]
+    rows += [(k, f"http://two.example/{k}", f"<article>{teaser}</article>") for k in range(10, 14)]
+    got = {r.page_id: r.text for r in pages.main_text(rows_of(spark, rows)).collect()}
+    want = {k: f"{prose(k, 30)}\n{quote}" for k in range(4)}
+    assert got == {**want, 9: f"{prose(9, 30)}\n{quote}\n{teaser}", **dict.fromkeys(range(10, 14), teaser)}
+
+
+def test_suffix_order():
+    words = [int(c) for c in "3141592653589793141592314159"]
+    for depth in (1, 2, 3, 8):
+        starts = [tuple(words[k : k + depth]) for k in range(len(words))]
+        order = sorted(set(starts))
+        assert pages._suffix_ranks(np.array(words), depth).tolist() == [order.index(s) for s in starts]
+
+
+def test_hosts_of_several_groups(spark, monkeypatch):
+    checkpoint_dir(spark)
+    monkeypatch.setattr(pages, "GROUP_PAGES", 20)
+    banner = prose(50, 12)
+    rows = [(k, f"http://one.example/{k}", f"<p>{banner}</p><p>{prose(k, 30)}</p>") for k in range(100, 160)]
+    got = {r.page_id: r.text for r in pages.main_text(rows_of(spark, rows)).collect()}
+    assert got == {k: prose(k, 30) for k in range(100, 160)}
+
+
 def test_archive_round_trip(spark, scratch_dir):
     checkpoint_dir(spark)
     long = "é\r\n\r\nWARC/1.1 " * 100

@@ -452,7 +452,8 @@ PUBLISHED = "warehouse"
 
 
 def _warehouse(spark: SparkSession, job: str, source_dir: str) -> Warehouse:
-    return Warehouse(spark, run_folder(spark, job, source_dir))
+    # Jobs over the published tables rebuild them from the raw ones.
+    return Warehouse(spark, run_folder(spark, job, source_dir), rebuilt=job == PUBLISHED)
 
 
 def stage_subscriber_feeds(spark: SparkSession, source_dir: str) -> DataFrame:

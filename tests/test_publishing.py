@@ -185,6 +185,19 @@ def test_second_publisher_is_refused(spark, scratch_dir):
     assert wh.read("numbers").count() == 2
 
 
+def test_jobs_that_rebuild_tables_can_run_at_the_same_time(spark, scratch_dir):
+    wh = Warehouse(spark, scratch_dir, rebuilt=True)
+    with wh.publication() as slow:
+        mine = slow.overwrite("numbers", spark.range(1))
+        other = wh.overwrite("numbers", spark.range(2))
+        wh.overwrite("others", spark.range(3))
+        assert (mine.count(), other.count(), wh.read("numbers").count()) == (1, 2, 2)
+        slow.overwrite("others", spark.range(4))
+        slow.declare("late", spark.range(0).schema)
+        wh.overwrite("late", spark.range(5))
+    assert [wh.read(t).count() for t in ("numbers", "others", "late")] == [1, 4, 5]
+
+
 def test_parts_are_replaced_alone_and_read_by_sql(spark, scratch_dir):
     wh = Warehouse(spark, scratch_dir)
     values = ["2026/05", "it's", "", None]

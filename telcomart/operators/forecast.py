@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +75,10 @@ def next_week_scores(
         scored = wanted.withColumn("score", F.lit(0.0))
     else:
         model = LogisticRegression(regParam=0.001).fit(rows.where(F.col("weeks_back") > 0))
-        scored = model.transform(wanted).withColumn("score", vector_to_array("probability")[1])
+        # As an expression, so that tasks get the coefficients alone, not the model
+        # with all that it keeps of its fitting.
+        terms = [F.lit(float(c)) * F.col(name) for c, name in zip(model.coefficients, inputs)]
+        scored = wanted.withColumn("score", 1 / (1 + F.exp(-reduce(add, terms, F.lit(model.intercept)))))
     return scored.join(qualified, "cell_phone_number", "left").select(
         "cell_phone_number", "score", F.coalesce("qualified", F.lit(False)).alias("qualified")
     )

@@ -1,6 +1,7 @@
 """Scores of the coming week: they rank subscribers well, match the share that
 qualifies, and do not see the week they are about."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 from pyspark.sql import functions as F
@@ -32,3 +33,13 @@ def test_scores_ignore_the_target_week(spark):
     unseen = forecast.next_week_scores(w.dimension, earlier, w.fact_rows().limit(0), WEEK)
     scores = {r.cell_phone_number: round(r.score, 6) for r in seen.collect()}
     assert scores == {r.cell_phone_number: round(r.score, 6) for r in unseen.collect()}
+
+
+def test_scores_while_other_jobs_run(spark):
+    w = Workload(spark, data_dir("sf0.001"))
+
+    def scored(_) -> int:
+        return len(forecast.next_week_scores(w.dimension, w.weekly, w.fact_rows(), WEEK).collect())
+
+    with ThreadPoolExecutor(3) as pool:
+        assert len(set(pool.map(scored, range(3)))) == 1

@@ -57,10 +57,10 @@ CAMPAIGN_PERIOD_COMPARISON_SQL = f"""
 WITH {FACT_CTE},
 {COUNTING_DELIVERIES_CTE},
 second AS (
-    SELECT cell_phone_number, round(sum(usage_event_revenue), 2) AS revenue
+    SELECT cell_phone_number, round(sum(event_revenue), 2) AS revenue
     FROM delivered WHERE day IS NOT NULL
     GROUP BY cell_phone_number, day - CAST(isodow(day) - 1 AS INTEGER)
-    HAVING sum(usage_event_revenue) >= 30
+    HAVING sum(event_revenue) >= 30
 ),
 one AS (SELECT cell_phone_number_fk AS number, sum(total_revenue) AS revenue FROM fact GROUP BY 1),
 two AS (SELECT cell_phone_number AS number, sum(revenue) AS revenue FROM second GROUP BY 1)
